@@ -8,7 +8,7 @@ arithmetically in UTC so that the session time zone does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.functions.ordered import lag_by_bucket, time_bucket
@@ -91,7 +91,6 @@ def busiest_cameras(frames: DataFrame, top: int = 10) -> DataFrame:
     # orderBy + limit plans a per-partition top-k merged on one task, so only
     # `top` rows per partition ever move.
     best = per.orderBy(F.col("moving_seconds").desc(), F.col("camera_id").asc()).limit(top)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("moving_seconds").desc(), F.col("camera_id").asc())
     return best.select(F.row_number().over(w).alias("rank"), "camera_id", "moving_seconds")
 
@@ -152,13 +151,22 @@ def approx_active_cameras(frames: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def session_counters(frames: DataFrame) -> DataFrame:
-    """The consumer's three counters for the capped policy, in one row."""
+    """The consumer's three counters for the capped policy, in one row.
+
+    Moving samples and sessions are stacked into one input of a single global
+    aggregate, so both counts come from one pass without a join.
+    """
     sampled = sample_camera_frames(frames)
-    received = sampled.agg(F.count_if(F.col("movement") == F.lit(True)).alias("events_received"))
-    sess = S.sessionize_capped(sampled).agg(
-        F.coalesce(F.sum("events_processed"), F.lit(0)).cast("bigint").alias("events_processed"),
-        F.count(F.lit(1)).alias("sessions_processed"))
-    return received.crossJoin(sess)
+    received = sampled.select(
+        F.when(F.col("movement") == F.lit(True), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+        .alias("r"), F.lit(0).cast("bigint").alias("p"), F.lit(0).cast("bigint").alias("s"))
+    sess = S.sessionize_capped(sampled).select(
+        F.lit(0).cast("bigint").alias("r"), F.col("events_processed").cast("bigint").alias("p"),
+        F.lit(1).cast("bigint").alias("s"))
+    both = received.unionByName(sess)
+    return both.agg(F.coalesce(F.sum("r"), F.lit(0)).alias("events_received"),
+                    F.coalesce(F.sum("p"), F.lit(0)).alias("events_processed"),
+                    F.coalesce(F.sum("s"), F.lit(0)).alias("sessions_processed"))
 
 
 def duration_distribution(frames: DataFrame) -> DataFrame:

@@ -32,14 +32,15 @@ def record_order(df: DataFrame) -> list[Column]:
 
 def sample_latest(frames: DataFrame, order: Sequence[Column] | None = None,
                   interval_seconds: int = 1, key: str = "camera_id",
-                  time_col: str = "event_time") -> DataFrame:
+                  time_col: str = "event_time", pick: str = "max") -> DataFrame:
     """Keep the latest frame of each `key` in every tumbling window.
 
     `order` lists the expressions compared to choose the latest frame (the
     greatest wins, compared left to right); the default is the edge-device
     rule. Rows with a null event time are ignored and empty windows give
     nothing. The output has `key`, `window_start` and the chosen row's other
-    columns. Works unchanged on a watermarked stream.
+    columns. With pick="min" the least `order` wins instead. Works unchanged
+    on a watermarked stream.
     """
     if order is None:
         order = camera_frame_order(frames)
@@ -51,7 +52,7 @@ def sample_latest(frames: DataFrame, order: Sequence[Column] | None = None,
     win = F.window(F.col(time_col), f"{int(interval_seconds)} seconds")
     sampled = (frames.where(F.col(time_col).isNotNull())
                .groupBy(F.col(key), win.alias("w"))
-               .agg(F.max(packed).alias("m")))
+               .agg((F.min if pick == "min" else F.max)(packed).alias("m")))
     return sampled.select(F.col(key), F.col("w.start").alias("window_start"),
                           *[F.col("m.row")[c].alias(c) for c in payload_cols])
 

@@ -435,3 +435,8 @@ def label_session_frames(frames: DataFrame, gap: int = 60, cap: int = 120,
         F.sha2(F.concat_ws("|", F.col("camera_id"), F.lit(policy),
                            (F.col("session_sec") * F.lit(1000000)).cast("string")), 256)
         .alias("session_id"))
+
+
+def until_still_labels(frames: DataFrame, gap: int = 30) -> DataFrame:
+    """Every sampled frame with `moving` and the start time of its until-still session."""
+    return _island_labels(_timeline(frames), gap)

@@ -33,16 +33,31 @@ def build_session(master: str = "local[*]", app_name: str = "framewise",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (spark.checkpoint.dir)."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names in spark.checkpoint.dir.
+
+    Jobs write their tables and checkpoints below it. Only when the session
+    names none (a local run) is a fresh local folder set in its place.
+    """
+    import tempfile
+
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs and "
-                           "lineage cuts need a shared checkpoint folder")
+        if not root:
+            root = tempfile.mkdtemp(prefix="framewise-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root
 
 
+def new_output_dir(spark: SparkSession, name: str) -> str:
+    """A new folder below the checkpoint root for one run of a job's output table."""
+    import uuid
+
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}/run-{uuid.uuid4().hex[:16]}"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers that do not have it installed.
 
