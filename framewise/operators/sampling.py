@@ -32,7 +32,8 @@ def record_order(df: DataFrame) -> list[Column]:
 
 def sample_latest(frames: DataFrame, order: Sequence[Column] | None = None,
                   interval_seconds: int = 1, key: str = "camera_id",
-                  time_col: str = "event_time", pick: str = "max") -> DataFrame:
+                  time_col: str = "event_time", pick: str = "max",
+                  keep_window_time: bool = False) -> DataFrame:
     """Keep the latest frame of each `key` in every tumbling window.
 
     `order` lists the expressions compared to choose the latest frame (the
@@ -40,7 +41,9 @@ def sample_latest(frames: DataFrame, order: Sequence[Column] | None = None,
     rule. Rows with a null event time are ignored and empty windows give
     nothing. The output has `key`, `window_start` and the chosen row's other
     columns. With pick="min" the least `order` wins instead. Works unchanged
-    on a watermarked stream.
+    on a watermarked stream; there `keep_window_time` adds `sample_time`,
+    window_time(window), the column that carries event time to a downstream
+    stateful operator.
     """
     if order is None:
         order = camera_frame_order(frames)
@@ -53,8 +56,9 @@ def sample_latest(frames: DataFrame, order: Sequence[Column] | None = None,
     sampled = (frames.where(F.col(time_col).isNotNull())
                .groupBy(F.col(key), win.alias("w"))
                .agg((F.min if pick == "min" else F.max)(packed).alias("m")))
+    extra = [F.window_time("w").alias("sample_time")] if keep_window_time else []
     return sampled.select(F.col(key), F.col("w.start").alias("window_start"),
-                          *[F.col("m.row")[c].alias(c) for c in payload_cols])
+                          *[F.col("m.row")[c].alias(c) for c in payload_cols], *extra)
 
 
 def sample_camera_frames(camera_frames: DataFrame, interval_seconds: int = 1) -> DataFrame:
