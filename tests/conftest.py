@@ -81,7 +81,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if hasattr(v, "asDict"):
@@ -91,16 +91,28 @@ def norm(v):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(x, 4) if isinstance(x, float) else x for x in row))
+
+
 def rows_of(df):
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def sql_rows(folder: str, sql: str):
     con = duck(folder)
-    return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_sort_key)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(got, exp):
     assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
-    bad = [(a, b) for a, b in zip(got, exp) if a != b]
+    bad = [(a, b) for a, b in zip(got, exp) if not _same(a, b)]
     assert not bad, f"first differences: {bad[:3]}"
