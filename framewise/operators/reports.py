@@ -193,3 +193,44 @@ def format_sessions(sessions: DataFrame, gap: int = 60, cap: int = 120) -> DataF
     details = F.to_json(F.struct("session_id", "reason", "start_time", "end_time", "duration",
                                  "events_processed"))
     return sessions.select("camera_id", "session_id", F.concat(prefix, details).alias("message"))
+
+
+def motion_anomalies(frames: DataFrame, z_limit: float = 3.5, rare_hour_share: float = 0.01,
+                     accuracy: int = 1000) -> DataFrame:
+    """Capped sessions that are unusual for their camera.
+
+    A session is flagged when its duration is far from the camera's own
+    typical duration (robust z-score: distance from the median in units of
+    1.4826 x the median absolute deviation, both approximate per camera), or
+    when it starts in an hour of the day that holds less than
+    `rare_hour_share` of the camera's sampled moving seconds. Per-camera
+    statistics are small aggregates joined back to the sessions.
+    """
+    sampled = sample_camera_frames(frames)
+    sess = S.sessionize_capped(sampled)
+    med = sess.groupBy("camera_id").agg(
+        F.percentile_approx("duration", 0.5, accuracy).alias("median_duration"),
+        F.count(F.lit(1)).alias("camera_sessions"))
+    dev = (sess.join(med, "camera_id")
+           .withColumn("abs_dev", F.abs(F.col("duration") - F.col("median_duration")))
+           .groupBy("camera_id").agg(F.percentile_approx("abs_dev", 0.5, accuracy).alias("mad")))
+    moving = sampled.where(F.col("movement") == F.lit(True))
+    hours = (moving.groupBy("camera_id", utc_hour_of_day(F.col("event_time")).alias("hour_of_day"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    totals = hours.groupBy("camera_id").agg(F.sum("n").alias("total"))
+    shares = (hours.join(totals, "camera_id")
+              .select("camera_id", "hour_of_day", (F.col("n") / F.col("total")).alias("hour_share")))
+    scored = (sess.withColumn("hour_of_day", utc_hour_of_day(F.col("start_time")))
+              .join(med, "camera_id").join(dev, "camera_id")
+              .join(shares, ["camera_id", "hour_of_day"], "left"))
+    scale = F.lit(1.4826) * F.col("mad")
+    z = F.when(scale > 0, (F.col("duration") - F.col("median_duration")) / scale) \
+        .otherwise(F.when(F.col("duration") == F.col("median_duration"), F.lit(0.0)))
+    scored = scored.withColumn("duration_score", z) \
+        .withColumn("hour_share", F.coalesce("hour_share", F.lit(0.0)))
+    long_short = F.coalesce(F.abs(F.col("duration_score")) > z_limit, F.lit(False))
+    rare = F.col("hour_share") < rare_hour_share
+    why = F.concat_ws(",", F.when(long_short, F.lit("duration")), F.when(rare, F.lit("rare_hour")))
+    return scored.select("camera_id", "session_id", "start_time", "duration", "events_processed",
+                         "hour_of_day", "median_duration", "duration_score", "hour_share",
+                         (long_short | rare).alias("anomalous"), why.alias("why"))

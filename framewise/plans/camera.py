@@ -102,3 +102,8 @@ def duration_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def format_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """One readable sentence per capped session."""
     return R.format_sessions(S.sessionize_capped(sample_camera_frames(_frames(spark, folder))))
+
+
+def motion_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Capped sessions unusual for their camera by duration or hour of day."""
+    return R.motion_anomalies(_frames(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of, sql_rows
+from compare import assert_same_rows, rows_of, sql_rows
 from framewise.operators import clips_sql as CQ
 from framewise.operators import reports_sql as Q
 from framewise.plans import camera, clips
@@ -87,3 +87,20 @@ def test_format_sessions_sentences(spark, sf01):
             assert head == "End session since no movement detected for 60 seconds. "
         else:
             assert head == "End session since max duration of 120 seconds reached. "
+
+
+def test_motion_anomalies_scores(spark, sf01):
+    import statistics
+    rows = camera.motion_anomalies(spark, sf01).collect()
+    sess = camera.sessionize_capped(spark, sf01).count()
+    assert len(rows) == sess
+    for r in rows:
+        if r.duration_score is not None:
+            assert (abs(r.duration_score) > 3.5 or r.hour_share < 0.01) == r.anomalous
+    per = {}
+    for r in rows:
+        per.setdefault(r.camera_id, []).append(r.duration)
+    for r in rows[:20]:
+        d = sorted(per[r.camera_id])
+        assert d[0] <= r.median_duration <= d[-1]
+        assert abs(statistics.median_low(d) - r.median_duration) <= max(d) - min(d)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import models
-from conftest import assert_same_rows, rows_of, sql_rows
+from compare import assert_same_rows, rows_of, sql_rows
 from framewise.operators import sessions as S
 from framewise.operators import sessions_sql as Q
 from framewise.operators.sampling import sample_camera_frames
