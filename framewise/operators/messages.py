@@ -49,7 +49,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     r = records.select("*", camera_of(F.col("key")).alias("camera_id"),
                        F.when(F.is_valid_utf8(text), text).alias("_text"))
-    r = r.withColumn("_v", F.try_parse_json(F.col("_text")))
+    # Parsing inside a one-element explode materialises the variant once per
+    # record: filters on the parsed fields cannot be pushed below a generator,
+    # so the JSON is never parsed a second time for a predicate.
+    r = r.select("*", F.explode(F.array(F.try_parse_json(F.col("_text")))).alias("_v"))
     r = r.select(
         "*",
         (F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
@@ -84,8 +87,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     frame_rate = F.when(F.col("_fr_kind").rlike(_NUMERIC),
                         F.try_variant_get("_v", "$.frame_rate", "double"))
     micros = (ts * F.lit(1_000_000.0)).try_cast("bigint")
-    out = r.select(
-        *records.columns, "camera_id",
+    parsed = F.struct(
         F.col("_is_object").alias("is_object"),
         reason.alias("reason"),
         ts.alias("ts_value"),
@@ -96,6 +98,10 @@ def parse_records(records: DataFrame) -> DataFrame:
         movement.alias("movement"),
         F.when(F.col("_is_object"), movement_kind).alias("movement_kind"),
     )
+    # The derived fields are built once in a second generator, so a filter on
+    # `reason` reads a materialised value instead of re-running the checks.
+    out = (r.select(*records.columns, "camera_id", F.explode(F.array(parsed)).alias("_p"))
+           .select(*records.columns, "camera_id", "_p.*"))
     return out
 
 
