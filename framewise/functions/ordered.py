@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from framewise.session import cut_lineage
+
 
 def time_bucket(ts: Column, seconds: int) -> Column:
     """Bucket number of a timestamp for fixed buckets of `seconds`, in UTC."""
@@ -31,11 +33,13 @@ def lag_by_bucket(df: DataFrame, key: str, bucket: str, order: Sequence[str],
     order_key = F.struct(*[F.col(c) for c in order])
     inner = (df.withColumn("_prev_row", F.lag(packed).over(w))
              .withColumn("_is_first", F.row_number().over(w) == 1))
+    # The rows feed both the per-bucket summary and the final result.
+    inner = cut_lineage(inner)
     last = inner.groupBy(key, bucket).agg(F.max_by(packed, order_key).alias("_last"))
     carry = last.select(
         key, bucket,
         F.lag("_last").over(Window.partitionBy(key).orderBy(bucket)).alias("_carry"))
-    j = inner.join(carry, [key, bucket], "inner")
+    j = inner.join(carry, [key, bucket], "left")
     prev = F.when(F.col("_is_first"), F.col("_carry")).otherwise(F.col("_prev_row"))
     out = j.withColumn("_prev", prev)
     for c in cols:

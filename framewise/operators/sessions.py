@@ -35,6 +35,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from framewise.session import cut_lineage
+
 BUCKET_SECONDS = 3600
 
 SESSION_COLUMNS = ["camera_id", "session_id", "reason", "start_time", "end_time",
@@ -80,6 +82,8 @@ def _island_labels(rows: DataFrame, gap: int) -> DataFrame:
     r = (r.withColumn("start_inside", starts_inside)
          .withColumn("run_start", F.max(F.when(F.col("start_inside"), F.col("event_time")))
                      .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    # The rows feed both the per-bucket summary and the final labels.
+    r = cut_lineage(r)
 
     order_key = F.struct("event_time", "frame_id")
     edge = F.struct("sec", "moving", "event_time")
@@ -106,7 +110,9 @@ def _island_labels(rows: DataFrame, gap: int) -> DataFrame:
                .select("camera_id", "bucket", "prev_last", "next_first", "first_starts",
                        "first_start", "carry_start"))
 
-    j = r.join(summary, ["camera_id", "bucket"], "inner")
+    # Left join: no inferred filters below `r`, so the summary and the rows
+    # read the same windowed exchange instead of computing it twice.
+    j = r.join(summary, ["camera_id", "bucket"], "left")
     is_first = F.col("prev_sec").isNull()
     is_last = F.col("next_sec").isNull()
     prev_sec = F.when(is_first, F.col("prev_last.sec")).otherwise(F.col("prev_sec"))
@@ -170,7 +176,10 @@ def gap_sessions(frames: DataFrame, gap: int = 60, policy: str = "gap") -> DataF
 _SUMMARY_SCHEMA = T.StructType([
     T.StructField("camera_id", T.StringType()),
     T.StructField("bucket", T.LongType()),
-    T.StructField("exit_const", T.LongType()),
+    T.StructField("first_sec", T.LongType()),
+    T.StructField("last_sec", T.LongType()),
+    T.StructField("exit_inner", T.LongType()),
+    T.StructField("exit_head", T.LongType()),
     T.StructField("map_lo", T.LongType()),
     T.StructField("map_to", T.ArrayType(T.LongType())),
 ])
@@ -178,6 +187,7 @@ _SUMMARY_SCHEMA = T.StructType([
 _ENTRY_SCHEMA = T.StructType([
     T.StructField("camera_id", T.StringType()),
     T.StructField("bucket", T.LongType()),
+    T.StructField("head0", T.BooleanType()),
     T.StructField("entry", T.LongType()),
 ])
 
@@ -189,12 +199,11 @@ _LABEL_SCHEMA = T.StructType([
     T.StructField("session_sec", T.LongType()),
 ])
 
-
 def _groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
-    """Yield runs of rows with equal `keys` from batches sorted by those keys.
+    """Yield tables of whole runs of equal `keys` from batches sorted by those keys.
 
-    Complete runs are emitted as soon as a later key is seen; the trailing
-    run of each batch is carried into the next one.
+    Each yielded table holds one or more complete runs; the trailing run of a
+    batch, which may continue in the next batch, is carried over.
     """
     carry: pa.Table | None = None
     for batch in batches:
@@ -258,98 +267,111 @@ def _chain_tables(sec: np.ndarray, gid: np.ndarray, head: np.ndarray, cap: int):
     return nxt, end
 
 
-def _heads(sec: np.ndarray, gid: np.ndarray, group_starts: np.ndarray,
-           prev_last: np.ndarray, gap: int) -> np.ndarray:
-    """Island heads: frames `gap` or more seconds after the previous moving frame."""
+def _inner_heads(sec: np.ndarray, gid: np.ndarray, gap: int) -> np.ndarray:
+    """Island heads inside each group: frames `gap` or more seconds after the previous one.
+
+    A group's first frame is left false; whether it starts an island depends
+    on the previous bucket and is decided when the buckets are composed.
+    """
     head = np.zeros(sec.size, dtype=bool)
-    head[1:] = (sec[1:] - sec[:-1] >= gap) | (gid[1:] != gid[:-1])
-    first = group_starts
-    pl = prev_last[first]
-    head[first] = np.isnan(pl) | (sec[first] - np.nan_to_num(pl) >= gap)
+    head[1:] = (sec[1:] - sec[:-1] >= gap) & (gid[1:] == gid[:-1])
     return head
 
 
 def _capped_summaries(gap: int, cap: int):
+    """Per (camera, bucket): first and last second, and the exit state of the
+    session chain for every possible entry state."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in _groups(batches, ("camera_id", "bucket")):
             gid, gstarts = _segments(t)
             sec = t.column("sec").to_numpy().astype(np.int64)
-            prev_last = t.column("prev_last").to_numpy(zero_copy_only=False).astype("float64")
-            head = _heads(sec, gid, gstarts, prev_last, gap)
-            nxt, end = _chain_tables(sec, gid, head, cap)
+            head = _inner_heads(sec, gid, gap)
+            _, end = _chain_tables(sec, gid, head, cap)
             gends = np.r_[gstarts[1:], sec.size]
             cams = t.column("camera_id").to_pylist()
             buckets = t.column("bucket").to_numpy()
-            out_cam, out_b, out_const, out_lo, out_map = [], [], [], [], []
-            for g, (a, b) in enumerate(zip(gstarts, gends)):
+            out = {k: [] for k in ("camera_id", "bucket", "first_sec", "last_sec", "exit_inner",
+                                   "exit_head", "map_lo", "map_to")}
+            for a, b in zip(gstarts, gends):
+                s = sec[a:b]
                 h = np.flatnonzero(head[a:b])
-                out_cam.append(cams[a])
-                out_b.append(int(buckets[a]))
+                out["camera_id"].append(cams[a])
+                out["bucket"].append(int(buckets[a]))
+                out["first_sec"].append(int(s[0]))
+                out["last_sec"].append(int(s[-1]))
                 if h.size:
-                    # Exit is fixed by the chain from the last island head.
-                    out_const.append(int(sec[end[a + h[-1]]]))
-                    out_lo.append(None)
-                    out_map.append(None)
+                    # Exit is fixed by the chain from the last inner island head.
+                    out["exit_inner"].append(int(sec[end[a + h[-1]]]))
+                    out["exit_head"].append(None)
+                    out["map_lo"].append(None)
+                    out["map_to"].append(None)
+                    continue
+                out["exit_inner"].append(None)
+                out["exit_head"].append(int(sec[end[a]]))
+                # An open session entering the bucket started in
+                # [first - gap - cap + 1, first - 1]; map each start to the exit.
+                lo = int(s[0]) - gap - cap + 1
+                entries = np.arange(lo, int(s[0]), dtype=np.int64)
+                j0 = np.searchsorted(s, entries + cap, side="left")
+                exits = entries.copy()
+                inside = j0 < (b - a)
+                exits[inside] = sec[end[a + j0[inside]]]
+                out["map_lo"].append(lo)
+                out["map_to"].append(exits.tolist())
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
+                [("camera_id", pa.string()), ("bucket", pa.int64()), ("first_sec", pa.int64()),
+                 ("last_sec", pa.int64()), ("exit_inner", pa.int64()), ("exit_head", pa.int64()),
+                 ("map_lo", pa.int64()), ("map_to", pa.list_(pa.int64()))]))
+    return run
+
+
+def _compose_entries(gap: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Walk each camera's bucket summaries in order and record every entry state."""
+        for t in _groups(batches, ("camera_id",)):
+            cols = {c: t.column(c).to_pylist() for c in t.column_names}
+            state, prev_last, camera = None, None, None
+            heads, entries = [], []
+            for i in range(t.num_rows):
+                if cols["camera_id"][i] != camera:
+                    camera, state, prev_last = cols["camera_id"][i], None, None
+                first = cols["first_sec"][i]
+                head0 = prev_last is None or first - prev_last >= gap
+                heads.append(head0)
+                entries.append(None if head0 else state)
+                if cols["exit_inner"][i] is not None:
+                    state = cols["exit_inner"][i]
+                elif head0:
+                    state = cols["exit_head"][i]
                 else:
-                    pl = int(prev_last[a])
-                    entries = np.arange(pl - cap + 1, pl + 1, dtype=np.int64)
-                    s = sec[a:b]
-                    j0 = np.searchsorted(s, entries + cap, side="left")
-                    inside = j0 < (b - a)
-                    exits = entries.copy()
-                    exits[inside] = sec[end[a + j0[inside]]]
-                    out_const.append(None)
-                    out_lo.append(int(entries[0]))
-                    out_map.append(exits.tolist())
+                    state = cols["map_to"][i][state - cols["map_lo"][i]]
+                prev_last = cols["last_sec"][i]
             yield pa.RecordBatch.from_pydict(
-                {"camera_id": out_cam, "bucket": out_b, "exit_const": out_const,
-                 "map_lo": out_lo, "map_to": out_map},
+                {"camera_id": cols["camera_id"], "bucket": cols["bucket"], "head0": heads,
+                 "entry": entries},
                 schema=pa.schema([("camera_id", pa.string()), ("bucket", pa.int64()),
-                                  ("exit_const", pa.int64()), ("map_lo", pa.int64()),
-                                  ("map_to", pa.list_(pa.int64()))]))
+                                  ("head0", pa.bool_()), ("entry", pa.int64())]))
     return run
 
 
-def _compose_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk each camera's bucket summaries in order and record every entry state."""
-    for t in _groups(batches, ("camera_id",)):
-        cams = t.column("camera_id").to_pylist()
-        buckets = t.column("bucket").to_pylist()
-        consts = t.column("exit_const").to_pylist()
-        los = t.column("map_lo").to_pylist()
-        maps = t.column("map_to").to_pylist()
-        state = None
-        entries = []
-        for c, lo, m in zip(consts, los, maps):
-            entries.append(state)
-            if c is not None:
-                state = c
-            elif state is not None:
-                state = m[state - lo]
-        yield pa.RecordBatch.from_pydict(
-            {"camera_id": cams, "bucket": buckets, "entry": entries},
-            schema=pa.schema([("camera_id", pa.string()), ("bucket", pa.int64()),
-                              ("entry", pa.int64())]))
-
-
 def _capped_labels(gap: int, cap: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in _groups(batches, ("camera_id", "bucket")):
             gid, gstarts = _segments(t)
             sec = t.column("sec").to_numpy().astype(np.int64)
             n = sec.size
-            prev_last = t.column("prev_last").to_numpy(zero_copy_only=False).astype("float64")
+            head0 = t.column("head0").to_numpy(zero_copy_only=False).astype(bool)
             entry = t.column("entry").to_numpy(zero_copy_only=False).astype("float64")
-            head = _heads(sec, gid, gstarts, prev_last, gap)
+            head = _inner_heads(sec, gid, gap)
+            head[gstarts] = head0[gstarts]
             nxt, _ = _chain_tables(sec, gid, head, cap)
             gends = np.r_[gstarts[1:], n]
-            is_start = np.zeros(n, dtype=bool)
             roots = list(np.flatnonzero(head))
             label_seed = np.full(n, -1, dtype=np.int64)
             for a, b in zip(gstarts, gends):
                 if head[a]:
                     continue
-                # Frames before the first head continue the entry session.
+                # Frames before the first new start continue the entry session.
                 e = int(entry[a])
                 s = sec[a:b]
                 hs = np.flatnonzero(head[a:b])
@@ -358,16 +380,15 @@ def _capped_labels(gap: int, cap: int):
                 label_seed[a] = e
                 if j0 < stop:
                     roots.append(j0)
+            is_start = np.zeros(n, dtype=bool)
             frontier = np.array(sorted(set(int(x) for x in roots)), dtype=np.int64)
             while frontier.size:
                 is_start[frontier] = True
                 step = nxt[frontier]
                 frontier = step[step != frontier]
-            idx = np.where(is_start, np.arange(n), -1)
-            idx = np.maximum.accumulate(idx)
-            # Positions before the group's first start inherit the entry state.
+            idx = np.maximum.accumulate(np.where(is_start, np.arange(n), -1))
             group_first = gstarts[gid]
-            own = (idx >= group_first)
+            own = idx >= group_first
             session = np.where(own, sec[np.maximum(idx, 0)], label_seed[group_first])
             out = {"camera_id": t.column("camera_id").combine_chunks(),
                    "event_time": t.column("event_time").combine_chunks(),
@@ -382,22 +403,21 @@ def label_capped(frames: DataFrame, gap: int = 60, cap: int = 120,
                  moving_col: str = "movement") -> DataFrame:
     """Tag each sampled moving frame with the start second of its capped session.
 
-    Returns camera_id, event_time, frame_id, sec and session_sec.
+    Returns camera_id, event_time, frame_id, sec and session_sec. Moving
+    frames are shuffled once by (camera, bucket); both per-bucket passes read
+    that same exchange, and only the small bucket summaries move by camera.
     """
     moving = (_timeline(frames, moving_col).where(F.col("moving"))
               .select("camera_id", "bucket", "sec", "event_time", "frame_id"))
-    bounds = moving.groupBy("camera_id", "bucket").agg(F.max("sec").alias("last_sec"))
-    wc = Window.partitionBy("camera_id").orderBy("bucket")
-    carry = bounds.select("camera_id", "bucket",
-                          F.lag("last_sec").over(wc).alias("prev_last"))
-    rows = moving.join(carry, ["camera_id", "bucket"], "inner")
-    rows = rows.repartition("camera_id", "bucket")
-    ordered = rows.sortWithinPartitions("camera_id", "bucket", "sec")
-    summaries = ordered.mapInArrow(_capped_summaries(gap, cap), _SUMMARY_SCHEMA)
+    rows = moving.repartition("camera_id", "bucket")
+    summaries = (rows.sortWithinPartitions("camera_id", "bucket", "sec")
+                 .mapInArrow(_capped_summaries(gap, cap), _SUMMARY_SCHEMA))
     entries = (summaries.repartition("camera_id")
                .sortWithinPartitions("camera_id", "bucket")
-               .mapInArrow(_compose_entries, _ENTRY_SCHEMA))
-    with_entry = rows.join(entries, ["camera_id", "bucket"], "inner")
+               .mapInArrow(_compose_entries(gap), _ENTRY_SCHEMA))
+    # A left join adds no inferred filters below the rows' exchange, so both
+    # per-bucket passes read the same shuffle output (reused, not recomputed).
+    with_entry = rows.join(entries, ["camera_id", "bucket"], "left")
     return (with_entry.sortWithinPartitions("camera_id", "bucket", "sec")
             .mapInArrow(_capped_labels(gap, cap), _LABEL_SCHEMA))
 

@@ -84,3 +84,14 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zpath)
     setattr(sc, marker, True)
+
+
+def cut_lineage(df):
+    """Write `df` once to the shared checkpoint folder and read it from there.
+
+    Used where one intermediate result feeds two branches of a plan (rows and
+    their per-bucket summary), so the branches do not each recompute it, and
+    a lost executor does not force recomputation from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
