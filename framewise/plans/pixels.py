@@ -105,3 +105,13 @@ def motion_heatmap(spark: SparkSession, folder: str, cells: int = 4) -> DataFram
 def annotate_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Frames with green boxes drawn around their large moving regions."""
     return FR.annotate_frames(images(spark, folder), backgrounds(spark, folder))
+
+
+def background_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the backgrounds as a table, reload them as gray images and flag unusable ones."""
+    from framewise.session import new_output_dir
+    from framewise.sources.background_store import load_backgrounds, save_backgrounds
+
+    path = f"{new_output_dir(spark, 'background_store')}/backgrounds"
+    save_backgrounds(backgrounds(spark, folder), path)
+    return load_backgrounds(spark, path)
