@@ -25,8 +25,9 @@ DECODED_COLUMNS = ["partition", "offset", "camera_id", "frame_id", "event_time",
 # JSON types as schema_of_variant spells them.
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 _INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
-# Standard base64: RFC 4648 alphabet, '=' padding only at the end.
-_BASE64 = r"^[A-Za-z0-9+/]*={0,2}$"
+# Standard base64: RFC 4648 alphabet, '=' padding only at the end. `\z` is
+# the very end of the text; Java's `$` would also match before a final newline.
+_BASE64 = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def camera_of(key: Column) -> Column:

@@ -54,6 +54,8 @@ def test_bad_rows_are_rejected_with_the_first_reason(spark):
         (json.dumps({"timestamp": "1", "frame_id": 0, "frame_bytes": "AAAA"}).encode(), "missing_field"),
         (json.dumps({"timestamp": 1.0, "frame_id": 0, "frame_bytes": "AA A"}).encode(), "bad_base64"),
         (json.dumps({"timestamp": 1.0, "frame_id": 0, "frame_bytes": "AAA"}).encode(), "bad_base64"),
+        (json.dumps({"timestamp": 1.0, "frame_id": 0, "frame_bytes": "AAA\n"}).encode(), "bad_base64"),
+        (json.dumps({"timestamp": 1.0, "frame_id": 0, "frame_bytes": "A==="}).encode(), "bad_base64"),
         (good, "ok"),
     ]
     rows = [(None, v, "camera-frames", 0, i, None, 0) for i, (v, _) in enumerate(cases)]
