@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from framewise.functions.ordered import time_bucket
+from framewise.session import cut_lineage
 
 DEFAULT_CAMERA = "video"
 MAX_RECORD_BYTES = 5_242_880
@@ -230,32 +230,43 @@ def decode_frame_records_with_time(records: DataFrame) -> DataFrame:
             .select(*DECODED_COLUMNS, "timestamp"))
 
 
-def late_frame_records(records: DataFrame, delay_seconds: float = 0.0,
-                       bucket_seconds: int = 60) -> DataFrame:
+def late_frame_records(records: DataFrame, delay_seconds: float = 0.0) -> DataFrame:
     """Records whose one-second window the watermark had passed when they arrived.
 
     W is the greatest event time among decoded records with a strictly
     earlier broker timestamp; a record is late when W - delay is at or after
-    the end of its window. The running maximum is computed per broker-time
-    bucket and carried between buckets through a per-bucket summary.
+    the end of its window.
+
+    W is a running maximum over broker time. Records are first reduced to
+    one row per distinct broker timestamp, combined on the map side, so a
+    burst delivered at one instant never gathers in one task. The running
+    maximum over those rows runs per broker second (at most a million
+    distinct microseconds each), and the maximum before each second is
+    carried within its hour and between hours through per-second and
+    per-hour summaries, whose sizes grow with the time span, not the data.
     """
-    d = (decode_frame_records_with_time(records)
-         .select("partition", "offset", "camera_id", "event_time", "timestamp")
-         .withColumn("ts_us", F.unix_micros("timestamp"))
-         .withColumn("et_us", F.unix_micros("event_time"))
-         .withColumn("b", time_bucket(F.col("timestamp"), bucket_seconds)))
-    inner = Window.partitionBy("b").orderBy("ts_us").rangeBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("inner_max", F.max("et_us").over(inner))
-    per_bucket = d.groupBy("b").agg(F.max("et_us").alias("bucket_max"))
-    carry = per_bucket.select(
-        "b", F.max("bucket_max").over(
-            Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)).alias("carry_max"))
-    j = d.join(carry, "b")
-    w_us = F.greatest("inner_max", "carry_max")
+    d = cut_lineage(decode_frame_records_with_time(records).select(
+        "partition", "offset", "camera_id", "event_time",
+        F.unix_micros("timestamp").alias("ts_us"), F.unix_micros("event_time").alias("et_us")))
+    per_ts = (d.groupBy("ts_us").agg(F.max("et_us").alias("m"))
+              .withColumn("sec", F.floor(F.col("ts_us") / F.lit(1_000_000)))
+              .withColumn("hour", F.floor(F.col("ts_us") / F.lit(3_600_000_000))))
+    before = (Window.unboundedPreceding, -1)
+    in_sec = per_ts.withColumn(
+        "in_sec", F.max("m").over(Window.partitionBy("sec").orderBy("ts_us").rowsBetween(*before)))
+    secs = per_ts.groupBy("hour", "sec").agg(F.max("m").alias("sec_max"))
+    in_hour = secs.select(
+        "sec", F.max("sec_max").over(
+            Window.partitionBy("hour").orderBy("sec").rowsBetween(*before)).alias("in_hour"))
+    hours = (secs.groupBy("hour").agg(F.max("sec_max").alias("hour_max"))
+             .select("hour", F.max("hour_max").over(
+                 Window.orderBy("hour").rowsBetween(*before)).alias("before_hour")))
+    marks = (in_sec.join(in_hour, "sec").join(hours, "hour")
+             .select("ts_us", F.greatest("in_sec", "in_hour", "before_hour").alias("w_us")))
     delay_us = int(round(delay_seconds * 1_000_000))
-    mark = w_us - F.lit(delay_us)
+    mark = F.col("w_us") - F.lit(delay_us)
     window_end = (F.floor(F.col("et_us") / F.lit(1_000_000)) + 1) * F.lit(1_000_000)
-    late = j.withColumn("mark_us", mark).where(F.col("mark_us") >= window_end)
+    late = d.join(marks, "ts_us").withColumn("mark_us", mark).where(F.col("mark_us") >= window_end)
     return late.select("partition", "offset", "camera_id", "event_time",
                        F.timestamp_micros("mark_us").alias("watermark"),
                        ((F.col("mark_us") - F.col("et_us")) / F.lit(1e6)).alias("behind_seconds"))

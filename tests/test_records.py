@@ -175,3 +175,34 @@ def test_late_records_match_brute_force(recs):
                for r in M.late_frame_records(df, delay).withColumn(
                    "w", F.unix_micros("watermark")).collect()}
         assert got == {(p, o, m, round(b, 6)) for p, o, m, b in exp}
+
+
+def test_late_records_in_bursts_match_brute_force(spark):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(7)
+    base = 1_767_225_599_000_000  # one second before a UTC hour boundary
+    # Made-up deliveries: bursts sharing one broker timestamp, several in one
+    # second, and gaps across hour boundaries; event times wander around.
+    broker = []
+    for i in range(60):
+        t = base + rnd.choice([0, 1, 2, 999_999, 1_000_000, 3_600_000_000, 7_200_000_123])
+        broker += [t] * rnd.choice([1, 1, 2, 5])
+    rows, model = [], []
+    for off, ts in enumerate(broker):
+        et = ts - rnd.randint(-3_000_000, 5_000_000)
+        value = json.dumps({"timestamp": et / 1e6, "frame_id": off, "frame_bytes": ""}).encode()
+        when = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=ts)
+        rows.append((b"cam", value, "camera-frames", off % 3, off, when, 0))
+        model.append((ts, off % 3, off, int(et / 1e6 * 1_000_000)))
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, "
+                                     "offset bigint, timestamp timestamp, timestampType int")
+    exp = set()
+    for ts, p, o, et in model:
+        earlier = [e for t, _, _, e in model if t < ts]
+        if earlier and max(earlier) >= (et // 1_000_000 + 1) * 1_000_000:
+            exp.add((p, o, max(earlier)))
+    got = {(r.partition, r.offset, r.w)
+           for r in M.late_frame_records(df).withColumn("w", F.unix_micros("watermark")).collect()}
+    assert exp and got == exp
