@@ -129,6 +129,55 @@ def camera_silences(frames: DataFrame, min_seconds: int = 60,
                     (gap_us / F.lit(1e6)).alias("seconds")))
 
 
+def camera_uptime_daily(frames: DataFrame, min_seconds: int = 60) -> DataFrame:
+    """Per camera and UTC day: how much of the day frames cover, and the silences.
+
+    Over distinct event times: frames counts them, covered_seconds the whole
+    seconds holding at least one, first_time and last_time bound them.
+    Silences are those of `camera_silences`; silences counts the ones that
+    start that day, longest_silence is the greatest of them, and
+    silent_seconds is the part of every silence that falls inside the day,
+    so a silence over midnight is split between its days. Days with no frame
+    that lie inside a silence get a row with zero frames. Frames are
+    combined per second before they are counted per day, so a busy camera is
+    spread over its seconds.
+    """
+    times = (frames.where(F.col("event_time").isNotNull())
+             .select("camera_id", "event_time").distinct())
+    us = F.unix_micros("event_time")
+    per_sec = (times.groupBy("camera_id", F.floor(us / F.lit(1_000_000)).alias("_sec"))
+               .agg(F.count(F.lit(1)).alias("_n"), F.min("event_time").alias("_first"),
+                    F.max("event_time").alias("_last")))
+    daily = (per_sec.groupBy("camera_id", utc_day(F.col("_first")).alias("day"))
+             .agg(F.sum("_n").cast("bigint").alias("frames"),
+                  F.count(F.lit(1)).alias("covered_seconds"),
+                  F.min("_first").alias("first_time"), F.max("_last").alias("last_time")))
+    sil = camera_silences(frames, min_seconds)
+    start_us, end_us = F.unix_micros("silence_start"), F.unix_micros("silence_end")
+    first_day = F.floor(start_us / F.lit(MICROS_PER_DAY))
+    last_day = F.floor(end_us / F.lit(MICROS_PER_DAY))
+    # One row per day a silence touches: at most its length in days.
+    days = sil.select("camera_id", "seconds", start_us.alias("_s"), end_us.alias("_e"),
+                      first_day.alias("_d0"),
+                      F.explode(F.sequence(first_day, last_day)).alias("_d"))
+    overlap = (F.least(F.col("_e"), (F.col("_d") + 1) * F.lit(MICROS_PER_DAY))
+               - F.greatest(F.col("_s"), F.col("_d") * F.lit(MICROS_PER_DAY)))
+    starts_here = F.col("_d") == F.col("_d0")
+    silent = (days.withColumn("_o", overlap).where(F.col("_o") > 0)
+              .groupBy("camera_id", F.date_from_unix_date(F.col("_d").cast("int")).alias("day"))
+              .agg(F.count_if(starts_here).alias("silences"),
+                   (F.sum("_o") / F.lit(1e6)).alias("silent_seconds"),
+                   F.max(F.when(starts_here, F.col("seconds"))).alias("longest_silence")))
+    j = daily.join(silent, ["camera_id", "day"], "full")
+    return j.select("camera_id", "day",
+                    F.coalesce("frames", F.lit(0)).cast("bigint").alias("frames"),
+                    F.coalesce("covered_seconds", F.lit(0)).cast("bigint").alias("covered_seconds"),
+                    "first_time", "last_time",
+                    F.coalesce("silences", F.lit(0)).cast("bigint").alias("silences"),
+                    F.coalesce("silent_seconds", F.lit(0.0)).alias("silent_seconds"),
+                    "longest_silence")
+
+
 def approx_duration_quantiles(frames: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate p50, p90 and p99 of capped session durations per camera.
 

@@ -97,6 +97,36 @@ SELECT camera_id, prev AS silence_start, event_time AS silence_end,
 FROM p WHERE epoch_us(event_time) - epoch_us(prev) > 60000000
 """
 
+# Per camera and UTC day: distinct frame times, the seconds they cover, and
+# the silences over a minute, each split at midnight between its days.
+CAMERA_UPTIME_DAILY_SQL = """
+WITH t AS (SELECT DISTINCT camera_id, event_time FROM camera_frames WHERE event_time IS NOT NULL),
+daily AS (
+    SELECT camera_id, CAST(event_time AS DATE) AS day, count(*) AS frames,
+           count(DISTINCT epoch_us(event_time) // 1000000) AS covered_seconds,
+           min(event_time) AS first_time, max(event_time) AS last_time
+    FROM t GROUP BY camera_id, CAST(event_time AS DATE)
+),
+p AS (SELECT camera_id, epoch_us(lag(event_time) OVER (PARTITION BY camera_id ORDER BY event_time)) AS s,
+             epoch_us(event_time) AS e FROM t),
+sil AS (SELECT camera_id, s, e, (e - s) / 1e6 AS seconds FROM p WHERE e - s > 60000000),
+touched AS (
+    SELECT camera_id, s, e, seconds, d, s // 86400000000 AS d0,
+           least(e, (d + 1) * 86400000000) - greatest(s, d * 86400000000) AS o
+    FROM sil, LATERAL generate_series(s // 86400000000, e // 86400000000) AS g(d)
+),
+silent AS (
+    SELECT camera_id, DATE '1970-01-01' + CAST(d AS INTEGER) AS day,
+           count(*) FILTER (WHERE d = d0) AS silences, sum(o) / 1e6 AS silent_seconds,
+           max(seconds) FILTER (WHERE d = d0) AS longest_silence
+    FROM touched WHERE o > 0 GROUP BY camera_id, d
+)
+SELECT camera_id, day, coalesce(frames, 0) AS frames, coalesce(covered_seconds, 0) AS covered_seconds,
+       first_time, last_time, coalesce(silences, 0) AS silences,
+       coalesce(silent_seconds, 0.0) AS silent_seconds, longest_silence
+FROM daily FULL OUTER JOIN silent USING (camera_id, day)
+"""
+
 LABEL_SESSION_FRAMES_SQL = f"""
 WITH RECURSIVE {SAMPLED_FRAMES_CTE},
 {CAPPED_SESSIONS_CTE.replace("capped AS (", "unused AS (")}

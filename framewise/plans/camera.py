@@ -79,6 +79,11 @@ def camera_silences(spark: SparkSession, folder: str) -> DataFrame:
     return R.camera_silences(_frames(spark, folder))
 
 
+def camera_uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per camera and UTC day: frames, covered seconds and silences."""
+    return R.camera_uptime_daily(_frames(spark, folder))
+
+
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50/p90/p99 of capped session durations per camera."""
     return R.approx_duration_quantiles(_frames(spark, folder))

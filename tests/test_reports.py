@@ -104,3 +104,40 @@ def test_motion_anomalies_scores(spark, sf01):
         d = sorted(per[r.camera_id])
         assert d[0] <= r.median_duration <= d[-1]
         assert abs(statistics.median_low(d) - r.median_duration) <= max(d) - min(d)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_camera_uptime_daily_matches_sql(spark, data_root, table_set):
+    import os
+    folder = os.path.join(data_root, table_set)
+    assert_same_rows(rows_of(camera.camera_uptime_daily(spark, folder)),
+                     sql_rows(folder, Q.CAMERA_UPTIME_DAILY_SQL))
+
+
+def test_camera_uptime_splits_silences_at_midnight(spark):
+    import datetime as dt
+
+    from framewise.operators import reports as R
+
+    day0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    def at(d, s):
+        return day0 + dt.timedelta(days=d, seconds=s)
+
+    # Made-up frames: a repeated row, two frames in one second, a silence
+    # over two midnights, and a silence ending exactly at midnight.
+    rows = [("cam", 1, at(0, 10), 1.0, True), ("cam", 1, at(0, 10), 1.0, True),
+            ("cam", 2, at(0, 10.5), 1.0, False), ("cam", 3, at(0, 86_000), 1.0, False),
+            ("cam", 4, at(2, 100), 1.0, True), ("cam", 5, at(2, 86_330), 1.0, True),
+            ("cam", 6, at(3, 0), 1.0, True), ("cam", 7, None, 1.0, True)]
+    df = spark.createDataFrame(rows, "camera_id string, frame_id bigint, event_time timestamp, "
+                                     "frame_rate double, movement boolean")
+    got = {r.day.isoformat(): r for r in R.camera_uptime_daily(df).collect()}
+    assert sorted(got) == ["2026-01-01", "2026-01-02", "2026-01-03", "2026-01-04"]
+    d1, d2, d3, d4 = (got[k] for k in sorted(got))
+    assert (d1.frames, d1.covered_seconds, d1.silences) == (3, 2, 2)
+    assert d1.silent_seconds == pytest.approx((86_000 - 10.5) + 400)
+    assert d1.longest_silence == pytest.approx(2 * 86_400 + 100 - 86_000)
+    assert (d2.frames, d2.silences, d2.silent_seconds, d2.first_time) == (0, 0, 86_400.0, None)
+    assert (d3.frames, d3.silences) == (2, 2)
+    assert d3.silent_seconds == pytest.approx(100 + (86_330 - 100) + 70)
+    assert (d4.frames, d4.silences, d4.silent_seconds) == (1, 0, 0.0)
