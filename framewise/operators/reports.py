@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from framewise.functions.ordered import lag_by_bucket, time_bucket
 from framewise.operators import sessions as S
 from framewise.operators.sampling import sample_camera_frames
+from framewise.session import cut_lineage
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -178,6 +179,67 @@ def camera_uptime_daily(frames: DataFrame, min_seconds: int = 60) -> DataFrame:
                     "longest_silence")
 
 
+# A camera id's site is the id without its trailing '-<number>'.
+SITE_SUFFIX = r"-[0-9]+\z"
+
+
+def camera_site(camera: F.Column) -> F.Column:
+    """Site of a camera: its id without a trailing '-' and digits."""
+    return F.regexp_replace(camera, SITE_SUFFIX, "")
+
+
+def site_overlaps(sessions: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Periods in which two or more cameras of one site have a session open at once.
+
+    Sessions are closed intervals [start_time, end_time]. A sweep over each
+    site's session starts (+1) and ends (-1), in time order with starts
+    before ends at equal times, keeps a running count of open sessions; a
+    period runs from the start that lifts the count to two until the end
+    that drops it back to one. Sessions of one camera never overlap, so the
+    count is a count of cameras. No pairs of sessions are formed: the
+    running count is computed per (site, hour bucket), with the count open
+    at each bucket's start carried in from a per-bucket summary, and
+    periods are numbered the same way.
+    """
+    s = sessions.select("camera_id", camera_site(F.col("camera_id")).alias("site"),
+                        F.unix_micros("start_time").alias("_s"),
+                        F.unix_micros("end_time").alias("_e"))
+    ev = (s.select("site", "camera_id", F.explode(F.array(
+              F.struct(F.col("_s").alias("t"), F.lit(0).alias("k"), F.lit(1).alias("d")),
+              F.struct(F.col("_e").alias("t"), F.lit(1).alias("k"), F.lit(-1).alias("d"))))
+              .alias("_v"))
+          .select("site", "camera_id", "_v.*")
+          .withColumn("b", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000))))
+    before = Window.partitionBy("site").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    open_at = (ev.groupBy("site", "b").agg(F.sum("d").alias("_tot"))
+               .select("site", "b", F.coalesce(F.sum("_tot").over(before), F.lit(0))
+                       .alias("_open")))
+    w = (Window.partitionBy("site", "b").orderBy("t", "k", "camera_id")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    c = (ev.join(open_at, ["site", "b"])
+         .withColumn("c", F.col("_open") + F.sum("d").over(w))
+         .withColumn("begin", (F.col("d") == 1) & (F.col("c") == 2))
+         .withColumn("_nb", F.sum(F.col("begin").cast("int")).over(w)))
+    # The counted events feed both the per-bucket begin totals and the periods.
+    c = cut_lineage(c)
+    begins_before = (c.groupBy("site", "b").agg(F.max("_nb").alias("_bt"))
+                     .select("site", "b", F.coalesce(F.sum("_bt").over(before), F.lit(0))
+                             .alias("_pb")))
+    inside = c.where((F.col("c") - F.col("d") >= 2) | F.col("begin"))
+    periods = (inside.join(begins_before, ["site", "b"])
+               .withColumn("period", F.col("_pb") + F.col("_nb"))
+               .groupBy("site", "period")
+               .agg(F.min("t").alias("_t0"), F.max("t").alias("_t1"),
+                    F.max("c").alias("peak_cameras"),
+                    (F.count_if(F.col("d") == 1) + 1).alias("sessions")))
+    return periods.select(
+        "site", F.timestamp_micros("_t0").alias("start_time"),
+        F.timestamp_micros("_t1").alias("end_time"),
+        ((F.col("_t1") - F.col("_t0")) / F.lit(1e6)).alias("duration"),
+        F.col("peak_cameras").cast("bigint").alias("peak_cameras"),
+        F.col("sessions").cast("bigint").alias("sessions"))
+
+
 def approx_duration_quantiles(frames: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate p50, p90 and p99 of capped session durations per camera.
 

@@ -127,6 +127,38 @@ SELECT camera_id, day, coalesce(frames, 0) AS frames, coalesce(covered_seconds,
 FROM daily FULL OUTER JOIN silent USING (camera_id, day)
 """
 
+# Sweep over each site's capped session starts (+1) and ends (-1), starts
+# first at equal times; a period runs while two or more are open.
+SESSION_OVERLAP_BY_SITE_SQL = f"""
+WITH RECURSIVE {SAMPLED_FRAMES_CTE},
+{CAPPED_SESSIONS_CTE},
+spans AS (
+    SELECT regexp_replace(camera_id, '-[0-9]+\\z', '') AS site, camera_id,
+           epoch_us(start_time) AS s, epoch_us(end_time) AS e
+    FROM capped
+),
+events AS (
+    SELECT site, camera_id, s AS t, 0 AS k, 1 AS d FROM spans
+    UNION ALL
+    SELECT site, camera_id, e AS t, 1 AS k, -1 AS d FROM spans
+),
+counted AS (
+    SELECT *, sum(d) OVER (PARTITION BY site ORDER BY t, k, camera_id ROWS UNBOUNDED PRECEDING) AS c
+    FROM events
+),
+flagged AS (SELECT *, d = 1 AND c = 2 AS begin FROM counted),
+numbered AS (
+    SELECT *, sum(CASE WHEN begin THEN 1 ELSE 0 END)
+              OVER (PARTITION BY site ORDER BY t, k, camera_id ROWS UNBOUNDED PRECEDING) AS period
+    FROM flagged
+)
+SELECT site, make_timestamp(min(t)) AS start_time, make_timestamp(max(t)) AS end_time,
+       (max(t) - min(t)) / 1e6 AS duration, max(c) AS peak_cameras,
+       count(*) FILTER (WHERE d = 1) + 1 AS sessions
+FROM numbered WHERE c - d >= 2 OR begin
+GROUP BY site, period
+"""
+
 LABEL_SESSION_FRAMES_SQL = f"""
 WITH RECURSIVE {SAMPLED_FRAMES_CTE},
 {CAPPED_SESSIONS_CTE.replace("capped AS (", "unused AS (")}

@@ -84,6 +84,11 @@ def camera_uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
     return R.camera_uptime_daily(_frames(spark, folder))
 
 
+def session_overlap_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which several cameras of one site have capped sessions open at once."""
+    return R.site_overlaps(S.sessionize_capped(sample_camera_frames(_frames(spark, folder))))
+
+
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50/p90/p99 of capped session durations per camera."""
     return R.approx_duration_quantiles(_frames(spark, folder))

@@ -141,3 +141,50 @@ def test_camera_uptime_splits_silences_at_midnight(spark):
     assert (d3.frames, d3.silences) == (2, 2)
     assert d3.silent_seconds == pytest.approx(100 + (86_330 - 100) + 70)
     assert (d4.frames, d4.silences, d4.silent_seconds) == (1, 0, 0.0)
+
+
+def test_site_overlaps_match_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from framewise.operators import reports as R
+
+    rnd = random.Random(11)
+    base = 1_767_222_000  # seconds; sessions run over several UTC hours
+    # Made-up capped sessions: whole-second ends, touching and nested
+    # sessions, a single-camera site, and one-frame sessions.
+    rows = []
+    for cam in ["north-gate-00001", "north-gate-00002", "north-gate-00017", "lobby-00003",
+                "north-gate"]:
+        t = base + rnd.randint(0, 50)
+        for _ in range(25):
+            start = t + rnd.choice([0, 1, 30, 61, 200])
+            end = start + rnd.choice([0, 0, 5, 59, 119])
+            rows.append((cam, start, end))
+            t = end + 1
+    df = spark.createDataFrame(
+        [(c, dt.datetime.fromtimestamp(s, dt.timezone.utc), dt.datetime.fromtimestamp(e, dt.timezone.utc))
+         for c, s, e in rows], "camera_id string, start_time timestamp, end_time timestamp")
+    got = sorted((r.site, int(r.start_time.timestamp()), int(r.end_time.timestamp()),
+                  r.peak_cameras, r.sessions) for r in R.site_overlaps(df).collect())
+
+    exp = []
+    sites = {}
+    for c, s, e in rows:
+        sites.setdefault(c.rsplit("-", 1)[0] if c.rsplit("-", 1)[-1].isdigit() else c, []).append((s, e))
+    for site, spans in sites.items():
+        lo, hi = min(s for s, _ in spans), max(e for _, e in spans)
+        run = []
+        for k in range(2 * lo, 2 * hi + 2):
+            t = k / 2
+            n = sum(1 for s, e in spans if s <= t <= e)
+            if n >= 2:
+                run.append((t, n))
+                continue
+            if run:
+                a, b = run[0][0], run[-1][0]
+                exp.append((site, int(a), int(b), max(n for _, n in run),
+                            sum(1 for s, e in spans if s <= b and e >= a)))
+                run = []
+    assert len(exp) > 5
+    assert got == sorted(exp)
