@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC session time, adaptive execution (runtime
 # coalescing and skew handling), Arrow transfer for the pandas steps, and
-# small Arrow batches because frame rows can be large.
+# small Arrow batches because frame rows can be large. RocksDB state commits
+# write a changelog per micro-batch instead of a full snapshot.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
