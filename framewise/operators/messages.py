@@ -134,9 +134,12 @@ def _copies(records: DataFrame) -> DataFrame:
     """
     parsed = parse_records(records).where(F.col("reason").isNull())
     first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
+    # frame_id and event_time are functions of the value bytes, so any copy's are the group's.
     return (parsed.groupBy("camera_id", "value")
             .agg(first, F.count(F.lit(1)).alias("copies"),
-                 F.first("key").alias("key")))
+                 F.first("key").alias("key"),
+                 F.any_value("frame_id").alias("frame_id"),
+                 F.any_value("event_time").alias("event_time")))
 
 
 def _first_copies(records: DataFrame) -> DataFrame:
@@ -146,7 +149,7 @@ def _first_copies(records: DataFrame) -> DataFrame:
     copy's row is rebuilt from the group key instead of being carried
     through the aggregate.
     """
-    g = _copies(records)
+    g = _copies(records).drop("frame_id", "event_time")
     as_records = g.select(
         "key", "value", F.lit(None).cast("string").alias("topic"),
         F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
@@ -161,11 +164,14 @@ def dedupe_frame_records(records: DataFrame) -> DataFrame:
 
 
 def duplicate_frame_records(records: DataFrame) -> DataFrame:
-    """Messages sent more than once: equal camera and value bytes on several records."""
-    return (_first_copies(records).where(F.col("copies") >= 2)
+    """Messages sent more than once: equal camera and value bytes on several records.
+
+    The value bytes are dropped right after grouping; no message is parsed twice.
+    """
+    return (_copies(records).where(F.col("copies") >= 2)
             .select("camera_id", "frame_id", "event_time", "copies",
-                    F.col("partition").alias("first_partition"),
-                    F.col("offset").alias("first_offset")))
+                    F.col("first.partition").alias("first_partition"),
+                    F.col("first.offset").alias("first_offset")))
 
 
 def describe_frames(records: DataFrame) -> DataFrame:
