@@ -188,3 +188,46 @@ def test_site_overlaps_match_brute_force(spark):
                 run = []
     assert len(exp) > 5
     assert got == sorted(exp)
+
+
+def test_site_overlaps_from_frames_match_sql(spark):
+    import datetime as dt
+    import random
+
+    import duckdb
+    import pyarrow as pa
+
+    from compare import norm
+    from framewise.operators import reports as R
+    from framewise.operators import sessions as S
+    from framewise.operators.sampling import sample_camera_frames
+
+    rnd = random.Random(5)
+    t0 = dt.datetime(2026, 1, 2, 23, 30, tzinfo=dt.timezone.utc)
+    # Made-up edge-device frames: four cameras of one site and one elsewhere,
+    # moving in bursts that overlap across midnight, with repeated rows.
+    rows = []
+    for cam in ["dock-00001", "dock-00002", "dock-00003", "dock", "gate-00001"]:
+        t = rnd.uniform(0, 40)
+        fid = 0
+        while t < 5400:
+            for _ in range(rnd.randint(1, 8)):
+                rows.append((cam, fid, t0 + dt.timedelta(seconds=t), 5.0, rnd.random() < 0.8))
+                fid += 1
+                t += rnd.uniform(0.3, 3)
+            t += rnd.choice([5, 50, 70, 150])
+    rows += rows[:5]
+    table = pa.table({"camera_id": [r[0] for r in rows], "frame_id": [r[1] for r in rows],
+                      "event_time": pa.array([r[2] for r in rows], pa.timestamp("us", tz="UTC")),
+                      "frame_rate": [r[3] for r in rows], "movement": [r[4] for r in rows]})
+    df = spark.createDataFrame(table.to_pandas(), "camera_id string, frame_id bigint, "
+                               "event_time timestamp, frame_rate double, movement boolean")
+    got = sorted(tuple(norm(x) for x in r) for r in
+                 R.site_overlaps(S.sessionize_capped(sample_camera_frames(df))).collect())
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.register("camera_frames", table)
+    exp = sorted(tuple(norm(x) for x in r)
+                 for r in con.execute(Q.SESSION_OVERLAP_BY_SITE_SQL).fetchall())
+    assert len(exp) > 5 and {r[0] for r in exp} == {"dock"}
+    assert_same_rows(got, exp)
