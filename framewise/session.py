@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC session time, adaptive execution (runtime
 # coalescing and skew handling), Arrow transfer for the pandas steps, and
-# small Arrow batches because frame rows can be large. RocksDB state commits
+# Arrow batches bounded in rows and in bytes, because frame rows can be
+# megabytes each and a batch must fit a Python worker. RocksDB state commits
 # write a changelog per micro-batch instead of a full snapshot.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
