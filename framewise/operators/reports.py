@@ -143,12 +143,15 @@ def camera_uptime_daily(frames: DataFrame, min_seconds: int = 60) -> DataFrame:
     combined per second before they are counted per day, so a busy camera is
     spread over its seconds.
     """
-    times = (frames.where(F.col("event_time").isNotNull())
-             .select("camera_id", "event_time").distinct())
     us = F.unix_micros("event_time")
-    per_sec = (times.groupBy("camera_id", F.floor(us / F.lit(1_000_000)).alias("_sec"))
-               .agg(F.count(F.lit(1)).alias("_n"), F.min("event_time").alias("_first"),
-                    F.max("event_time").alias("_last")))
+    # One shuffle by (camera, second): each second's distinct times are
+    # gathered into a set on the map side and merged after the shuffle. A
+    # set holds the distinct times of one camera and second, so it is
+    # bounded by the frame rate (and by the million microseconds of a second).
+    per_sec = (frames.where(F.col("event_time").isNotNull())
+               .groupBy("camera_id", F.floor(us / F.lit(1_000_000)).alias("_sec"))
+               .agg(F.size(F.collect_set("event_time")).alias("_n"),
+                    F.min("event_time").alias("_first"), F.max("event_time").alias("_last")))
     daily = (per_sec.groupBy("camera_id", utc_day(F.col("_first")).alias("day"))
              .agg(F.sum("_n").cast("bigint").alias("frames"),
                   F.count(F.lit(1)).alias("covered_seconds"),
