@@ -199,3 +199,26 @@ FROM per
 LEFT JOIN good USING (camera_id)
 LEFT JOIN (SELECT * FROM sizes WHERE rn = 1) s USING (camera_id)
 """
+
+# The flag consumer: decoded records sampled per camera and second (greatest
+# event time, frame id, partition, offset), then capped sessions by the flag.
+def _flag_sessions_sql() -> str:
+    from framewise.operators.sessions_sql import CAPPED_SESSIONS_CTE
+
+    return f"""
+WITH RECURSIVE {CHECKED_RECORDS_CTE},
+sampled AS (
+    SELECT camera_id, event_time, frame_id, movement
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY camera_id, CAST(floor(epoch_us(event_time) / 1000000.0) AS BIGINT)
+            ORDER BY event_time DESC, frame_id DESC, partition DESC, "offset" DESC) AS rn
+        FROM decoded)
+    WHERE rn = 1
+),
+{CAPPED_SESSIONS_CTE}
+SELECT * FROM capped
+"""
+
+
+FLAG_SESSIONS_BATCH_SQL = _flag_sessions_sql()

@@ -11,7 +11,7 @@ import pytest
 from compare import assert_same_rows, norm, rows_of, sql_rows
 from framewise.operators import messages as M
 from framewise.operators import messages_sql as Q
-from framewise.plans import pixels, records
+from framewise.plans import consumers, pixels, records
 
 CASES = [
     ("decode_frame_records", records.decode_frame_records, Q.DECODE_FRAME_RECORDS_SQL),
@@ -23,6 +23,7 @@ CASES = [
     ("late_frame_records", records.late_frame_records, Q.LATE_FRAME_RECORDS_SQL),
     ("decode_frames", pixels.decode_frames, Q.DECODE_FRAMES_SQL),
     ("camera_catalog", records.camera_catalog, Q.CAMERA_CATALOG_SQL),
+    ("flag_sessions_batch", consumers.flag_sessions_batch, Q.FLAG_SESSIONS_BATCH_SQL),
 ]
 
 
