@@ -222,3 +222,36 @@ SELECT * FROM capped
 
 
 FLAG_SESSIONS_BATCH_SQL = _flag_sessions_sql()
+
+
+def plain_double_sql(x: str) -> str:
+    """DuckDB expression writing double `x` as its shortest plain decimal.
+
+    DuckDB already prints the shortest round-trip digits, but with an
+    exponent for very large or small values; those are rewritten by moving
+    the decimal point. At least one digit follows the point.
+    """
+    s = f"CAST({x} AS VARCHAR)"
+    a = f"ltrim({s}, '-')"
+    m = f"split_part({a}, 'e', 1)"
+    k = f"CAST(split_part({a}, 'e', 2) AS INTEGER)"
+    ip = f"split_part({m}, '.', 1)"
+    digits = f"({ip} || CASE WHEN contains({m}, '.') THEN split_part({m}, '.', 2) ELSE '' END)"
+    pos = f"(length({ip}) + {k})"
+    plain = (f"CASE WHEN {pos} >= length({digits}) "
+             f"THEN {digits} || repeat('0', {pos} - length({digits})) || '.0' "
+             f"WHEN {pos} <= 0 THEN '0.' || repeat('0', -{pos}) || {digits} "
+             f"ELSE substr({digits}, 1, {pos}) || '.' || substr({digits}, {pos} + 1) END")
+    return (f"CASE WHEN NOT contains({s}, 'e') THEN {s} "
+            f"ELSE CASE WHEN starts_with({s}, '-') THEN '-' ELSE '' END || {plain} END")
+
+
+DESCRIBE_FRAMES_SQL = f"""
+WITH {CHECKED_RECORDS_CTE}
+SELECT partition, "offset", CAST(octet_length(payload) AS BIGINT) AS payload_bytes,
+       'Received Frame ' || CAST(frame_id AS VARCHAR)
+       || ' (fps=' || coalesce({plain_double_sql('frame_rate')}, 'None')
+       || ') at ' || {plain_double_sql("json_extract(decode(value)::JSON, '$.timestamp')::DOUBLE")}
+       || ' with shape (' || CAST(octet_length(payload) AS VARCHAR) || ',)' AS description
+FROM decoded
+"""

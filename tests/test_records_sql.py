@@ -24,6 +24,7 @@ CASES = [
     ("decode_frames", pixels.decode_frames, Q.DECODE_FRAMES_SQL),
     ("camera_catalog", records.camera_catalog, Q.CAMERA_CATALOG_SQL),
     ("flag_sessions_batch", consumers.flag_sessions_batch, Q.FLAG_SESSIONS_BATCH_SQL),
+    ("describe_frames", records.describe_frames, Q.DESCRIBE_FRAMES_SQL),
 ]
 
 
@@ -72,7 +73,21 @@ def test_rejection_rules_agree_with_sql(spark):
     con.register("frame_records", table)
     for fn, sql in [(M.quarantine_records, Q.QUARANTINE_RECORDS_SQL),
                     (M.decode_frame_records, Q.DECODE_FRAME_RECORDS_SQL),
-                    (M.message_field_census, Q.MESSAGE_FIELD_CENSUS_SQL)]:
+                    (M.message_field_census, Q.MESSAGE_FIELD_CENSUS_SQL),
+                    (M.describe_frames, Q.DESCRIBE_FRAMES_SQL)]:
         exp = sorted(tuple(norm(x) for x in r) for r in con.execute(sql).fetchall())
         got = sorted(tuple(norm(x) for x in r) for r in fn(df).collect())
         assert got == exp
+
+
+def test_plain_double_text_matches_numpy():
+    import duckdb
+    import numpy as np
+
+    values = [5.0, 0.1, 1772566042.251916, 1e16, 1e-7, 123456789012345678.0, -2.5e-12,
+              -3e21, 0.0, -0.0, 1e22, 12.5, 1.5e300, 5e-324]
+    con = duckdb.connect()
+    for v in values:
+        got = con.execute(f"SELECT {Q.plain_double_sql('x')} FROM (SELECT ?::DOUBLE AS x)",
+                          [v]).fetchone()[0]
+        assert got == np.format_float_positional(v, unique=True, trim="0")
