@@ -92,25 +92,30 @@ def pieces(data: np.ndarray, offsets: np.ndarray,
         i = j
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word (A-Z lower-cased) and, per text, the index of its first word.
+def word_ranges(data: np.ndarray, offsets: np.ndarray,
+                space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word and, per text, the index of its first word.
 
-    The second array has one entry more than texts; words never cross texts.
+    `space` tells which bytes separate words. The third array has one entry
+    more than texts; words never cross texts.
     """
     if len(data) == 0:
-        return np.zeros(0, U64), np.zeros(len(offsets), np.int64)
-    inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~SPACE[data]
-    begins = inside[:-1].copy()
-    begins[1:] &= ~inside[:-2]
-    ends = inside[:-1] & ~inside[1:]
-    cuts = offsets[1:-1]
-    cuts = cuts[(cuts > 0) & (cuts < len(data))]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+    inside = ~space[data]
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    cuts = offsets[(offsets > 0) & (offsets < len(data))]
     begins[cuts] |= inside[cuts]
     ends[cuts - 1] |= inside[cuts - 1]
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    hashes = range_hashes(prefix_hashes(LOWER[data]), starts, stops)
-    return hashes, np.searchsorted(starts, offsets)
+    starts = np.flatnonzero(begins)
+    return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word (A-Z lower-cased) and, per text, the index of its first word."""
+    starts, stops, first = word_ranges(data, offsets)
+    return range_hashes(prefix_hashes(LOWER[data]), starts, stops), first
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray,
