@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.llm import byte_bpe, decontamination, jaccard_join, repeated_text, toxicity
+from framewise.llm import byte_bpe, decontamination, jaccard_join, jump_hash, repeated_text, token_files, toxicity
+from framewise.session import new_output_dir
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +50,20 @@ def byte_bpe_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     ranks = vocabulary("byte_bpe_50k.tiktoken")
     return byte_bpe.digests(byte_bpe.decode(byte_bpe.encode(_read(spark, folder, "documents"), ranks), ranks))
+
+
+def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, read them back and give each document's place and checksum."""
+    path = new_output_dir(spark, "token-files")
+    token_files.write(_read(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), 1, path)
+    return token_files.checksums(token_files.read(spark, path))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents dealt over 24 shards by their id, and where they would lie with one shard more."""
+    text = F.col("text").cast("binary")
+    sized = _read(spark, folder, "documents").select(
+        "doc_id", (F.coalesce(F.length(text), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce(text, F.lit(b""))).alias("text_crc32"))
+    return jump_hash.sharded(sized, "doc_id", 24).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")

@@ -214,9 +214,21 @@ def _earlier_windows(data: np.ndarray, starts: np.ndarray, docs: np.ndarray) ->
     return out
 
 
-def repeated_text(docs: DataFrame) -> DataFrame:
+def _whole_characters(data: np.ndarray, removed: np.ndarray) -> np.ndarray:
+    """Extend removed ranges to whole UTF-8 characters."""
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    if not len(first) or not removed.any():
+        return removed
+    first[0] = 0
+    return np.repeat(np.logical_or.reduceat(removed, first), np.diff(np.r_[first, len(data)]))
+
+
+def repeated_text(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """What each document keeps once passages of earlier documents are removed.
 
+    With `whole_characters`, a character that loses a byte goes altogether, so
+    that `kept` is valid text.
+
     Returns doc_id, n_bytes (UTF-8 bytes of the text), kept (the remaining
     bytes, in order) and starts and ends (byte ranges removed, maximal and in
     order). Null text counts as empty; texts under 50 bytes are kept whole.
@@ -333,6 +345,8 @@ def repeated_text(docs: DataFrame) -> DataFrame:
                 np.add.at(change, at, 1)
                 np.add.at(change, at + WINDOW, -1)
                 removed = np.cumsum(change[:-1]) > 0
+                if whole_characters:
+                    removed = _whole_characters(data, removed)
                 yield _kept(ids, offsets, data, removed)
 
     def _kept(ids: np.ndarray, offsets: np.ndarray, data: np.ndarray, removed: np.ndarray) -> pa.RecordBatch:
