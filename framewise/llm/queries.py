@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.llm import byte_bpe, decontamination, jaccard_join, jump_hash, repeated_text, token_files, toxicity
+from framewise.llm import (
+    byte_bpe, decontamination, hamming_search, html_text, jaccard_join, jump_hash, quality, repeated_text, token_files,
+    toxicity,
+)
 from framewise.session import new_output_dir
 
 
@@ -67,3 +70,21 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(F.coalesce(text, F.lit(b""))).alias("text_crc32"))
     return jump_hash.sharded(sized, "doc_id", 24).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract(_read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, with the scores of both views it combines."""
+    docs = _read(spark, folder, "documents")
+    return quality.scored(docs, quality.train(docs, _read(spark, folder, "labels")))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors nearest to every hundredth one, by the Hamming distance of their sign codes."""
+    codes = _read(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code"))
+    return hamming_search.nearest(codes, codes.filter("id % 100 = 0"), 10)
