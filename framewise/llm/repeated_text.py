@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from framewise.llm.common import bounded_batches, buckets, documents, table
 from framewise.llm.hashing import U64, mix, pieces, powers, prefix_hashes, range_hashes, utf8_column
+from framewise.llm.parts import ranges
 
 WINDOW = 50
 ANCHOR = 16
@@ -140,12 +141,18 @@ def _bits(rows: list | None, length: int, edge: np.ndarray) -> np.ndarray:
 def sort_windows(data: np.ndarray, starts: np.ndarray, size: int = WINDOW) -> np.ndarray:
     """Order of the suffixes at `starts` by their first `size` bytes, as a stable mergesort.
 
-    Suffixes are first grouped by their leading eight bytes. Within a group,
-    sorted runs are merged pairwise: a suffix finds its place in the other
-    run by binary search, and two suffixes are compared by the length of
-    their common extension, itself found by binary search over prefix hashes.
+    Suffixes with equal hashes move together, and are first grouped by their
+    leading eight bytes. Within a group, sorted runs are merged pairwise: a
+    suffix finds its place in the other run by binary search, and two suffixes
+    are compared by the length of their common extension, itself found by
+    binary search over prefix hashes.
     """
     prefix, inverse = prefix_hashes(data), powers(len(data) + 1)[1]
+    content = range_hashes(prefix, starts, starts + size)
+    together = np.argsort(content, kind="stable")
+    cut = np.flatnonzero(np.r_[True, content[together[1:]] != content[together[:-1]]]) if len(starts) else together
+    many = np.diff(np.r_[cut, len(starts)])
+    starts = starts[together[cut]]
     head = np.zeros(len(starts), U64)
     for k in range(8):
         head = (head << U64(8)) | data[starts + k].astype(U64)
@@ -195,12 +202,19 @@ def sort_windows(data: np.ndarray, starts: np.ndarray, size: int = WINDOW) -> np
         target = pair + (place - base - own * run) + (low - first)
         order[target] = order[place]
         run *= 2
-    return order
+    return together[ranges(cut[order], many[order])]
 
 
 def _earlier_windows(data: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each window, whether a document with a smaller id holds the same bytes."""
-    order = sort_windows(data, starts)
+    # A window whose hash occurs once equals no other.
+    content = range_hashes(prefix_hashes(data), starts, starts + WINDOW)
+    _, which, count = np.unique(content, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(count[which] > 1)
+    out = np.zeros(len(starts), bool)
+    if not len(again):
+        return out
+    order = again[sort_windows(data, starts[again])]
     at = starts[order]
     new = np.ones(len(at), bool)
     for i in range(1, len(at), 1 << 16):
@@ -209,7 +223,6 @@ def _earlier_windows(data: np.ndarray, starts: np.ndarray, docs: np.ndarray) ->
         new[i:j] = (data[at[i:j, None] + offset] != data[at[i - 1:j - 1, None] + offset]).any(axis=1)
     cut = np.flatnonzero(new)
     low = np.repeat(np.minimum.reduceat(docs[order], cut), np.diff(np.r_[cut, len(at)]))
-    out = np.zeros(len(at), bool)
     out[order] = low < docs[order]
     return out
 
