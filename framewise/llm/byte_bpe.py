@@ -28,7 +28,7 @@ from framewise.llm.parts import PartIds, ranges
 
 # Splits text into words that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-NONE = np.int64(2**62)
+NONE = np.int32(2**31 - 1)
 
 
 def load_ranks(content: bytes) -> dict[bytes, int]:
@@ -40,15 +40,15 @@ class MergeReplay:
     """Encodes lists of words by the merges that `ranks` implies."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = {(ranks[t[:k]] << 32) | ranks[t[k:]]: r for t, r in ranks.items()
                  for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
         self.keys = np.array(sorted(pairs), np.int64)
-        self.ranks = np.array([pairs[k] for k in self.keys.tolist()] + [NONE], np.int64)
+        self.ranks = np.array([pairs[k] for k in self.keys.tolist()] + [NONE], np.int32)
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge of each pair, NONE where there is none."""
-        key = (left << 32) | right
+        key = (left.astype(np.int64) << 32) | right
         at = np.searchsorted(self.keys, key)
         return np.where(self.keys[np.minimum(at, len(self.keys) - 1)] == key, self.ranks[at], NONE)
 
@@ -59,11 +59,11 @@ class MergeReplay:
         n = len(token)
         ends = np.cumsum(lengths)
         # One more position, n, stands for "no neighbour".
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         last = ends[lengths > 0] - 1
         after[last] = n
         before[np.r_[0, last[:-1] + 1] if len(last) else last] = n
-        token = np.r_[token, 0]
+        token = np.r_[token, np.int32(0)]
         alive = np.ones(n, bool)
         rank = np.full(n + 1, NONE)
         inner = np.flatnonzero(after[:n] < n)

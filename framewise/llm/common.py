@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from framewise.session import new_output_dir
 
 # A batch that Python receives holds at most this many bytes of rows.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 
 def bounded_batches(spark: SparkSession) -> None:

@@ -12,8 +12,9 @@ Steps:
 2. order shingles: rare ones by their hash, the most frequent ones last, by
    frequency. The order only saves work, results do not depend on it;
 3. bring classes together that share a prefix shingle, and compare each with
-   the smallest class there. A large family of near copies is linked by these
-   comparisons, without forming all its pairs;
+   the smallest class there and, in a second turn, with a random one of another
+   component. A large family of near copies is linked by these comparisons,
+   without forming all its pairs;
 4. compare all remaining pairs that share a prefix shingle but aren't
    connected yet. After this step no link between components is left out;
 5. follow links to the smallest document id.
@@ -39,6 +40,12 @@ WORDS = 5
 PERCENT = 75
 # At most so many frequent shingles are moved to the end of the order.
 FREQUENT = 1 << 19
+# Classes that a class is compared with before its remaining pairs.
+LEADERS = 6
+# Cells of the bitmap that bounds what two sets can have in common.
+CELLS = 2048
+# Bits of the bitmap that tells which classes a pass over the texts is for.
+WANTED = 1 << 24
 # Members of a frequent shingle that are brought together in one group.
 GROUP = 4096
 
@@ -61,17 +68,23 @@ def _sets(data: np.ndarray, offsets: np.ndarray,
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """Per document the size of its set of shingles and a hash of the set; 0 and null without words."""
+    """Per document the size of its set of shingles, a hash of the set and the cells its shingles fall into.
+
+    A document without words has size 0 and no hash.
+    """
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8_column(batch.column(1))
             for i, j, part, at in pieces(data, offsets):
-                _, _, size, ident = _sets(part, at)
+                shingles, _, size, ident = _sets(part, at)
+                cells = np.zeros((len(size), CELLS), bool)
+                cells[np.repeat(np.arange(len(size)), size), (shingles % U64(CELLS)).astype(np.int64)] = True
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, j - i), pa.array(size.astype(np.int64)),
-                     pa.array(ident, mask=size == 0)], ["doc_id", "n_shingles", "class"])
+                    [batch.column(0).slice(i, j - i), pa.array(size.astype(np.int64)), pa.array(ident, mask=size == 0),
+                     pa.array([c.tobytes() for c in np.packbits(cells, axis=1)], pa.binary())],
+                    ["doc_id", "n_shingles", "class", "cells"])
 
-    return docs.mapInArrow(step, "doc_id long, n_shingles long, class long")
+    return docs.mapInArrow(step, "doc_id long, n_shingles long, class long, cells binary")
 
 
 def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +193,57 @@ def _prefix_groups(docs: DataFrame, keys: np.ndarray, counts: np.ndarray) -> Dat
         .groupBy("bucket").applyInPandas(gather, "token long, class long, lead long")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) of classes that can be similar enough by their sizes and cells.
+
+    Each cell that only one of two sets fills holds a shingle that the other
+    one lacks, which bounds what they have in common.
+    """
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, m = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint64).reshape(-1, CELLS // 64) for c in batch.columns[4:])
+            common = np.minimum(n - np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64),
+                                m - np.bitwise_count(y & ~x).sum(axis=1, dtype=np.int64))
+            keep = 100 * common >= PERCENT * (n + m - common)
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    x = classes.select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("cells").alias("x"))
+    y = classes.select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("cells").alias("y"))
+    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
+    return pairs.join(x, "a").join(y, "b").filter(fits).select("a", "b", "n_a", "n_b", "x", "y") \
+        .mapInArrow(step, "a long, b long")
+
+
+def _sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The shingles of the given classes: rows (class, shingles).
+
+    A bitmap of fixed size tells each task which classes are asked for, so
+    neither texts nor other sets are shuffled. It may let a few more through.
+    """
+    place = F.pmod(F.col("class"), F.lit(WANTED))
+    words = classes.select((place / 64).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(class, 64) as int))")
+                           .alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    bitmap = np.zeros(WANTED // 64, np.int64)
+    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {}
+            for _, _, part, at in pieces(*utf8_column(batch.column(1))):
+                h, begin, size, ident = _sets(part, at)
+                cell = ident % WANTED
+                asked = (shared.value[cell // 64] >> (cell % 64)) & 1
+                for k in np.flatnonzero((asked == 1) & (size > 0)).tolist():
+                    found.setdefault(int(ident[k]), h[begin[k]:begin[k + 1]].tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
+                                             ["class", "shingles"])
+
+    return docs.mapInArrow(step, "class long, shingles binary").dropDuplicates(["class"])
+
+
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of classes whose sets are similar enough."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,11 +256,20 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * common >= PERCENT * (len(both) - common))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("y"))
-    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
-    return pairs.join(left, "a").join(right, "b").filter(fits).select("a", "b", "x", "y") \
-        .mapInArrow(step, "a long, b long")
+    pairs = table(_possible(pairs, classes), "possible-pairs")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("class"))
+    sets = table(_sets_of(docs, asked), "class-sets")
+    return table(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
+                 .mapInArrow(step, "a long, b long"), "links")
+
+
+def _open_groups(groups: DataFrame, roots: DataFrame, classes: DataFrame) -> DataFrame:
+    """Groups whose classes lie in several components so far: rows (class, token, root, n)."""
+    labelled = groups.select("token", "class").join(roots.withColumnRenamed("id", "class"), "class", "left") \
+        .select("token", "class", F.coalesce("root", "class").alias("root"))
+    mixed = labelled.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
+        .filter("low < high").select("token")
+    return table(labelled.join(mixed, "token").join(classes.select("class", "n"), "class"), "open-groups")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -214,47 +286,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bounded_batches(docs.sparkSession)
     docs = documents(docs)
     sized = table(shingle_sets(docs), "shingle-sets")
-    classes = sized.filter("class is not null").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    classes = table(sized.filter("class is not null").groupBy("class").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("cells").alias("cells")), "classes")
     groups = table(_prefix_groups(docs, *_frequent(docs)), "prefix-groups")
 
-    met = table(groups.select("class").distinct().join(classes, "class"), "shared-classes")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = utf8_column(batch.column(1))
-            for i, j, part, at in pieces(data, offsets):
-                h, begin, _, _ = _sets(part, at)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, j - i), batch.column(2).slice(i, j - i),
-                     pa.array([h[s:e].tobytes() for s, e in zip(begin[:-1], begin[1:])], pa.binary())],
-                    ["class", "n", "shingles"])
-
-    texts = docs.join(met, "doc_id").select("class", "text", "n")
-    sets = table(texts.mapInArrow(pack, "class long, n long, shingles binary")
-                 .dropDuplicates(["class"]), "class-sets")
-
     # A part's smallest class stands for the part; the parts of a token meet through theirs.
     token = Window.partitionBy("token")
     heads = groups.select("token", "lead").distinct().withColumn("first", F.min("lead").over(token))
     first = groups.select(F.col("class").alias("a"), F.col("lead").alias("b")) \
         .unionByName(heads.select(F.col("lead").alias("a"), F.col("first").alias("b"))) \
         .filter("a <> b").groupBy("a", "b").count()
-    best = first.groupBy("a").agg(F.max(F.struct("count", "b")).alias("top")).select("a", "top.b")
-    links = table(_verified(best, sets), "links")
-    roots = components(links)
-
-    labelled = groups.select("token", "class").join(roots.withColumnRenamed("id", "class"), "class", "left") \
-        .select("token", "class", F.coalesce("root", "class").alias("root"))
-    mixed = labelled.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
-        .filter("low < high").select("token")
-    open_ = table(labelled.join(mixed, "token").join(met.select("class", "n"), "class"), "open-groups")
+    turn = Window.partitionBy("a").orderBy(F.desc("count"), "b")
+    best = first.withColumn("n", F.row_number().over(turn)).filter(F.col("n") <= LEADERS).select("a", "b")
+    links = _verified(best, classes, docs)
+    open_ = _open_groups(groups, components(links), classes)
+    lead = open_.groupBy("token").agg(*[F.min_by(F.struct("class", "root"), F.xxhash64("class", F.lit(k))).alias(f"lead{k}")
+                                        for k in range(LEADERS)])
+    others = open_.join(lead, "token").select(
+        F.col("class").alias("a"), "root", F.explode(F.array(*[f"lead{k}" for k in range(LEADERS)])).alias("lead")) \
+        .filter("root <> lead.root").select("a", F.col("lead.class").alias("b")).groupBy("a", "b").count() \
+        .withColumn("n", F.row_number().over(turn)).filter(F.col("n") <= LEADERS).select("a", "b")
+    links = links.unionByName(_verified(others, classes, docs))
+    open_ = _open_groups(groups, components(links), classes)
     x, y = open_.alias("x"), open_.alias("y")
     rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.root") < F.col("y.root"))
                   & (F.col("x.n") * 100 >= F.col("y.n") * PERCENT)
                   & (F.col("y.n") * 100 >= F.col("x.n") * PERCENT)) \
         .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-    links = links.unionByName(table(_verified(rest, sets), "links"))
+    links = links.unionByName(_verified(rest, classes, docs))
 
     roots = components(links).withColumnRenamed("id", "class")
     members = classes.join(roots, "class", "left").select("class", "doc_id", F.coalesce("root", "class").alias("root"))

@@ -8,7 +8,7 @@ from itertools import chain
 import numpy as np
 
 # Distinct parts that a worker remembers before it starts over.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -17,6 +17,8 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -60,20 +62,46 @@ def unpack(by_rank: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
 
 # Python also splits at these control characters, which the tokenizer does not treat as white space.
 CONTROL = regex.compile("[\x1c-\x1f]")
+# Words that the tokenizer encodes independently of each other.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
-@cache
-def _encoder(name: str) -> PartIds:
-    from tokenizers import Tokenizer
+def _parts(text: str) -> list[str]:
+    """Parts between white space, in lower case where that commutes with the tokenizer's own normalisation."""
+    lower = text.lower()
+    if "\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower):
+        text = lower
+    return text.split() if not CONTROL.search(text) else [text]
+
 
-    tokenizer = Tokenizer.from_file(SparkFiles.get(name))
+def _words(part: str) -> list[str]:
+    """Words of a part; one that may hold a special token or isn't in normal form stays whole."""
+    if part.isalpha() or "<|" in part or not is_normalized("NFC", part):
+        return [part]
+    return WORDS.findall(part)
 
-    def encode(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+@cache
+def _encoder(name: str) -> PartIds:
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+    full, plain = (Tokenizer.from_file(SparkFiles.get(name)) for _ in range(2))
+    # Words of lower-case letters are in normal form and need no further split.
+    plain.normalizer = normalizers.Sequence([])
+    plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        simple = [w.isalpha() and w.islower() and is_normalized("NFC", w) for w in words]
+        ids = [[], []]
+        for k, tokenizer in enumerate((full, plain)):
+            chosen = [w for w, s in zip(words, simple) if s == k]
+            ids[k] = iter([e.ids for e in tokenizer.encode_batch_fast(chosen, add_special_tokens=False)])
+        ids = [next(ids[s]) for s in simple]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for x in ids for i in x), np.int32, lengths.sum()), lengths
+        return np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum()), lengths
 
-    return PartIds(encode)
+    words = PartIds(encode)
+    return PartIds(lambda parts: words(list(map(_words, parts))))
 
 
 def write(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
@@ -104,8 +132,7 @@ def write(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
                 ["file", "block", "n_ids", "doc_ids", "lengths", "by_rank", "control", "data"])
 
         for batch in batches:
-            texts = [t.split() if not CONTROL.search(t) else [t] for t in batch.column(1).to_pylist()]
-            flat, count = part_ids(texts)
+            flat, count = part_ids([_parts(t) for t in batch.column(1).to_pylist()])
             keys.append(batch.column(0))
             lengths.append(count + 1)
             ids.append(np.insert(flat, np.cumsum(count), end_id))
