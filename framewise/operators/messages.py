@@ -53,11 +53,17 @@ def parse_records(records: DataFrame) -> DataFrame:
     # Parsing inside a one-element explode materialises the variant once per
     # record: filters on the parsed fields cannot be pushed below a generator,
     # so the JSON is never parsed a second time for a predicate.
-    r = r.select("*", F.explode(F.array(F.try_parse_json(F.col("_text")))).alias("_v"))
+    # The parser ignores what follows a value. Parsed as the first of two array
+    # elements, a text is only valid if the second one comes next: its own
+    # checksum, which it can't hold itself.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    r = r.select("*", F.explode(F.array(F.try_parse_json(
+        F.concat(F.lit("["), F.col("_text"), F.lit(","), F.crc32("value").cast("string"), F.lit("]"))))).alias("_pair"))
+    whole = (F.try_variant_get("_pair", "$[1]", "bigint") == F.crc32("value")) & F.col("_text").rlike(r"\}[ \t\r\n]*\z")
+    r = r.select("*", F.when(whole, F.variant_get("_pair", "$[0]", "variant")).alias("_v"))
     r = r.select(
         "*",
-        (F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-         & F.rtrim(F.col("_text")).endswith("}")).alias("_is_object"),
+        F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)).alias("_is_object"),
         _kind(F.col("_v"), "timestamp").alias("_ts_kind"),
         _kind(F.col("_v"), "frame_id").alias("_fid_kind"),
         _kind(F.col("_v"), "frame_bytes").alias("_fb_kind"),

@@ -327,7 +327,8 @@ def motion_anomalies(frames: DataFrame, z_limit: float = 3.5, rare_hour_share: f
         F.count(F.lit(1)).alias("camera_sessions"))
     dev = (sess.join(med, "camera_id")
            .withColumn("abs_dev", F.abs(F.col("duration") - F.col("median_duration")))
-           .groupBy("camera_id").agg(F.percentile_approx("abs_dev", 0.5, accuracy).alias("mad")))
+           .groupBy("camera_id").agg(F.percentile_approx("abs_dev", 0.5, accuracy).alias("mad"),
+                                        F.avg("abs_dev").alias("mean_dev")))
     moving = sampled.where(F.col("movement") == F.lit(True))
     hours = (moving.groupBy("camera_id", utc_hour_of_day(F.col("event_time")).alias("hour_of_day"))
              .agg(F.count(F.lit(1)).alias("n")))
@@ -337,7 +338,9 @@ def motion_anomalies(frames: DataFrame, z_limit: float = 3.5, rare_hour_share: f
     scored = (sess.withColumn("hour_of_day", utc_hour_of_day(F.col("start_time")))
               .join(med, "camera_id").join(dev, "camera_id")
               .join(shares, ["camera_id", "hour_of_day"], "left"))
-    scale = F.lit(1.4826) * F.col("mad")
+    # When more than half of the durations are equal, the median deviation is 0
+    # and the mean deviation tells the spread instead.
+    scale = F.when(F.col("mad") > 0, F.lit(1.4826) * F.col("mad")).otherwise(F.lit(1.2533) * F.col("mean_dev"))
     z = F.when(scale > 0, (F.col("duration") - F.col("median_duration")) / scale) \
         .otherwise(F.when(F.col("duration") == F.col("median_duration"), F.lit(0.0)))
     scored = scored.withColumn("duration_score", z) \

@@ -76,3 +76,11 @@ def camera_catalog(spark: SparkSession, folder: str) -> DataFrame:
             .select("camera_id", "records", "rejected", "first_time", "last_time", "min_rate",
                     "max_rate", "runs", F.col("best.height").alias("height"),
                     F.col("best.width").alias("width")))
+
+
+def write_frame_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Send the stored compressed-frame records as a stream and report what was sent or rejected."""
+    from framewise.session import new_output_dir
+    from framewise.streaming.runs import run_write_frame_stream
+
+    return run_write_frame_stream(spark, f"{folder}/jpeg_records.parquet", new_output_dir(spark, "sent-frames"))

@@ -9,6 +9,11 @@ from pyspark.sql import SparkSession
 # Arrow batches bounded in rows and in bytes, because frame rows can be
 # megabytes each and a batch must fit a Python worker. RocksDB state commits
 # write a changelog per micro-batch instead of a full snapshot.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,9 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_STORE_CONF,
     "spark.ui.enabled": "false",
 }
 
@@ -39,8 +42,9 @@ def build_session(master: str = "local[*]", app_name: str = "framewise",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    Jobs write their tables and checkpoints below it. Only when the session
-    names none (a local run) is a fresh local folder set in its place.
+    Jobs write their tables and checkpoints below it. Only a session with a
+    local master may name none: a fresh local folder then takes its place. On
+    a cluster, each machine would see another folder, so this is an error.
     """
     import tempfile
 
@@ -49,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
             root = tempfile.mkdtemp(prefix="framewise-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir()

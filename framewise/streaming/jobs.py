@@ -8,7 +8,8 @@ micro-batch without losing or repeating rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from framewise.operators import frames as FR
 from framewise.operators import messages as M
 from framewise.operators.sampling import camera_frame_order, record_order, sample_latest
+from framewise.session import STATE_STORE_CONF
 from framewise.streaming.sessionizer import sessionize_stream
 
 RECORD_SCHEMA = T.StructType([
@@ -62,35 +64,46 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
             .parquet(path))
 
 
-def write_frame_stream(records: DataFrame, servers: str, topic: str, checkpoint: str,
-                       max_bytes: int = M.MAX_RECORD_BYTES) -> StreamingQuery:
-    """Publish (key, value) records to Kafka with the producer's request limit."""
-    return (records.where(F.octet_length("value") <= max_bytes).select("key", "value")
-            .writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
-            .option("topic", topic).option("kafka.max.request.size", str(max_bytes))
-            .option("checkpointLocation", checkpoint).start())
+def split_sendable(records: DataFrame, max_bytes: int = M.MAX_RECORD_BYTES) -> tuple[DataFrame, DataFrame]:
+    """Records that a producer can send, and the others with a reason.
+
+    A record is `null_value` without a value and `oversize` when its value is
+    longer than the request limit. Values are not parsed.
+    """
+    reason = F.when(F.col("value").isNull(), "null_value").when(F.octet_length("value") > max_bytes, "oversize")
+    marked = records.withColumn("reason", reason)
+    return marked.where("reason is null").drop("reason"), marked.where("reason is not null")
 
 
-@dataclass
-class StreamRun:
-    """Where a run wrote its rows, and what it measured."""
+def write_frame_stream(records: DataFrame, servers: str, topic: str, checkpoint: str,
+                       max_bytes: int = M.MAX_RECORD_BYTES) -> StreamingQuery:
+    """Publish sendable (key, value) records to Kafka; `split_sendable` gives those and the rejects."""
+    return (records.select("key", "value").writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers).option("topic", topic)
+            # Room for the key and the protocol's own fields.
+            .option("kafka.max.request.size", str(max_bytes + (64 << 10)))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-    path: str
-    progress: list = field(default_factory=list)
 
-    def dropped_by_watermark(self) -> int:
-        return sum(int(o.get("numRowsDroppedByWatermark", 0) or 0)
-                   for p in self.progress for o in p.get("stateOperators", []))
+# Progress entries that a query keeps, far more than it makes between two looks.
+KEPT_PROGRESS = 10_000
+LOOK_EVERY_S = 1
 
 
 def append_to_table(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                     timeout_s: float | None = None, partition_by: list[str] | None = None,
-                    query_name: str | None = None) -> StreamRun:
+                    query_name: str | None = None,
+                    report: Callable[[list], None] | None = None) -> None:
     """Append a stream to a Parquet table with exactly-once file commits.
 
     With `available_now` the query drains what is there and stops; otherwise
     it runs for `timeout_s` seconds of wall-clock time and is then stopped.
+    While it runs, `report` gets the progress of finished micro-batches, each once.
     """
+    # The sessionizer keeps several kinds of state, which only this state store can hold.
+    for key, value in STATE_STORE_CONF.items():
+        df.sparkSession.conf.set(key, value)
+    df.sparkSession.conf.set("spark.sql.streaming.numRecentProgressUpdates", KEPT_PROGRESS)
     w = (df.writeStream.format("parquet").option("path", path)
          .option("checkpointLocation", checkpoint).outputMode("append"))
     if partition_by:
@@ -99,14 +112,22 @@ def append_to_table(df: DataFrame, path: str, checkpoint: str, available_now: bo
         w = w.queryName(query_name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
     q = w.start()
-    if available_now:
-        q.awaitTermination()
-    else:
-        q.awaitTermination(timeout_s)
-        q.stop()
+    seen: set[tuple] = set()
+
+    def look() -> None:
+        new = [p for p in q.recentProgress if (p["timestamp"], p["batchId"]) not in seen]
+        seen.update((p["timestamp"], p["batchId"]) for p in new)
+        if new and report:
+            report(new)
+
+    end = None if available_now or timeout_s is None else time.monotonic() + timeout_s
+    while not q.awaitTermination(LOOK_EVERY_S):
+        look()
+        if end is not None and time.monotonic() >= end:
+            q.stop()
+    look()
     if q.exception() is not None:
         raise q.exception()
-    return StreamRun(path, list(q.recentProgress))
 
 
 # ---------------------------------------------------------------------------
@@ -145,12 +166,6 @@ def flag_sessions_stream(records: DataFrame, delay: str = "0 seconds",
     return sessionize_stream(s, "capped", gap, cap, id_policy="capped")
 
 
-def size_checked_backgrounds(backgrounds: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
-    """The static background table, with a broadcast hint only when its measured size allows."""
-    total = backgrounds.select(F.sum(F.octet_length("background.data")).alias("b")).first().b or 0
-    return F.broadcast(backgrounds) if total <= max_bytes else backgrounds
-
-
 def pixel_sessions_stream(records: DataFrame, backgrounds: DataFrame, delay: str = "0 seconds",
                           gap: int = 30, threshold: int = 25, ksize: int = 21) -> DataFrame:
     """Until-still sessions from pixels over the frame topic, against static backgrounds.
@@ -161,7 +176,7 @@ def pixel_sessions_stream(records: DataFrame, backgrounds: DataFrame, delay: str
                                        "offset", "payload")
     w = d.withWatermark("event_time", delay)
     s = sample_latest(w, record_order(w), keep_window_time=True).drop("window_start")
-    det = FR.detect_motion(FR.decode_frames(s), size_checked_backgrounds(backgrounds),
+    det = FR.detect_motion(FR.decode_frames(s), backgrounds,
                            threshold, ksize)
     usable = det.where(F.col("error").isNull())
     return sessionize_stream(usable, "until_still", gap, None, id_policy="until_still")
@@ -171,7 +186,7 @@ def stream_motion_detection(records: DataFrame, backgrounds: DataFrame, threshol
                             ksize: int = 21, min_area: float = 500.0) -> DataFrame:
     """Stateless detection of every decoded record, with regions, no sampling or watermark."""
     det = FR.detect_motion(FR.decode_frames(decoded_stream(records)),
-                           size_checked_backgrounds(backgrounds), threshold, ksize, min_area,
+                           backgrounds, threshold, ksize, min_area,
                            with_regions=True)
     return det.select("partition", "offset", "camera_id", "frame_id", "event_time",
                       "changed_pixels", "movement", "error", "regions", "height", "width")
@@ -188,17 +203,3 @@ def stream_ingest_lag(records: DataFrame, window: str = "1 minute",
                  F.avg("lag").alias("mean_lag"), F.count_if(F.col("lag") > 60).alias("late"))
             .select("camera_id", F.col("w.start").alias("window_start"), "records", "max_lag",
                     "mean_lag", "late"))
-
-
-def observed_counters(sessions: DataFrame, sampled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The consumer's counters as observed metrics of a running stream.
-
-    `sampled` reports events_received (moving samples reaching the
-    sessionizer) and `sessions` reports events_processed and
-    sessions_processed, each per micro-batch in the query progress.
-    """
-    s = sessions.observe("sessions", F.count(F.lit(1)).alias("sessions_processed"),
-                         F.coalesce(F.sum("events_processed"), F.lit(0)).alias("events_processed"))
-    r = sampled.observe("received", F.count_if(F.col("movement") == F.lit(True))
-                        .alias("events_received"))
-    return s, r

@@ -8,6 +8,9 @@ tables. Running again with the same `out` resumes from the checkpoints.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +18,16 @@ from framewise.operators import messages as M
 from framewise.streaming import jobs as J
 
 
-def _metrics(spark: SparkSession, run: J.StreamRun, path: str) -> None:
-    rows = [(int(p["batchId"]), int(p.get("numInputRows", 0) or 0),
-             sum(int(o.get("numRowsDroppedByWatermark", 0) or 0)
-                 for o in p.get("stateOperators", [])),
-             (p.get("eventTime") or {}).get("watermark"))
-            for p in run.progress]
-    (spark.createDataFrame(rows, "batch_id long, input_rows long, dropped_by_watermark long, "
-                                 "watermark string")
-     .write.mode("append").parquet(path))
+def _metrics(spark: SparkSession, path: str) -> Callable[[list], None]:
+    """Appends one row per finished micro-batch to the table at `path`."""
+    def report(progress: list) -> None:
+        rows = [(int(p["batchId"]), int(p.get("numInputRows", 0) or 0),
+                 sum(int(o.get("numRowsDroppedByWatermark", 0) or 0) for o in p.get("stateOperators", [])),
+                 (p.get("eventTime") or {}).get("watermark")) for p in progress]
+        (spark.createDataFrame(rows, "batch_id long, input_rows long, dropped_by_watermark long, watermark string")
+         .coalesce(1).write.mode("append").parquet(path))
+
+    return report
 
 
 def _as_dict(row) -> dict:
@@ -32,9 +36,35 @@ def _as_dict(row) -> dict:
     return row.asDict() if hasattr(row, "asDict") else dict(row)
 
 
+COUNTERS = ["events_received", "events_processed", "sessions_processed"]
+
+
+def _counters(spark: SparkSession, path: str) -> Callable[[list], None]:
+    """Appends running totals to the table at `path`, going on from the totals it already holds."""
+    try:
+        last = spark.read.parquet(path).orderBy(F.desc("batch_id"), *map(F.desc, COUNTERS)).first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    totals = [last[c] if last else 0 for c in COUNTERS]
+
+    def report(progress: list) -> None:
+        rows = []
+        for p in progress:
+            seen = p.get("observedMetrics") or {}
+            found = _as_dict(seen.get("received")) | _as_dict(seen.get("sessions"))
+            totals[:] = [t + int(found.get(c, 0) or 0) for t, c in zip(totals, COUNTERS)]
+            rows.append((int(p["batchId"]), *totals))
+        (spark.createDataFrame(rows, "batch_id long, " + ", ".join(f"{c} long" for c in COUNTERS))
+         .coalesce(1).write.mode("append").parquet(path))
+
+    return report
+
+
 def _run(spark: SparkSession, df: DataFrame, out: str, name: str, **kw) -> DataFrame:
-    run = J.append_to_table(df, f"{out}/{name}", f"{out}/_checkpoints/{name}", **kw)
-    _metrics(spark, run, f"{out}/metrics/{name}")
+    J.append_to_table(df, f"{out}/{name}", f"{out}/_checkpoints/{name}",
+                      report=_metrics(spark, f"{out}/metrics/{name}"), **kw)
     return spark.read.parquet(f"{out}/{name}")
 
 
@@ -56,8 +86,9 @@ def run_stream_session_counters(spark: SparkSession, feed: str, out: str,
                                 delay: str = "0 seconds") -> DataFrame:
     """Capped sessions of a frame feed with the consumer's counters as running totals.
 
-    The counters are observed per micro-batch and accumulated into
-    `out/counters`, one row per batch; the last row holds the totals.
+    The counters are observed per micro-batch and appended to `out/counters`
+    while the stream runs, one row per batch; the last row holds the totals. A
+    restart goes on from them.
     """
     frames = J.file_stream(spark, feed, J.CAMERA_FRAME_SCHEMA)
     sampled = J.stream_sample_latest(frames, delay, keep_window_time=True)
@@ -69,20 +100,13 @@ def run_stream_session_counters(spark: SparkSession, feed: str, out: str,
     sessions = sessions.observe("sessions", F.count(F.lit(1)).alias("sessions_processed"),
                                 F.coalesce(F.sum("events_processed"), F.lit(0))
                                 .alias("events_processed"))
-    run = J.append_to_table(sessions, f"{out}/sessions", f"{out}/_checkpoints/sessions")
-    _metrics(spark, run, f"{out}/metrics/sessions")
-    totals, rows = [0, 0, 0], []
-    for p in run.progress:
-        obs = p.get("observedMetrics") or {}
-        rec = _as_dict(obs.get("received"))
-        ses = _as_dict(obs.get("sessions"))
-        totals[0] += int(rec.get("events_received", 0) or 0)
-        totals[1] += int(ses.get("events_processed", 0) or 0)
-        totals[2] += int(ses.get("sessions_processed", 0) or 0)
-        rows.append((int(p["batchId"]), *totals))
-    (spark.createDataFrame(rows, "batch_id long, events_received long, events_processed long, "
-                                 "sessions_processed long")
-     .write.mode("append").parquet(f"{out}/counters"))
+    metrics, counters = _metrics(spark, f"{out}/metrics/sessions"), _counters(spark, f"{out}/counters")
+
+    def report(progress: list) -> None:
+        metrics(progress)
+        counters(progress)
+
+    J.append_to_table(sessions, f"{out}/sessions", f"{out}/_checkpoints/sessions", report=report)
     return spark.read.parquet(f"{out}/counters")
 
 
@@ -159,9 +183,36 @@ def run_stream_ingest_lag(spark: SparkSession, feed: str | None, out: str,
 
 
 def run_replay_bounded(spark: SparkSession, feed: str | None, out: str, seconds: float = 30.0,
-                       delay: str = "0 seconds", servers: str | None = None,
-                       topic: str = "camera-frames") -> DataFrame:
-    """Run the flag consumer on whatever arrives within `seconds` of wall-clock time."""
+                       servers: str | None = None, topic: str = "camera-frames") -> DataFrame:
+    """Capped sessions of whatever arrives within `seconds` of wall-clock time.
+
+    Records are landed while time runs and then analysed as a batch, so
+    sessions still open at the stop are part of the result.
+    """
+    from framewise.plans.consumers import flag_sessions
+
     records = J.read_frame_stream(spark, topic, servers=servers, path=feed)
-    sessions = J.flag_sessions_stream(records, delay)
-    return _run(spark, sessions, out, "sessions", available_now=False, timeout_s=seconds)
+    landed = _run(spark, records, out, "records", available_now=False, timeout_s=seconds)
+    sessions, rejected = flag_sessions(landed)
+    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    sessions.write.mode("overwrite").parquet(f"{out}/sessions")
+    return spark.read.parquet(f"{out}/sessions")
+
+
+def run_write_frame_stream(spark: SparkSession, feed: str, out: str, servers: str | None = None,
+                           topic: str = "camera-frames", max_bytes: int = M.MAX_RECORD_BYTES) -> DataFrame:
+    """Send a stream of records to a topic, or to the folder `out/sent` standing in for it.
+
+    Records that can't be sent go to `out/rejected` with their reason. Returns
+    one row per record: partition, offset, value_bytes and the reason, null for
+    a sent record. Running again resumes both parts from their checkpoints.
+    """
+    sendable, rejects = J.split_sendable(J.file_stream(spark, feed, J.RECORD_SCHEMA), max_bytes)
+    if servers:
+        J.write_frame_stream(sendable, servers, topic, f"{out}/_checkpoints/topic", max_bytes).awaitTermination()
+        sendable = sendable.withColumn("value_bytes", F.octet_length("value").cast("long")).drop("value")
+    sent, rejected = _run(spark, sendable, out, "sent"), _run(spark, rejects, out, "rejected")
+    size = F.col("value_bytes") if servers else F.octet_length("value").cast("long")
+    return sent.select("partition", "offset", size.alias("value_bytes"), F.lit(None).cast("string").alias("reason")) \
+        .unionByName(rejected.select("partition", "offset", F.octet_length("value").cast("long").alias("value_bytes"),
+                                     "reason"))
