@@ -25,11 +25,13 @@ Shingles are compared by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.llm.common import bounded_batches, buckets, components, documents, table
@@ -81,10 +83,11 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                 cells[np.repeat(np.arange(len(size)), size), (shingles % U64(CELLS)).astype(np.int64)] = True
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(i, j - i), pa.array(size.astype(np.int64)), pa.array(ident, mask=size == 0),
-                     pa.array([c.tobytes() for c in np.packbits(cells, axis=1)], pa.binary())],
+                     pa.FixedSizeListArray.from_arrays(np.packbits(cells, axis=1).reshape(-1).view(np.int64), CELLS // 64)
+                     .cast(pa.list_(pa.int64()))],
                     ["doc_id", "n_shingles", "class", "cells"])
 
-    return docs.mapInArrow(step, "doc_id long, n_shingles long, class long, cells binary")
+    return docs.mapInArrow(step, "doc_id long, n_shingles long, class long, cells array<long>")
 
 
 def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -193,26 +196,21 @@ def _prefix_groups(docs: DataFrame, keys: np.ndarray, counts: np.ndarray) -> Dat
         .groupBy("bucket").applyInPandas(gather, "token long, class long, lead long")
 
 
-def _possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) of classes that can be similar enough by their sizes and cells.
+def _filled(cells: Column, words: int) -> Column:
+    """Number of bits set in an array of so many longs."""
+    return reduce(add, (F.bit_count(cells[k]) for k in range(words)))
+
+
+def _can_link(x: str, y: str, words: int) -> Column:
+    """Whether two sets can be similar enough by their sizes and cells.
 
     Each cell that only one of two sets fills holds a shingle that the other
-    one lacks, which bounds what they have in common.
+    one lacks, which bounds what they have in common. `spare` is the number of
+    shingles of a set beyond its filled cells.
     """
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, m = batch.column(2).to_numpy(), batch.column(3).to_numpy()
-            x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint64).reshape(-1, CELLS // 64) for c in batch.columns[4:])
-            common = np.minimum(n - np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64),
-                                m - np.bitwise_count(y & ~x).sum(axis=1, dtype=np.int64))
-            keep = 100 * common >= PERCENT * (n + m - common)
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    x = classes.select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("cells").alias("x"))
-    y = classes.select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("cells").alias("y"))
-    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
-    return pairs.join(x, "a").join(y, "b").filter(fits).select("a", "b", "n_a", "n_b", "x", "y") \
-        .mapInArrow(step, "a long, b long")
+    both = reduce(add, (F.bit_count(F.col(f"{x}.cells")[k].bitwiseAND(F.col(f"{y}.cells")[k])) for k in range(words)))
+    common = both + F.least(f"{x}.spare", f"{y}.spare")
+    return common * (100 + PERCENT) >= (F.col(f"{x}.n") + F.col(f"{y}.n")) * PERCENT
 
 
 def _sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -256,20 +254,22 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
                 keep.append(100 * common >= PERCENT * (len(both) - common))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = table(_possible(pairs, classes), "possible-pairs")
+    pairs = table(pairs.join(classes.alias("x"), F.col("a") == F.col("x.class"))
+                  .join(classes.alias("y"), F.col("b") == F.col("y.class"))
+                  .filter(_can_link("x", "y", CELLS // 64)).select("a", "b"), "possible-pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("class"))
     sets = table(_sets_of(docs, asked), "class-sets")
     return table(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
                  .mapInArrow(step, "a long, b long"), "links")
 
 
-def _open_groups(groups: DataFrame, roots: DataFrame, classes: DataFrame) -> DataFrame:
-    """Groups whose classes lie in several components so far: rows (class, token, root, n)."""
+def _open_groups(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    """Groups whose classes lie in several components so far: rows (token, class, root)."""
     labelled = groups.select("token", "class").join(roots.withColumnRenamed("id", "class"), "class", "left") \
         .select("token", "class", F.coalesce("root", "class").alias("root"))
     mixed = labelled.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
         .filter("low < high").select("token")
-    return table(labelled.join(mixed, "token").join(classes.select("class", "n"), "class"), "open-groups")
+    return table(labelled.join(mixed, "token"), "open-groups")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -287,7 +287,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = documents(docs)
     sized = table(shingle_sets(docs), "shingle-sets")
     classes = table(sized.filter("class is not null").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("cells").alias("cells")), "classes")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("cells").alias("cells"))
+        .withColumn("spare", F.col("n") - _filled(F.col("cells"), CELLS // 64)), "classes")
     groups = table(_prefix_groups(docs, *_frequent(docs)), "prefix-groups")
 
     # A part's smallest class stands for the part; the parts of a token meet through theirs.
@@ -299,7 +300,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     turn = Window.partitionBy("a").orderBy(F.desc("count"), "b")
     best = first.withColumn("n", F.row_number().over(turn)).filter(F.col("n") <= LEADERS).select("a", "b")
     links = _verified(best, classes, docs)
-    open_ = _open_groups(groups, components(links), classes)
+    open_ = _open_groups(groups, components(links))
     lead = open_.groupBy("token").agg(*[F.min_by(F.struct("class", "root"), F.xxhash64("class", F.lit(k))).alias(f"lead{k}")
                                         for k in range(LEADERS)])
     others = open_.join(lead, "token").select(
@@ -307,11 +308,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .filter("root <> lead.root").select("a", F.col("lead.class").alias("b")).groupBy("a", "b").count() \
         .withColumn("n", F.row_number().over(turn)).filter(F.col("n") <= LEADERS).select("a", "b")
     links = links.unionByName(_verified(others, classes, docs))
-    open_ = _open_groups(groups, components(links), classes)
-    x, y = open_.alias("x"), open_.alias("y")
-    rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.root") < F.col("y.root"))
-                  & (F.col("x.n") * 100 >= F.col("y.n") * PERCENT)
-                  & (F.col("y.n") * 100 >= F.col("x.n") * PERCENT)) \
+    open_ = _open_groups(groups, components(links))
+    # Half as many cells travel with the groups, so that hardly any pair that can't link leaves the join.
+    half = CELLS // 128
+    cells = F.array(*[F.col("cells")[k].bitwiseOR(F.col("cells")[k + half]) for k in range(half)])
+    open_ = open_.join(classes.select("class", "n", cells.alias("cells")), "class") \
+        .withColumn("spare", F.col("n") - _filled(F.col("cells"), half))
+    rest = open_.alias("x").join(open_.alias("y"), (F.col("x.token") == F.col("y.token"))
+                                 & (F.col("x.root") < F.col("y.root")) & _can_link("x", "y", half)) \
         .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
     links = links.unionByName(_verified(rest, classes, docs))
 
