@@ -263,10 +263,21 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
                  .mapInArrow(step, "a long, b long"), "links")
 
 
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The component of every class, (class, root), after further links (a, b) between classes.
+
+    Links are first reduced to pairs of components, so many links between two
+    of them count once.
+    """
+    between = links.join(roots.toDF("a", "x"), "a").join(roots.toDF("b", "y"), "b").filter("x <> y") \
+        .select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
+    lower = components(between).toDF("root", "lower")
+    return table(roots.join(lower, "root", "left").select("class", F.coalesce("lower", "root").alias("root")), "roots")
+
+
 def _open_groups(groups: DataFrame, roots: DataFrame) -> DataFrame:
     """Groups whose classes lie in several components so far: rows (token, class, root)."""
-    labelled = groups.select("token", "class").join(roots.withColumnRenamed("id", "class"), "class", "left") \
-        .select("token", "class", F.coalesce("root", "class").alias("root"))
+    labelled = groups.select("token", "class").join(roots, "class")
     mixed = labelled.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
         .filter("low < high").select("token")
     return table(labelled.join(mixed, "token"), "open-groups")
@@ -299,16 +310,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .filter("a <> b").groupBy("a", "b").count()
     turn = Window.partitionBy("a").orderBy(F.desc("count"), "b")
     best = first.withColumn("n", F.row_number().over(turn)).filter(F.col("n") <= LEADERS).select("a", "b")
-    links = _verified(best, classes, docs)
-    open_ = _open_groups(groups, components(links))
+    roots = _merged(classes.select("class", F.col("class").alias("root")), _verified(best, classes, docs))
+    open_ = _open_groups(groups, roots)
     lead = open_.groupBy("token").agg(*[F.min_by(F.struct("class", "root"), F.xxhash64("class", F.lit(k))).alias(f"lead{k}")
                                         for k in range(LEADERS)])
     others = open_.join(lead, "token").select(
         F.col("class").alias("a"), "root", F.explode(F.array(*[f"lead{k}" for k in range(LEADERS)])).alias("lead")) \
         .filter("root <> lead.root").select("a", F.col("lead.class").alias("b")).groupBy("a", "b").count() \
         .withColumn("n", F.row_number().over(turn)).filter(F.col("n") <= LEADERS).select("a", "b")
-    links = links.unionByName(_verified(others, classes, docs))
-    open_ = _open_groups(groups, components(links))
+    roots = _merged(roots, _verified(others, classes, docs))
+    open_ = _open_groups(groups, roots)
     # Half as many cells travel with the groups, so that hardly any pair that can't link leaves the join.
     half = CELLS // 128
     cells = F.array(*[F.col("cells")[k].bitwiseOR(F.col("cells")[k + half]) for k in range(half)])
@@ -317,10 +328,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = open_.alias("x").join(open_.alias("y"), (F.col("x.token") == F.col("y.token"))
                                  & (F.col("x.root") < F.col("y.root")) & _can_link("x", "y", half)) \
         .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-    links = links.unionByName(_verified(rest, classes, docs))
-
-    roots = components(links).withColumnRenamed("id", "class")
-    members = classes.join(roots, "class", "left").select("class", "doc_id", F.coalesce("root", "class").alias("root"))
+    members = classes.select("class", "doc_id").join(_merged(roots, _verified(rest, classes, docs)), "class")
     lowest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = members.join(lowest, "root").select("class", "component_id")
     return sized.join(named, "class", "left").select(
