@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from framewise.session import cut_lineage
+from framewise.session import cut_lineage, new_output_dir
 
 DEFAULT_CAMERA = "video"
 MAX_RECORD_BYTES = 5_242_880
@@ -40,12 +40,13 @@ def _kind(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, with_payload: bool = True) -> DataFrame:
     """Every record with its parsed fields and the first reason it cannot be decoded.
 
     Adds camera_id, ts_value (the message's timestamp number), frame_id,
     event_time, frame_rate, payload, movement, movement_kind and reason
-    (null for records that decode).
+    (null for records that decode). Jobs that need no pixels ask for no payload,
+    which is then checked but not decoded.
     """
     text = F.col("value").cast("string")
     r = records.select("*", camera_of(F.col("key")).alias("camera_id"),
@@ -101,7 +102,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         fid.alias("frame_id"),
         F.timestamp_micros(micros).alias("event_time"),
         frame_rate.alias("frame_rate"),
-        F.when(reason.isNull(), F.unbase64(fb)).alias("payload"),
+        *([F.when(reason.isNull(), F.unbase64(fb)).alias("payload")] if with_payload else []),
         movement.alias("movement"),
         F.when(F.col("_is_object"), movement_kind).alias("movement_kind"),
     )
@@ -112,72 +113,79 @@ def parse_records(records: DataFrame) -> DataFrame:
     return out
 
 
-def decode_frame_records(records: DataFrame) -> DataFrame:
+def decode_frame_records(records: DataFrame, with_payload: bool = True) -> DataFrame:
     """Typed frame messages of the records that decode, one row per record."""
-    return parse_records(records).where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
+    return (parse_records(records, with_payload).where(F.col("reason").isNull())
+            .select(*[c for c in DECODED_COLUMNS if with_payload or c != "payload"]))
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:
     """Records that cannot be decoded, with the first failing check and broker time."""
-    return (parse_records(records).where(F.col("reason").isNotNull())
+    return (parse_records(records, with_payload=False).where(F.col("reason").isNotNull())
             .select("partition", "offset", "camera_id", "reason", "timestamp"))
 
 
 def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decoded frames and quarantined rejects of the same records."""
-    parsed = parse_records(records)
-    good = parsed.where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
-    bad = (parsed.where(F.col("reason").isNotNull())
-           .select("partition", "offset", "camera_id", "reason", "timestamp"))
-    return good, bad
+    """Decoded messages without their payload, and quarantined rejects, of the same records.
+
+    The records are parsed once, into a narrow table that both results read.
+    """
+    columns = [c for c in DECODED_COLUMNS if c != "payload"]
+    parsed = cut_lineage(parse_records(records, with_payload=False).select(*columns, "reason", "timestamp"))
+    return (parsed.where(F.col("reason").isNull()).select(*columns),
+            parsed.where(F.col("reason").isNotNull())
+            .select("partition", "offset", "camera_id", "reason", "timestamp"))
+
+
+# What tells copies of a message: the camera with the digest and length of the value bytes.
+COPY_KEY = ["camera_id", "digest", "length"]
+
+
+def _with_digest(records: DataFrame) -> DataFrame:
+    return records.select("*", F.sha2("value", 256).alias("digest"), F.octet_length("value").alias("length"))
 
 
 def _copies(records: DataFrame) -> DataFrame:
-    """Decodable records grouped by camera and exact value bytes.
+    """Messages sent more than once: their copy key, number of copies, first delivery, id and time.
 
-    The aggregate combines copies on the map side, so a message resent many
-    times never gathers in one task.
+    Only digests are grouped, combined on the map side, so no value bytes are
+    shuffled and a message resent many times never gathers in one task.
     """
-    parsed = parse_records(records).where(F.col("reason").isNull())
-    first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
+    parsed = parse_records(_with_digest(records), with_payload=False).where(F.col("reason").isNull())
     # frame_id and event_time are functions of the value bytes, so any copy's are the group's.
-    return (parsed.groupBy("camera_id", "value")
-            .agg(first, F.count(F.lit(1)).alias("copies"),
-                 F.first("key").alias("key"),
+    return (parsed.groupBy(*COPY_KEY)
+            .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
+                 F.count(F.lit(1)).alias("copies"),
                  F.any_value("frame_id").alias("frame_id"),
-                 F.any_value("event_time").alias("event_time")))
+                 F.any_value("event_time").alias("event_time"))
+            .where(F.col("copies") >= 2))
 
 
-def _first_copies(records: DataFrame) -> DataFrame:
-    """One record per copy group, standing for its first delivered copy, re-parsed.
+def dedupe_frame_records(records: DataFrame) -> DataFrame:
+    """Decoded messages with resent copies removed, keeping the first copy delivered.
 
-    Every decoded field is a function of the value bytes, so the first
-    copy's row is rebuilt from the group key instead of being carried
-    through the aggregate.
+    The copy keys of resent messages are written as a table first, so that its
+    size is known when the records are joined with it: a small one is broadcast
+    and the records stay where they are.
     """
-    g = _copies(records).drop("frame_id", "event_time")
-    as_records = g.select(
-        "key", "value", F.lit(None).cast("string").alias("topic"),
-        F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
-        F.col("first.timestamp").alias("timestamp"), F.lit(0).alias("timestampType"),
-        "copies")
-    return parse_records(as_records)
-
-
-def dedupe_frame_records(records: DataFrame) -> DataFrame:
-    """Decoded messages with resent copies removed, keeping the first copy delivered."""
-    return _first_copies(records).select(*DECODED_COLUMNS)
+    spark = records.sparkSession
+    path = new_output_dir(spark, "resent-messages")
+    _copies(records).select(*COPY_KEY, "first").write.parquet(path)
+    resent = spark.read.parquet(path)
+    keyed = _with_digest(records).withColumn("camera_id", camera_of(F.col("key")))
+    first = (keyed.join(resent, COPY_KEY)
+             .where(F.col("first").eqNullSafe(F.struct("timestamp", "partition", "offset")))
+             .dropDuplicates(COPY_KEY))
+    kept = keyed.join(resent, COPY_KEY, "left_anti").select(*records.columns) \
+        .unionByName(first.select(*records.columns))
+    return decode_frame_records(kept)
 
 
 def duplicate_frame_records(records: DataFrame) -> DataFrame:
-    """Messages sent more than once: equal camera and value bytes on several records.
-
-    The value bytes are dropped right after grouping; no message is parsed twice.
-    """
-    return (_copies(records).where(F.col("copies") >= 2)
-            .select("camera_id", "frame_id", "event_time", "copies",
-                    F.col("first.partition").alias("first_partition"),
-                    F.col("first.offset").alias("first_offset")))
+    """Messages sent more than once: equal camera and value bytes on several records."""
+    return _copies(records).select("camera_id", "frame_id", "event_time", "copies",
+                                   F.col("first.partition").alias("first_partition"),
+                                   F.col("first.offset").alias("first_offset"))
 
 
 def describe_frames(records: DataFrame) -> DataFrame:
@@ -212,7 +220,7 @@ def encode_messages(frames: DataFrame, id_cols: tuple[str, ...] = ("partition",
 
 def message_field_census(records: DataFrame) -> DataFrame:
     """Per camera, how producers spell the optional movement field."""
-    parsed = parse_records(records).where(F.col("is_object"))
+    parsed = parse_records(records, with_payload=False).where(F.col("is_object"))
     k = F.col("movement_kind")
     return (parsed.groupBy("camera_id")
             .agg(F.count(F.lit(1)).alias("messages"),
@@ -237,9 +245,9 @@ def ingest_lag(records: DataFrame) -> DataFrame:
 
 
 def decode_frame_records_with_time(records: DataFrame) -> DataFrame:
-    """Decoded messages that keep the record's broker timestamp."""
-    return (parse_records(records).where(F.col("reason").isNull())
-            .select(*DECODED_COLUMNS, "timestamp"))
+    """Decoded messages without their payload, with the record's broker timestamp."""
+    return (parse_records(records, with_payload=False).where(F.col("reason").isNull())
+            .select(*[c for c in DECODED_COLUMNS if c != "payload"], "timestamp"))
 
 
 def late_frame_records(records: DataFrame, delay_seconds: float = 0.0) -> DataFrame:

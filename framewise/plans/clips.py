@@ -11,6 +11,7 @@ from framewise.operators import messages as M
 from framewise.operators import sessions as S
 from framewise.operators.sampling import sample_latest
 from framewise.session import new_output_dir
+from framewise.sources.background_store import save_backgrounds
 from framewise.sources.tables import backgrounds, clips
 
 
@@ -44,9 +45,9 @@ def encode_frame_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_backgrounds(spark: SparkSession, folder: str) -> DataFrame:
     """Gray, blurred background per camera from its earliest clip, saved as a table."""
-    out = new_output_dir(spark, "build_backgrounds")
-    C.build_backgrounds(clips(spark, folder)).write.parquet(f"{out}/backgrounds")
-    return spark.read.parquet(f"{out}/backgrounds")
+    path = new_output_dir(spark, "build_backgrounds") + "/backgrounds"
+    save_backgrounds(C.captured_backgrounds(clips(spark, folder)), path)
+    return spark.read.parquet(path).select("camera_id", "background.*")
 
 
 def halved_clip_frames(c: DataFrame) -> DataFrame:
@@ -76,25 +77,47 @@ def clip_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return S.sessionize_until_still(usable, 30, policy="until_still")
 
 
-def publish_clip_frames(spark: SparkSession, folder: str,
-                        max_bytes: int = M.MAX_RECORD_BYTES) -> DataFrame:
-    """The producer job: clips to half-size raw frames published as JSON frame messages.
+def publish(c: DataFrame, out: str, max_bytes: int = M.MAX_RECORD_BYTES) -> tuple[DataFrame, DataFrame]:
+    """Publish clips as half-size raw frames; returns the sent records and the saved backgrounds.
 
-    Writes the records to a folder shaped like the frame topic, records over
-    `max_bytes` to a reject table, clips without a usable frame rate to a
-    report, and one background per camera; returns the published records.
+    Below `out` it writes the records shaped like the frame topic, in the part
+    `status=sent` of `records`; those over `max_bytes` in the part
+    `status=oversize`; clips without a usable frame rate; and one background per
+    camera, which motion detection reads.
     """
-    out = new_output_dir(spark, "publish_clip_frames")
-    c = clips(spark, folder)
+    spark = c.sparkSession
     c.where(~C.usable_rate()).select("path", "camera_id", "frame_rate") \
         .write.parquet(f"{out}/unusable_clips")
     half = halved_clip_frames(c.where(C.usable_rate()))
     payload = FR.raw_payload(F.col("height"), F.col("width"), F.col("nChannels"), F.col("data"))
     msgs = half.select("path", "camera_id", "frame_id", "event_time", "frame_rate",
                        payload.alias("payload"), F.lit(None).cast("boolean").alias("movement"))
-    encoded = M.encode_messages(msgs, id_cols=("path", "frame_id"))
-    too_big = F.octet_length("value") > max_bytes
-    encoded.where(too_big).write.parquet(f"{out}/rejected")
-    encoded.where(~too_big).write.parquet(f"{out}/records")
-    C.build_backgrounds(c).write.parquet(f"{out}/backgrounds")
-    return spark.read.parquet(f"{out}/records")
+    records = M.encode_messages(msgs, id_cols=("path", "frame_id")) \
+        .withColumn("status", F.when(F.octet_length("value") > max_bytes, "oversize").otherwise("sent"))
+    records.write.partitionBy("status").parquet(f"{out}/records")
+    save_backgrounds(C.captured_backgrounds(c), f"{out}/backgrounds")
+    sent = spark.read.schema(records.schema).parquet(f"{out}/records").where("status = 'sent'").drop("status")
+    return sent, spark.read.parquet(f"{out}/backgrounds")
+
+
+def publish_clip_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """The producer job: clips published as JSON frame messages, with each camera's background saved."""
+    return publish(clips(spark, folder), new_output_dir(spark, "publish_clip_frames"))[0]
+
+
+def monitor_clips(spark: SparkSession, folder: str) -> DataFrame:
+    """Producer and consumer in one job: publish clips, then find motion sessions in the messages.
+
+    Movement is detected from pixels against the backgrounds that publishing
+    saved. Where frames of a camera are equal in time and id, the one with the
+    greater payload is taken.
+    """
+    out = new_output_dir(spark, "monitor_clips")
+    sent, saved = publish(clips(spark, folder), out)
+    frames = M.parse_records(sent.select("key", "value")).where(F.col("reason").isNull()) \
+        .select("camera_id", "event_time", "frame_id", "payload")
+    sampled = sample_latest(frames, [F.col("event_time"), F.col("frame_id"), F.col("payload")]).drop("window_start")
+    FR.detect_motion(FR.decode_frames(sampled), saved).write.parquet(f"{out}/detections")
+    usable = spark.read.parquet(f"{out}/detections").where(F.col("error").isNull())
+    S.sessionize_until_still(usable, 30, policy="until_still").write.parquet(f"{out}/sessions")
+    return spark.read.parquet(f"{out}/sessions")

@@ -151,16 +151,11 @@ def stream_sessions(frames: DataFrame, policy: str, delay: str = "0 seconds",
     return sessionize_stream(sampled, policy, gap, cap if policy == "capped" else None)
 
 
-def decoded_stream(records: DataFrame) -> DataFrame:
-    """Decoded messages of a record stream; rejected records are left out."""
-    return M.decode_frame_records(records)
-
-
 def flag_sessions_stream(records: DataFrame, delay: str = "0 seconds",
                          gap: int = 60, cap: int = 120) -> DataFrame:
     """Capped sessions from the producers' flags over the frame topic."""
-    d = decoded_stream(records).select("camera_id", "event_time", "frame_id", "partition",
-                                       "offset", "movement")
+    d = M.decode_frame_records(records, with_payload=False).select(
+        "camera_id", "event_time", "frame_id", "partition", "offset", "movement")
     w = d.withWatermark("event_time", delay)
     s = sample_latest(w, record_order(w), keep_window_time=True)
     return sessionize_stream(s, "capped", gap, cap, id_policy="capped")
@@ -172,8 +167,8 @@ def pixel_sessions_stream(records: DataFrame, backgrounds: DataFrame, delay: str
 
     Detection runs on sampled frames only; frames with an error are skipped.
     """
-    d = decoded_stream(records).select("camera_id", "event_time", "frame_id", "partition",
-                                       "offset", "payload")
+    d = M.decode_frame_records(records).select(
+        "camera_id", "event_time", "frame_id", "partition", "offset", "payload")
     w = d.withWatermark("event_time", delay)
     s = sample_latest(w, record_order(w), keep_window_time=True).drop("window_start")
     det = FR.detect_motion(FR.decode_frames(s), backgrounds,
@@ -185,7 +180,7 @@ def pixel_sessions_stream(records: DataFrame, backgrounds: DataFrame, delay: str
 def stream_motion_detection(records: DataFrame, backgrounds: DataFrame, threshold: int = 25,
                             ksize: int = 21, min_area: float = 500.0) -> DataFrame:
     """Stateless detection of every decoded record, with regions, no sampling or watermark."""
-    det = FR.detect_motion(FR.decode_frames(decoded_stream(records)),
+    det = FR.detect_motion(FR.decode_frames(M.decode_frame_records(records)),
                            backgrounds, threshold, ksize, min_area,
                            with_regions=True)
     return det.select("partition", "offset", "camera_id", "frame_id", "event_time",

@@ -94,23 +94,66 @@ def test_backgrounds_from_earliest_clip(spark, data_root):
         assert bytes(g.data) == exp.tobytes()
 
 
-def test_published_records_decode_back(spark, sf01):
-    from framewise.plans.clips import halved_clip_frames
+def test_published_records_decode_back(spark, sf01, scratch):
+    from framewise.plans.clips import halved_clip_frames, publish
 
     cl = clips(spark, sf01)
-    half = halved_clip_frames(cl.where(C.usable_rate()))
-    msgs = half.select("path", "camera_id", "frame_id", "event_time", "frame_rate",
-                       FR.raw_payload(F.col("height"), F.col("width"), F.col("nChannels"),
-                                      F.col("data")).alias("payload"),
-                       F.lit(None).cast("boolean").alias("movement"))
-    enc = M.encode_messages(msgs, id_cols=("path", "frame_id"))
-    as_rec = enc.select("key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
-                        F.monotonically_increasing_id().alias("offset"),
-                        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
-                        "path", F.col("frame_id").alias("fid"))
+    sent, _ = publish(cl, f"{scratch}/all")
+    assert sent.columns == ["path", "frame_id", "key", "value"]
+    msgs = halved_clip_frames(cl.where(C.usable_rate())).select(
+        "path", "camera_id", "frame_id", "event_time", "frame_rate",
+        FR.raw_payload(F.col("height"), F.col("width"), F.col("nChannels"), F.col("data")).alias("payload"))
+    as_rec = sent.select("key", "value", "path", F.col("frame_id").alias("fid"))
     dec = M.parse_records(as_rec).where("reason is null").alias("d")
     want = msgs.alias("m")
     j = dec.join(want, (F.col("d.path") == F.col("m.path")) & (F.col("d.fid") == F.col("m.frame_id")))
-    ok = j.where("d.payload = m.payload and d.camera_id = m.camera_id"
+    ok = j.where("d.payload = m.payload and d.camera_id = m.camera_id and d.frame_id = m.frame_id"
+                 " and d.frame_rate = m.frame_rate"
                  " and abs(unix_micros(d.event_time) - unix_micros(m.event_time)) <= 1")
-    assert ok.count() == msgs.count() > 0
+    assert ok.count() == msgs.count() == sent.count() > 0
+    unusable = {r.path for r in spark.read.parquet(f"{scratch}/all/unusable_clips").collect()}
+    assert unusable == {r.path for r in cl.where("coalesce(frame_rate, 0) <= 0").collect()}
+
+
+def test_oversize_records_are_kept_apart(spark, sf01, scratch):
+    from framewise.plans.clips import publish
+
+    sizes = {(r.path, r.frame_id): len(r.value) for r in publish(clips(spark, sf01), f"{scratch}/all")[0].collect()}
+    limit = sorted(sizes.values())[len(sizes) // 2] - 1
+    sent, _ = publish(clips(spark, sf01), f"{scratch}/some", limit)
+    rejected = spark.read.parquet(f"{scratch}/some/records").where("status = 'oversize'")
+    assert {(r.path, r.frame_id) for r in sent.collect()} == {k for k, n in sizes.items() if n <= limit}
+    assert {(r.path, r.frame_id) for r in rejected.collect()} == {k for k, n in sizes.items() if n > limit}
+
+
+def test_clips_are_monitored_with_their_own_backgrounds(spark, data_root):
+    """Publishing, detection and sessions in one job, against the rules followed frame by frame."""
+    import os
+
+    import models
+    from framewise.plans.clips import monitor_clips
+
+    folder = os.path.join(data_root, "sf0.1")
+    first, frames = {}, {}
+    for r in clips(spark, folder).withColumn("us", F.unix_micros("clip_start")).collect():
+        size = r.height * r.width * r.nChannels
+        whole = r.length // size if size else 0
+        pixels = np.frombuffer(bytes(r.content[:whole * size]), np.uint8).reshape(whole, r.height, r.width, r.nChannels)
+        halves = [P.halve(p) for p in pixels]
+        if whole and (r.us, r.path) < first.get(r.camera_id, ((r.us + 1, ""), None))[0]:
+            first[r.camera_id] = ((r.us, r.path), P.blur(P.to_gray(halves[0]), 21))
+        for k, half in enumerate(halves if (r.frame_rate or 0) > 0 else []):
+            us = r.us + int(k / r.frame_rate * 1_000_000)
+            us = int(float(f"{us // 1_000_000}.{us % 1_000_000:06d}") * 1_000_000.0)
+            best = frames.setdefault((r.camera_id, us // 1_000_000), (us, k, half.shape, half.tobytes(), half))
+            if (us, k, half.shape, half.tobytes()) > best[:4]:
+                frames[r.camera_id, us // 1_000_000] = (us, k, half.shape, half.tobytes(), half)
+    seen = []
+    for (camera, _), (us, k, _, _, half) in frames.items():
+        background = first[camera][1]
+        if background.shape == half.shape[:2]:
+            seen.append((camera, k, us, None, bool(P.changed_mask(P.blur(P.to_gray(half), 21), background, 25).any())))
+    got = {(r.camera_id, r.session_id, r.reason, r.s, r.e, r.duration, r.events_processed)
+           for r in monitor_clips(spark, folder).withColumn("s", F.unix_micros("start_time"))
+           .withColumn("e", F.unix_micros("end_time")).collect()}
+    assert got == set(models.until_still(seen)) and got
