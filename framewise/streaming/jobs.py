@@ -41,14 +41,16 @@ CAMERA_FRAME_SCHEMA = T.StructType([
 def read_frame_stream(spark: SparkSession, topic: str = "camera-frames",
                       servers: str | None = None, group_prefix: str = "framewise",
                       starting: str = "earliest", path: str | None = None,
-                      files_per_trigger: int = 1) -> DataFrame:
+                      files_per_trigger: int = 1, offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the frame topic with the broker's record schema.
 
     With `servers` this is Kafka, from `starting` offsets; with `path` it is
-    a folder of record files with the same columns, read in file order.
+    a folder of record files with the same columns, read in file order. A
+    micro-batch takes at most so many offsets or files.
     """
     if servers:
-        return (spark.readStream.format("kafka")
+        limit = {"maxOffsetsPerTrigger": offsets_per_trigger} if offsets_per_trigger else {}
+        return (spark.readStream.format("kafka").options(**limit)
                 .option("kafka.bootstrap.servers", servers).option("subscribe", topic)
                 .option("startingOffsets", starting).option("groupIdPrefix", group_prefix)
                 .option("includeHeaders", "false").load()
@@ -90,15 +92,12 @@ KEPT_PROGRESS = 10_000
 LOOK_EVERY_S = 1
 
 
-def append_to_table(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                    timeout_s: float | None = None, partition_by: list[str] | None = None,
-                    query_name: str | None = None,
-                    report: Callable[[list], None] | None = None) -> None:
-    """Append a stream to a Parquet table with exactly-once file commits.
+def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                 partition_by: list[str] | None = None) -> StreamingQuery:
+    """Start to append a stream to a Parquet table with exactly-once file commits.
 
-    With `available_now` the query drains what is there and stops; otherwise
-    it runs for `timeout_s` seconds of wall-clock time and is then stopped.
-    While it runs, `report` gets the progress of finished micro-batches, each once.
+    With `available_now` the query drains what is there and ends; otherwise it
+    goes on until it is stopped.
     """
     # The sessionizer keeps several kinds of state, which only this state store can hold.
     for key, value in STATE_STORE_CONF.items():
@@ -108,26 +107,38 @@ def append_to_table(df: DataFrame, path: str, checkpoint: str, available_now: bo
          .option("checkpointLocation", checkpoint).outputMode("append"))
     if partition_by:
         w = w.partitionBy(*partition_by)
-    if query_name:
-        w = w.queryName(query_name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
-    q = w.start()
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")).start()
+
+
+def follow(running: list[tuple[StreamingQuery, Callable[[list], None] | None]],
+           seconds: float | None = None) -> None:
+    """Wait until all queries have ended, or stop them after so many seconds.
+
+    Meanwhile each query's report gets the progress of finished micro-batches,
+    each once. When one query fails, the others are stopped and its error is raised.
+    """
+    end = None if seconds is None else time.monotonic() + seconds
     seen: set[tuple] = set()
 
     def look() -> None:
-        new = [p for p in q.recentProgress if (p["timestamp"], p["batchId"]) not in seen]
-        seen.update((p["timestamp"], p["batchId"]) for p in new)
-        if new and report:
-            report(new)
-
-    end = None if available_now or timeout_s is None else time.monotonic() + timeout_s
-    while not q.awaitTermination(LOOK_EVERY_S):
-        look()
-        if end is not None and time.monotonic() >= end:
+        for q, report in running:
+            new = [p for p in q.recentProgress if (q.runId, p["timestamp"], p["batchId"]) not in seen]
+            seen.update((q.runId, p["timestamp"], p["batchId"]) for p in new)
+            if new and report:
+                report(new)
+
+    active = [q for q, _ in running]
+    try:
+        while active and (end is None or time.monotonic() < end):
+            active = [q for q in active if not q.awaitTermination(LOOK_EVERY_S)]
+            look()
+    finally:
+        for q, _ in running:
             q.stop()
     look()
-    if q.exception() is not None:
-        raise q.exception()
+    for q, _ in running:
+        if q.exception() is not None:
+            raise q.exception()
 
 
 # ---------------------------------------------------------------------------

@@ -62,10 +62,20 @@ def _counters(spark: SparkSession, path: str) -> Callable[[list], None]:
     return report
 
 
+def _run_all(spark: SparkSession, tables: dict[str, DataFrame], out: str, seconds: float | None = None,
+             partition_by: list[str] | None = None) -> list[DataFrame]:
+    """Append several streams to their tables at the same time.
+
+    Without `seconds` they end once everything there is has been read;
+    otherwise they take in what arrives during that time.
+    """
+    J.follow([(J.start_append(df, f"{out}/{name}", f"{out}/_checkpoints/{name}", seconds is None, partition_by),
+               _metrics(spark, f"{out}/metrics/{name}")) for name, df in tables.items()], seconds)
+    return [spark.read.schema(df.schema).parquet(f"{out}/{name}") for name, df in tables.items()]
+
+
 def _run(spark: SparkSession, df: DataFrame, out: str, name: str, **kw) -> DataFrame:
-    J.append_to_table(df, f"{out}/{name}", f"{out}/_checkpoints/{name}",
-                      report=_metrics(spark, f"{out}/metrics/{name}"), **kw)
-    return spark.read.parquet(f"{out}/{name}")
+    return _run_all(spark, {name: df}, out, **kw)[0]
 
 
 def run_stream_sample_latest(spark: SparkSession, feed: str, out: str,
@@ -106,33 +116,43 @@ def run_stream_session_counters(spark: SparkSession, feed: str, out: str,
         metrics(progress)
         counters(progress)
 
-    J.append_to_table(sessions, f"{out}/sessions", f"{out}/_checkpoints/sessions", report=report)
+    J.follow([(J.start_append(sessions, f"{out}/sessions", f"{out}/_checkpoints/sessions"), report)])
     return spark.read.parquet(f"{out}/counters")
 
 
 def run_flag_sessions_stream(spark: SparkSession, feed: str | None, out: str,
                              delay: str = "0 seconds", servers: str | None = None,
-                             topic: str = "camera-frames") -> DataFrame:
-    """The flag consumer as a stream: quarantine and capped sessions tables."""
-    records = J.read_frame_stream(spark, topic, servers=servers, path=feed)
-    _run(spark, M.quarantine_records(records), out, "quarantine")
-    records = J.read_frame_stream(spark, topic, servers=servers, path=feed)
-    return _run(spark, J.flag_sessions_stream(records, delay), out, "sessions")
+                             topic: str = "camera-frames", gap: int = 60, cap: int = 120,
+                             seconds: float | None = None, files_per_trigger: int = 1,
+                             offsets_per_trigger: int | None = None) -> DataFrame:
+    """The flag consumer as a stream: quarantine and capped sessions tables, fed together.
+
+    It ends once everything there is has been read. With `seconds` it keeps
+    running and takes in new records for that time; `math.inf` runs it until
+    its queries are stopped.
+    """
+    records = J.read_frame_stream(spark, topic, servers=servers, path=feed, files_per_trigger=files_per_trigger,
+                                  offsets_per_trigger=offsets_per_trigger)
+    return _run_all(spark, {"sessions": J.flag_sessions_stream(records, delay, gap, cap),
+                            "quarantine": M.quarantine_records(records)}, out, seconds)[0]
 
 
 def run_pixel_sessions_stream(spark: SparkSession, feed: str | None, backgrounds: DataFrame,
                               out: str, delay: str = "0 seconds", servers: str | None = None,
-                              topic: str = "camera-frames") -> DataFrame:
-    """The pixel consumer as a stream: quarantine and until-still sessions tables.
+                              topic: str = "camera-frames", gap: int = 30,
+                              seconds: float | None = None, files_per_trigger: int = 1,
+                              offsets_per_trigger: int | None = None) -> DataFrame:
+    """The pixel consumer as a stream: quarantine and until-still sessions tables, fed together.
 
-    The backgrounds are read once, before the stream starts.
+    The backgrounds are read once, before the stream starts. It runs as long
+    as `run_flag_sessions_stream` does.
     """
     bgs = backgrounds.cache()
     bgs.count()
-    records = J.read_frame_stream(spark, topic, servers=servers, path=feed)
-    _run(spark, M.quarantine_records(records), out, "quarantine")
-    records = J.read_frame_stream(spark, topic, servers=servers, path=feed)
-    return _run(spark, J.pixel_sessions_stream(records, bgs, delay), out, "sessions")
+    records = J.read_frame_stream(spark, topic, servers=servers, path=feed, files_per_trigger=files_per_trigger,
+                                  offsets_per_trigger=offsets_per_trigger)
+    return _run_all(spark, {"sessions": J.pixel_sessions_stream(records, bgs, delay, gap),
+                            "quarantine": M.quarantine_records(records)}, out, seconds)[0]
 
 
 def run_land_decoded_frames(spark: SparkSession, feed: str | None, out: str,
@@ -192,7 +212,7 @@ def run_replay_bounded(spark: SparkSession, feed: str | None, out: str, seconds:
     from framewise.plans.consumers import flag_sessions
 
     records = J.read_frame_stream(spark, topic, servers=servers, path=feed)
-    landed = _run(spark, records, out, "records", available_now=False, timeout_s=seconds)
+    landed = _run(spark, records, out, "records", seconds=seconds)
     sessions, rejected = flag_sessions(landed)
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
     sessions.write.mode("overwrite").parquet(f"{out}/sessions")
@@ -211,7 +231,7 @@ def run_write_frame_stream(spark: SparkSession, feed: str, out: str, servers: st
     if servers:
         J.write_frame_stream(sendable, servers, topic, f"{out}/_checkpoints/topic", max_bytes).awaitTermination()
         sendable = sendable.withColumn("value_bytes", F.octet_length("value").cast("long")).drop("value")
-    sent, rejected = _run(spark, sendable, out, "sent"), _run(spark, rejects, out, "rejected")
+    sent, rejected = _run_all(spark, {"sent": sendable, "rejected": rejects}, out)
     size = F.col("value_bytes") if servers else F.octet_length("value").cast("long")
     return sent.select("partition", "offset", size.alias("value_bytes"), F.lit(None).cast("string").alias("reason")) \
         .unionByName(rejected.select("partition", "offset", F.octet_length("value").cast("long").alias("value_bytes"),

@@ -5,7 +5,10 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import json
+import math
 import os
+import threading
+import time
 
 from framewise.operators import messages as M
 from framewise.streaming import jobs as J
@@ -53,6 +56,40 @@ def test_replay_keeps_the_session_open_at_the_stop(spark, scratch):
     assert [(r.camera_id, r.events_processed) for r in rows] == [("cam", 4)]
 
 
+def test_a_running_consumer_takes_in_new_records(spark, scratch):
+    feed, out = f"{scratch}/feed", f"{scratch}/out"
+    put(spark, feed, 0, [record(0, 0), record(1, 1)], J.RECORD_SCHEMA)
+    before = {q.id for q in spark.streams.active}
+    consumer = threading.Thread(target=R.run_flag_sessions_stream, args=(spark, feed, out),
+                                kwargs={"seconds": math.inf, "gap": 5, "cap": 7})
+    consumer.start()
+    end = time.monotonic() + 120
+
+    def wait_for(table: str) -> list:
+        while time.monotonic() < end:
+            if os.path.isdir(f"{out}/{table}/_spark_metadata"):
+                schema = {"sessions": "reason string, events_processed long", "quarantine": "offset long, reason string"}
+                if rows := spark.read.schema(schema[table]).parquet(f"{out}/{table}").collect():
+                    return [tuple(r) for r in rows]
+            time.sleep(1)
+        return []
+
+    try:
+        while time.monotonic() < end and not os.path.isdir(f"{out}/sessions/_spark_metadata"):
+            time.sleep(1)
+        # These arrive while the consumer runs: one closes the session, the other is rejected.
+        put(spark, feed, 1, [record(2, 1000), record(3, 1000, b"{")], J.RECORD_SCHEMA)
+        assert wait_for("sessions") == [("inactivity", 2)]
+        assert wait_for("quarantine") == [(3, "bad_json")]
+        assert consumer.is_alive()
+    finally:
+        for q in spark.streams.active:
+            if q.id not in before:
+                q.stop()
+        consumer.join(60)
+    assert not consumer.is_alive()
+
+
 def test_records_that_cannot_be_sent_are_kept(spark, scratch):
     rows = [record(0, 0, b"x" * 10), record(1, 0, b"x" * 11), (None, None, "t", 0, 2, at(0), 0)]
     put(spark, f"{scratch}/feed", 0, rows, J.RECORD_SCHEMA)
