@@ -116,9 +116,11 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _prefix_groups(docs: DataFrame, keys: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """Classes that share a prefix shingle: rows (token, part, class), two or more per token and part.
+    """Classes that share a prefix shingle: rows (token, class, lead), `lead` being the smallest class of a part.
 
     A frequent shingle is dealt over several parts, so no group outgrows a task.
+    Only such a shingle may come with a single class, as others can be in its
+    other parts.
     """
     n_buckets = buckets(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((keys, counts))
@@ -154,7 +156,9 @@ def _prefix_groups(docs: DataFrame, keys: np.ndarray, counts: np.ndarray) -> Dat
             ident = np.concatenate(classes) if classes else np.zeros(0, np.int64)
             share = np.zeros(len(token), np.int64)
             at, count = known(token)
-            share[at] = (mix(ident[at].view(np.uint64)) % (count // GROUP + 1).astype(U64)).astype(np.int64)
+            # Parts of a shingle that is dealt over several are numbered from 1; 0 stands for undivided ones.
+            n_parts = np.minimum(count // GROUP + 1, (1 << 16) - 1)
+            share[at] = np.where(n_parts > 1, mix(ident[at].view(np.uint64)) % n_parts.astype(U64) + U64(1), U64(0)).astype(np.int64)
             bucket = (mix(token + share.astype(U64)) % U64(n_buckets)).astype(np.int64)
             by = np.lexsort((token, bucket))
             token, ident, share, bucket = token[by], ident[by], share[by], bucket[by]
@@ -177,15 +181,15 @@ def _prefix_groups(docs: DataFrame, keys: np.ndarray, counts: np.ndarray) -> Dat
         token = token + (share << 40)
         by = np.argsort(token, kind="stable")
         token, ident = token[by], ident[by]
+        low = np.int64((1 << 40) - 1)
         same = token[1:] == token[:-1]
-        keep = np.r_[same, False] | np.r_[False, same]
+        keep = np.r_[same, False] | np.r_[False, same] | (token > low)
         token, ident = token[keep], ident[keep]
         by = np.lexsort((ident, token))
         token, ident = token[by], ident[by]
         new = np.ones(len(token), bool)
         new[1:] = (token[1:] != token[:-1]) | (ident[1:] != ident[:-1])
         token, ident = token[new], ident[new]
-        low = np.int64((1 << 40) - 1)
         cut = np.flatnonzero(np.r_[True, token[1:] != token[:-1]]) if len(token) else np.zeros(0, np.int64)
         group = np.diff(np.r_[cut, len(token)])
         lead, several = np.repeat(ident[cut], group), np.repeat(group, group) > 1

@@ -84,6 +84,19 @@ def test_near_duplicates_equal_brute_force(docs, nothing):
     assert jaccard_join.near_duplicates(nothing).count() == 0
 
 
+def test_near_copy_of_a_heavily_copied_text(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "GROUP", 8)
+    rng = random.Random(11)
+    rows, want = [], {}
+    for family in range(0, 600, 100):
+        base = sentence(rng, 60).split()
+        rows += [(family + i, " ".join(base)) for i in range(50)]
+        rows.append((family + 50, " ".join([*base[:30], "changed", *base[31:]])))
+        want |= {family + i: family for i in range(51)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()} == want
+
+
 def test_repeated_text_equals_brute_force(docs, nothing):
     seen, want = {}, {}
     for i, text in sorted(texts_of(docs).items()):
