@@ -351,10 +351,15 @@ def repeated_text(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
                 np.add.at(change, own.end[gone] + WINDOW - 1, -1)
                 chosen, edge = open_segments(own, row)
                 first = own.first[chosen]
-                count = own.end[first] - own.begin[first]
-                total = np.r_[0, np.cumsum(count)]
+                total = np.r_[0, np.cumsum(own.end[first] - own.begin[first])]
                 hit = _bits(row["windows"], int(total[-1]), total[edge])
-                at = (np.repeat(own.begin[first] - total[:-1], count) + np.arange(total[-1]))[hit]
+                # What holds for the windows of a distinct segment holds wherever its document repeats it.
+                sent = np.full(len(own.first), -1)
+                sent[chosen] = np.arange(len(chosen))
+                sent = sent[own.of]
+                again = np.flatnonzero((sent >= 0) & ~gone)
+                count = own.end[again] - own.begin[again]
+                at = ranges(own.begin[again], count)[hit[ranges(total[sent[again]], count)]]
                 np.add.at(change, at, 1)
                 np.add.at(change, at + WINDOW, -1)
                 removed = np.cumsum(change[:-1]) > 0

@@ -97,23 +97,39 @@ def test_near_copy_of_a_heavily_copied_text(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()} == want
 
 
-def test_repeated_text_equals_brute_force(docs, nothing):
+def kept_by_brute_force(texts: dict[int, str]) -> dict[int, bytes]:
     seen, want = {}, {}
-    for i, text in sorted(texts_of(docs).items()):
+    for i, text in sorted(texts.items()):
         data = text.encode()
         windows = [data[k:k + 50] for k in range(len(data) - 49)]
         gone = {b for k, w in enumerate(windows) if seen.get(w, i) < i for b in range(k, k + 50)}
         for w in windows:
             seen.setdefault(w, i)
         want[i] = bytes(b for k, b in enumerate(data) if k not in gone)
+    return want
+
+
+def test_repeated_text_equals_brute_force(docs, nothing):
     rows = repeated_text.repeated_text(docs).collect()
-    assert {r.doc_id: bytes(r.kept) for r in rows} == want
+    assert {r.doc_id: bytes(r.kept) for r in rows} == kept_by_brute_force(texts_of(docs))
     assert all(r.n_bytes - len(r.kept) == sum(r.ends) - sum(r.starts) for r in rows)
     for r in repeated_text.repeated_text(docs, whole_characters=True).collect():
         bytes(r.kept).decode()
     assert repeated_text.repeated_text(nothing).count() == 0
 
 
+def test_passage_twice_in_a_later_document(spark):
+    rng = random.Random(12)
+    texts = {}
+    for i in range(0, 40, 2):
+        passage, before, after = sentence(rng, 16), sentence(rng, 12), sentence(rng, 12)
+        texts[i] = passage
+        texts[i + 1] = f"{before} {passage} {after} / {sentence(rng, 20)} / {before} {passage} {after}"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept) for r in repeated_text.repeated_text(docs).collect()}
+    assert got == kept_by_brute_force(texts)
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(3)
     data = rng.integers(97, 99, 3000).astype(np.uint8)
