@@ -54,7 +54,7 @@ class BenchmarkIndex:
             words, first = word_hashes(data, np.array([0, len(data)]))
             if not len(words):
                 continue
-            hashes, _ = shingle_hashes(words, first, WORDS)
+            hashes, _ = shingle_hashes(words, first, min(len(words), WORDS))
             self.by_length[len(words)].append(len(self.ids))
             shingle.append(hashes)
             item += [len(words)] * len(hashes)
@@ -107,7 +107,7 @@ class BenchmarkIndex:
             part = words[a:min(a + length, first[own + 1])]
             key = part.tobytes(), length
             if key not in known:
-                hashes, _ = shingle_hashes(part, np.array([0, len(part)]), WORDS)
+                hashes, _ = shingle_hashes(part, np.array([0, len(part)]), min(length, WORDS))
                 count = Counter(hashes.tolist())
                 known[key] = [(i, s) for i in self.within_radius(fingerprint(hashes), length)
                               if (s := weighted_similarity(count, self.counts[i])) >= SIMILARITY]

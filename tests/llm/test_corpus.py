@@ -158,6 +158,16 @@ def test_benchmark_passages_are_found(spark, nothing):
     assert decontamination.contaminated(nothing, benchmark).count() == 0
 
 
+def test_short_benchmark_items_are_found(spark):
+    rng = random.Random(6)
+    items = ["changed", "two changed", "three changed words", "now four changed words"]
+    texts = [f"{sentence(rng, 9)} {items[2].upper()} {sentence(rng, 9)}", items[3], items[1], sentence(rng, 30), "three changed"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert found == {(0, 0, 10, 1), (0, 2, 9, 3), (1, 0, 2, 1), (1, 3, 0, 4), (2, 0, 1, 1), (2, 1, 0, 2), (4, 0, 1, 1)}
+
+
 def test_byte_bpe_equals_the_library(spark, docs, nothing):
     import tiktoken
 
