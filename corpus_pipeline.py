@@ -30,11 +30,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that earlier ones hold; those with nothing else are left out."""
-    rest = repeated_text.repeated_text(docs, whole_characters=True) \
+    text = F.col("kept").cast("string")
+    new = {"text": text.alias("text"), "n_chars": F.length(text).cast("long").alias("n_chars")}
+    return repeated_text.repeated_text(docs, whole_characters=True, with_row=True) \
         .filter("n_bytes = 0 or length(kept) > 0") \
-        .select("doc_id", F.col("kept").cast("string").alias("text"))
-    rest = rest.withColumn("n_chars", F.length("text").cast("long"))
-    return docs.drop("text", "n_chars").join(rest, "doc_id").select(docs.columns)
+        .select(*[new.get(c, F.col("row")[c].alias(c)) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

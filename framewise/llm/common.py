@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewise.session import new_output_dir
@@ -26,10 +26,10 @@ def table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def documents(docs: DataFrame) -> DataFrame:
-    """Only the two columns the operators read, whatever else the table holds; null text is empty."""
+def documents(docs: DataFrame, *more: Column) -> DataFrame:
+    """Only the two columns the operators read, and `more`, whatever else the table holds; null text is empty."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *more)
 
 
 def buckets(spark: SparkSession) -> int:

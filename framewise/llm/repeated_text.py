@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from framewise.llm.common import bounded_batches, buckets, documents, table
 from framewise.llm.hashing import U64, mix, pieces, powers, prefix_hashes, range_hashes, utf8_column
@@ -43,17 +44,25 @@ LAST = np.int64(2**63 - 1)
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Documents packed into blocks: rows (block, ids, offsets, text), the text compressed."""
-    def pack(n: int, ids: list, lengths: list, texts: list) -> pa.RecordBatch:
+    """Documents packed into blocks: rows (block, ids, offsets, text, others), the text compressed.
+
+    `others` holds any further columns of the documents as an Arrow stream.
+    """
+    def pack(n: int, ids: list, lengths: list, texts: list, others: list) -> pa.RecordBatch:
         text = b"".join(texts)
+        stream = pa.BufferOutputStream()
+        with pa.ipc.new_stream(stream, others[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            for part in others:
+                writer.write_batch(part)
         return pa.RecordBatch.from_arrays([
             pa.array([(TaskContext.get().partitionId() << 32) + n]),
             pa.array([np.concatenate(ids).tobytes()], pa.binary()),
             pa.array([np.cumsum(np.concatenate([np.zeros(1, np.int64), *lengths])).tobytes()], pa.binary()),
-            pa.array([pa.compress(text, "zstd", asbytes=True)], pa.binary())], ["block", "ids", "offsets", "text"])
+            pa.array([pa.compress(text, "zstd", asbytes=True)], pa.binary()),
+            pa.array([stream.getvalue().to_pybytes()], pa.binary())], ["block", "ids", "offsets", "text", "others"])
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, ids, lengths, texts = 0, [], [], []
+        n, ids, lengths, texts, others = 0, [], [], [], []
         for batch in batches:
             key = batch.column(0).fill_null(int(LAST)).to_numpy(zero_copy_only=False)
             data, offsets = utf8_column(batch.column(1))
@@ -61,13 +70,14 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 ids.append(key[i:j])
                 lengths.append(np.diff(at))
                 texts.append(part.tobytes())
+                others.append(batch.select(batch.schema.names[2:]).slice(i, j - i))
                 if sum(map(len, texts)) >= BLOCK_BYTES:
-                    yield pack(n, ids, lengths, texts)
-                    n, ids, lengths, texts = n + 1, [], [], []
+                    yield pack(n, ids, lengths, texts, others)
+                    n, ids, lengths, texts, others = n + 1, [], [], [], []
         if ids:
-            yield pack(n, ids, lengths, texts)
+            yield pack(n, ids, lengths, texts, others)
 
-    return docs.mapInArrow(step, "block long, ids binary, offsets binary, text binary")
+    return docs.mapInArrow(step, "block long, ids binary, offsets binary, text binary, others binary")
 
 
 def _unpack(ids: bytes, offsets: bytes, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -236,23 +246,30 @@ def _whole_characters(data: np.ndarray, removed: np.ndarray) -> np.ndarray:
     return np.repeat(np.logical_or.reduceat(removed, first), np.diff(np.r_[first, len(data)]))
 
 
-def repeated_text(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
+def repeated_text(docs: DataFrame, whole_characters: bool = False, with_row: bool = False) -> DataFrame:
     """What each document keeps once passages of earlier documents are removed.
 
     With `whole_characters`, a character that loses a byte goes altogether, so
-    that `kept` is valid text.
+    that `kept` is valid text. With `with_row`, a last column `row` holds the
+    other columns of each input row and its doc_id, unchanged.
 
     Returns doc_id, n_bytes (UTF-8 bytes of the text), kept (the remaining
     bytes, in order) and starts and ends (byte ranges removed, maximal and in
     order). Null text counts as empty; texts under 50 bytes are kept whole.
     Rows with equal doc_id don't remove each other's text; a null doc_id comes
-    after all others. An empty table gives an empty result. Other columns are
-    not read.
+    after all others. An empty table gives an empty result. Without `with_row`,
+    other columns are not read.
     """
     spark = docs.sparkSession
     bounded_batches(spark)
     n_buckets = buckets(spark)
-    blocks = table(_blocks(documents(docs)), "text-blocks")
+    schema = StructType.fromDDL("doc_id long, n_bytes long, kept binary, starts array<long>, ends array<long>")
+    if with_row:
+        docs = documents(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
+        schema = schema.add(docs.schema["row"])
+    else:
+        docs = documents(docs)
+    blocks = table(_blocks(docs), "text-blocks")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,7 +313,7 @@ def repeated_text(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
             F.collect_list(F.struct("bucket", F.col(n).alias("bits"))).alias(n) for n in names])
 
     settled = table(of_block(
-        blocks.mapInArrow(send, "bucket long, block long, base long, anchor binary, content binary, low binary")
+        blocks.drop("others").mapInArrow(send, "bucket long, block long, base long, anchor binary, content binary, low binary")
         .groupBy("bucket").applyInPandas(settle, "block long, bucket long, bits binary, open binary"),
         "bits", "open"), "settled-segments")
 
@@ -336,7 +353,7 @@ def repeated_text(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
 
     known = blocks.join(settled, "block", "left")
     windows = table(of_block(
-        known.mapInArrow(surroundings, "bucket long, block long, text binary, size binary, low binary")
+        known.drop("others").mapInArrow(surroundings, "bucket long, block long, text binary, size binary, low binary")
         .groupBy("bucket").applyInPandas(compare, "block long, bucket long, bits binary")
         .withColumnRenamed("bits", "windows"), "windows"), "settled-windows")
 
@@ -365,9 +382,10 @@ def repeated_text(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
                 removed = np.cumsum(change[:-1]) > 0
                 if whole_characters:
                     removed = _whole_characters(data, removed)
-                yield _kept(ids, offsets, data, removed)
+                yield _kept(ids, offsets, data, removed, pa.ipc.open_stream(row["others"]).read_all())
 
-    def _kept(ids: np.ndarray, offsets: np.ndarray, data: np.ndarray, removed: np.ndarray) -> pa.RecordBatch:
+    def _kept(ids: np.ndarray, offsets: np.ndarray, data: np.ndarray, removed: np.ndarray,
+              others: pa.Table) -> pa.RecordBatch:
         rest = data[~removed].tobytes()
         at = np.r_[0, np.cumsum(~removed)][offsets]
         begin, end = removed.copy(), removed.copy()
@@ -383,8 +401,8 @@ def repeated_text(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
             [pa.array(ids, mask=ids == LAST), pa.array(np.diff(offsets)),
              pa.array([rest[i:j] for i, j in zip(at[:-1], at[1:])], pa.binary()),
              pa.ListArray.from_arrays(cut.astype(np.int32), pa.array(starts - shift)),
-             pa.ListArray.from_arrays(cut.astype(np.int32), pa.array(ends - shift))],
-            ["doc_id", "n_bytes", "kept", "starts", "ends"])
+             pa.ListArray.from_arrays(cut.astype(np.int32), pa.array(ends - shift)),
+             *(c.combine_chunks() for c in others.columns)],
+            ["doc_id", "n_bytes", "kept", "starts", "ends", *others.column_names])
 
-    return known.join(windows, "block", "left").mapInArrow(
-        keep, "doc_id long, n_bytes long, kept binary, starts array<long>, ends array<long>")
+    return known.join(windows, "block", "left").mapInArrow(keep, schema)

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from framewise.llm import (
     byte_bpe, decontamination, hamming_search, html_text, jaccard_join, jump_hash, quality, repeated_text, token_files,
     toxicity,
@@ -130,6 +131,19 @@ def test_passage_twice_in_a_later_document(spark):
     assert got == kept_by_brute_force(texts)
 
 
+def test_stage_keeps_rows_without_id_and_repeated_ids(spark):
+    rng = random.Random(13)
+    passage = sentence(rng, 20)
+    rows = [(1, passage, "a"), (2, sentence(rng, 9), "b"), (2, sentence(rng, 9), None), (2, None, "c"),
+            (None, sentence(rng, 9), "d"), (None, f"{passage}é", "e"), (3, passage, "f")]
+    docs = spark.createDataFrame([(i, t, s, len(t or "")) for i, t, s in rows],
+                                 "doc_id long, text string, source string, n_chars long")
+    got = corpus_pipeline.cut_repeated_text(spark, docs, "")
+    assert got.columns == docs.columns
+    want = [(i, "é" if s == "e" else t or "", s) for i, t, s in rows if s != "f"]
+    assert Counter(map(tuple, got.collect())) == Counter((i, t, s, len(t)) for i, t, s in want)
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(3)
     data = rng.integers(97, 99, 3000).astype(np.uint8)
