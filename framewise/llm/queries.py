@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewise.llm import (
-    byte_bpe, decontamination, hamming_search, html_text, jaccard_join, jump_hash, quality, repeated_text, token_files,
-    toxicity,
+    byte_bpe, decontamination, hamming_search, html_text, jaccard_join, jump_hash, lexical_search, merkle, quality,
+    repeated_lines, repeated_text, token_files, toxicity,
 )
 from framewise.session import new_output_dir
 
@@ -88,3 +88,27 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     codes = _read(spark, folder, "embeddings").select(
         F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code"))
     return hamming_search.nearest(codes, codes.filter("id % 100 = 0"), 10)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), 20)
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document also stand in later ones, and a digest of the others."""
+    docs = _read(spark, folder, "documents")
+    return repeated_lines.kept_lines(docs, repeated_lines.keep_bitmaps(docs)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents, checked with the line breaks of every other document deleted."""
+    text = F.col("text").cast("string")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace(text, F.lit("\n"), F.lit(""))) \
+        .otherwise(text)
+    before = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    rows = _read(spark, folder, "documents").select(
+        F.col("source").alias("group"), F.col("doc_id").alias("id"), merkle.row_digest(*before, text).alias("digest"),
+        merkle.row_digest(*before, changed).alias("claimed"))
+    return merkle.proofs(rows).withColumnRenamed("id", "doc_id")
