@@ -43,6 +43,13 @@ def raw_image(payload: Column) -> Column:
         F.when(~ok, F.lit("bad_frame")).alias("error"))
 
 
+def image_size(head: Column, payload_bytes: Column) -> Column:
+    """Struct(height, width) of a raw payload, from its first six bytes and its length; null for a bad frame."""
+    h, w, c = _u16(head, 1), _u16(head, 3), _u16(head, 5)
+    ok = (payload_bytes >= 6) & (c == 3) & (payload_bytes - 6 == h.cast("bigint") * w * c)
+    return F.when(ok, F.struct(h.alias("height"), w.alias("width")))
+
+
 def raw_payload(height: Column, width: Column, channels: Column, data: Column) -> Column:
     """Raw payload: 6 header bytes (big-endian u16 height, width, channels) then pixels."""
     def be16(x: Column) -> Column:
@@ -143,14 +150,30 @@ def background_columns(backgrounds: DataFrame) -> DataFrame:
         F.lit(True).alias("bg_present"))
 
 
-def attach_background(images: DataFrame, backgrounds: DataFrame) -> DataFrame:
+# Backgrounds of up to this size in all are broadcast.
+BROADCAST_BYTES = 32 << 20
+# Larger ones are repeated for so many parts of each camera's frames.
+PARTS = 32
+
+
+def attach_background(images: DataFrame, backgrounds: DataFrame,
+                      broadcast_bytes: int | None = None) -> DataFrame:
     """Pair each frame with its camera's background and tell whether it fits.
 
-    A left join on the exact camera id. The backgrounds side holds one small
-    image per camera; adaptive execution broadcasts it when its measured size
-    allows and otherwise splits skewed cameras of the frame side.
+    A left join on the exact camera id. The backgrounds are measured first: up
+    to `broadcast_bytes` they are broadcast, so no pixels of frames are moved.
+    Beyond, each camera's frames are dealt over parts and its background is
+    repeated for each part, so no task gets all frames of a busy camera.
     """
-    j = images.join(background_columns(backgrounds), "camera_id", "left")
+    saved = background_columns(backgrounds)
+    size = saved.select(F.sum(F.coalesce(F.octet_length("bg_data"), F.lit(0)) + 100)).first()[0] or 0
+    if size <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
+        j = images.join(F.broadcast(saved), "camera_id", "left")
+    else:
+        narrow = [c for c, kind in images.dtypes if kind != "binary"]
+        parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))
+        j = (images.withColumn("_part", F.pmod(F.xxhash64(*narrow), F.lit(PARTS)))
+             .join(saved.withColumn("_part", parts), ["camera_id", "_part"], "left").drop("_part"))
     fits = (F.col("error").isNull() & F.col("bg_present").isNotNull()
             & (F.col("bg_channels") == 1) & (F.col("bg_height") == F.col("height"))
             & (F.col("bg_width") == F.col("width"))

@@ -46,7 +46,8 @@ def parse_records(records: DataFrame, with_payload: bool = True) -> DataFrame:
     Adds camera_id, ts_value (the message's timestamp number), frame_id,
     event_time, frame_rate, payload, movement, movement_kind and reason
     (null for records that decode). Jobs that need no pixels ask for no payload,
-    which is then checked but not decoded.
+    which is then checked but not decoded. Its length, payload_bytes, and its
+    first six bytes, head, are there in any case.
     """
     text = F.col("value").cast("string")
     r = records.select("*", camera_of(F.col("key")).alias("camera_id"),
@@ -103,6 +104,10 @@ def parse_records(records: DataFrame, with_payload: bool = True) -> DataFrame:
         F.timestamp_micros(micros).alias("event_time"),
         frame_rate.alias("frame_rate"),
         *([F.when(reason.isNull(), F.unbase64(fb)).alias("payload")] if with_payload else []),
+        # Four characters stand for three bytes; each `=` at the end for one less.
+        F.when(reason.isNull(), F.length(fb) / 4 * 3 - F.length(fb) + F.length(F.rtrim(fb, F.lit("="))))
+        .cast("bigint").alias("payload_bytes"),
+        F.when(reason.isNull(), F.unbase64(F.substring(fb, 1, 8))).alias("head"),
         movement.alias("movement"),
         F.when(F.col("_is_object"), movement_kind).alias("movement_kind"),
     )
@@ -125,14 +130,36 @@ def quarantine_records(records: DataFrame) -> DataFrame:
             .select("partition", "offset", "camera_id", "reason", "timestamp"))
 
 
+def index_records(records: DataFrame) -> DataFrame:
+    """Every record parsed once, into a narrow table without payloads.
+
+    Jobs choose records by this table and then read only the payloads they need,
+    with `with_payloads`.
+    """
+    columns = [c for c in DECODED_COLUMNS if c != "payload"]
+    return cut_lineage(parse_records(records, with_payload=False)
+                       .select(*columns, "reason", "timestamp", "payload_bytes", "head"))
+
+
+def with_payloads(chosen: DataFrame, records: DataFrame) -> DataFrame:
+    """Chosen rows of an index with the payloads of their records.
+
+    Payloads of other records are not decoded. A small choice is broadcast, so
+    the records stay where they are; for a large one Spark filters them by
+    partition and offset before they are moved.
+    """
+    payload = F.unbase64(F.variant_get(F.parse_json(F.col("value").cast("string")), "$.frame_bytes", "string"))
+    return (chosen.join(records.select("partition", "offset", "value"), ["partition", "offset"])
+            .select(*chosen.columns, payload.alias("payload")))
+
+
 def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decoded messages without their payload, and quarantined rejects, of the same records.
 
     The records are parsed once, into a narrow table that both results read.
     """
-    columns = [c for c in DECODED_COLUMNS if c != "payload"]
-    parsed = cut_lineage(parse_records(records, with_payload=False).select(*columns, "reason", "timestamp"))
-    return (parsed.where(F.col("reason").isNull()).select(*columns),
+    parsed = index_records(records)
+    return (parsed.where(F.col("reason").isNull()).drop("reason", "timestamp"),
             parsed.where(F.col("reason").isNotNull())
             .select("partition", "offset", "camera_id", "reason", "timestamp"))
 
@@ -161,6 +188,19 @@ def _copies(records: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+def first_copies(records: DataFrame) -> DataFrame:
+    """The first copy delivered of each decodable message, without its payload.
+
+    Messages are grouped by the digest of their bytes, combined on the map side.
+    """
+    parsed = parse_records(_with_digest(records), with_payload=False).where(F.col("reason").isNull())
+    same = ["frame_id", "event_time", "payload_bytes", "head"]  # functions of the bytes
+    return (parsed.groupBy(*COPY_KEY)
+            .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
+                 *[F.any_value(c).alias(c) for c in same])
+            .select("first.partition", "first.offset", "camera_id", *same))
+
+
 def dedupe_frame_records(records: DataFrame) -> DataFrame:
     """Decoded messages with resent copies removed, keeping the first copy delivered.
 
@@ -192,8 +232,8 @@ def describe_frames(records: DataFrame) -> DataFrame:
     """One line per decoded message with its id, rate, time and payload size."""
     from framewise.functions.text import plain_double
 
-    parsed = parse_records(records).where(F.col("reason").isNull())
-    size = F.octet_length("payload").cast("bigint")
+    parsed = parse_records(records, with_payload=False).where(F.col("reason").isNull())
+    size = F.col("payload_bytes")
     rate = F.coalesce(plain_double(F.col("frame_rate")), F.lit("None"))
     text = F.format_string("Received Frame %d (fps=%s) at %s with shape (%d,)",
                            F.col("frame_id"), rate, plain_double(F.col("ts_value")), size)

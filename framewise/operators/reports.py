@@ -311,7 +311,9 @@ def format_sessions(sessions: DataFrame, gap: int = 60, cap: int = 120) -> DataF
 
 def motion_anomalies(frames: DataFrame, z_limit: float = 3.5, rare_hour_share: float = 0.01,
                      accuracy: int = 1000) -> DataFrame:
-    """Capped sessions that are unusual for their camera.
+    """Motion sessions that are unusual for their camera.
+
+    Sessions are not capped, so an event of many minutes stands out.
 
     A session is flagged when its duration is far from the camera's own
     typical duration (robust z-score: distance from the median in units of
@@ -321,7 +323,7 @@ def motion_anomalies(frames: DataFrame, z_limit: float = 3.5, rare_hour_share: f
     statistics are small aggregates joined back to the sessions.
     """
     sampled = sample_camera_frames(frames)
-    sess = S.sessionize_capped(sampled)
+    sess = S.gap_sessions(sampled)
     med = sess.groupBy("camera_id").agg(
         F.percentile_approx("duration", 0.5, accuracy).alias("median_duration"),
         F.count(F.lit(1)).alias("camera_sessions"))

@@ -62,25 +62,22 @@ def flag_sessions_batch(spark: SparkSession, folder: str) -> DataFrame:
     return _write(sessions, f"{out}/sessions")
 
 
-def sampled_detections(records: DataFrame, bgs: DataFrame, with_regions: bool = False,
-                       threshold: int = 25, ksize: int = 21, min_area: float = 500.0) -> DataFrame:
-    """Sampled frames of the pixel consumer with changed_pixels, movement and error.
+def sampled_images(records: DataFrame, good: DataFrame) -> DataFrame:
+    """The sampled frames among decoded messages `good`, read as images.
 
-    Sampling happens before any pixel work; only the sampled frames' payloads
-    are decoded and compared with their camera's background.
+    Frames are chosen by their narrow columns first; only the chosen ones'
+    payloads are then decoded.
     """
-    good = M.decode_frame_records(records)
-    sampled = sample_records(good, ["movement", "payload"])
-    images = FR.decode_frames(sampled)
-    return FR.detect_motion(images, bgs, threshold, ksize, min_area, with_regions=with_regions)
+    return FR.decode_frames(M.with_payloads(sample_records(good, ["movement"]), records))
 
 
 def pixel_detections_table(spark: SparkSession, folder: str, out: str,
                            with_regions: bool = False) -> DataFrame:
     """Write the sampled detections (and quarantine) of the pixel consumer, return detections."""
     records = frame_records(spark, folder)
-    _write(M.quarantine_records(records), f"{out}/quarantine")
-    det = sampled_detections(records, backgrounds(spark, folder), with_regions=with_regions)
+    good, bad = M.split_records(records)
+    _write(bad, f"{out}/quarantine")
+    det = FR.detect_motion(sampled_images(records, good), backgrounds(spark, folder), with_regions=with_regions)
     cols = DETECTION_COLUMNS + (["regions", "height", "width"] if with_regions else [])
     return _write(det.select(*cols), f"{out}/detections")
 

@@ -57,7 +57,7 @@ def late_frame_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def camera_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Per camera of the topic: records, rejects, time range, rates, runs and frame size."""
-    parsed = M.parse_records(frame_records(spark, folder))
+    parsed = M.index_records(frame_records(spark, folder))
     per = (parsed.groupBy("camera_id")
            .agg(F.count(F.lit(1)).alias("records"),
                 F.count_if(F.col("reason").isNotNull()).alias("rejected"),
@@ -67,9 +67,9 @@ def camera_catalog(spark: SparkSession, folder: str) -> DataFrame:
                 F.max(F.when(F.col("reason").isNull(), F.col("frame_rate"))).alias("max_rate"),
                 F.count_distinct(F.when((F.col("reason").isNull()) & (F.col("frame_id") == 0),
                                         F.col("event_time"))).alias("runs")))
-    images = FR.decode_frames(parsed.where(F.col("reason").isNull()).select(*M.DECODED_COLUMNS))
-    sizes = (images.where(F.col("error").isNull())
-             .groupBy("camera_id", "height", "width").agg(F.count(F.lit(1)).alias("n"))
+    sizes = (parsed.select("camera_id", FR.image_size(F.col("head"), F.col("payload_bytes")).alias("size"))
+             .where(F.col("size").isNotNull())
+             .groupBy("camera_id", "size.height", "size.width").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("camera_id")
              .agg(F.max(F.struct("n", "height", "width")).alias("best")))
     return (per.join(sizes, "camera_id", "left")

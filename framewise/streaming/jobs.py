@@ -118,14 +118,15 @@ def follow(running: list[tuple[StreamingQuery, Callable[[list], None] | None]],
     each once. When one query fails, the others are stopped and its error is raised.
     """
     end = None if seconds is None else time.monotonic() + seconds
-    seen: set[tuple] = set()
+    last: dict = {}  # per query, batch and time of the latest progress that was reported
 
     def look() -> None:
         for q, report in running:
-            new = [p for p in q.recentProgress if (q.runId, p["timestamp"], p["batchId"]) not in seen]
-            seen.update((q.runId, p["timestamp"], p["batchId"]) for p in new)
-            if new and report:
-                report(new)
+            new = [p for p in q.recentProgress if (p["batchId"], p["timestamp"]) > last.get(q.runId, (-1, ""))]
+            if new:
+                last[q.runId] = new[-1]["batchId"], new[-1]["timestamp"]
+                if report:
+                    report(new)
 
     active = [q for q, _ in running]
     try:

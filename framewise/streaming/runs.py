@@ -18,7 +18,7 @@ from framewise.operators import messages as M
 from framewise.streaming import jobs as J
 
 
-def _metrics(spark: SparkSession, path: str) -> Callable[[list], None]:
+def metrics_report(spark: SparkSession, path: str) -> Callable[[list], None]:
     """Appends one row per finished micro-batch to the table at `path`."""
     def report(progress: list) -> None:
         rows = [(int(p["batchId"]), int(p.get("numInputRows", 0) or 0),
@@ -70,7 +70,7 @@ def _run_all(spark: SparkSession, tables: dict[str, DataFrame], out: str, second
     otherwise they take in what arrives during that time.
     """
     J.follow([(J.start_append(df, f"{out}/{name}", f"{out}/_checkpoints/{name}", seconds is None, partition_by),
-               _metrics(spark, f"{out}/metrics/{name}")) for name, df in tables.items()], seconds)
+               metrics_report(spark, f"{out}/metrics/{name}")) for name, df in tables.items()], seconds)
     return [spark.read.schema(df.schema).parquet(f"{out}/{name}") for name, df in tables.items()]
 
 
@@ -110,7 +110,7 @@ def run_stream_session_counters(spark: SparkSession, feed: str, out: str,
     sessions = sessions.observe("sessions", F.count(F.lit(1)).alias("sessions_processed"),
                                 F.coalesce(F.sum("events_processed"), F.lit(0))
                                 .alias("events_processed"))
-    metrics, counters = _metrics(spark, f"{out}/metrics/sessions"), _counters(spark, f"{out}/counters")
+    metrics, counters = metrics_report(spark, f"{out}/metrics/sessions"), _counters(spark, f"{out}/counters")
 
     def report(progress: list) -> None:
         metrics(progress)
