@@ -77,6 +77,14 @@ def clip_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return S.sessionize_until_still(usable, 30, policy="until_still")
 
 
+def clip_messages(c: DataFrame) -> DataFrame:
+    """Every frame of the clips as a half-size frame message: path, frame_id, key, value."""
+    half = halved_clip_frames(c)
+    payload = FR.raw_payload(F.col("height"), F.col("width"), F.col("nChannels"), F.col("data"))
+    return M.encode_messages(half.select("path", "camera_id", "frame_id", "event_time", "frame_rate", payload.alias("payload"),
+                                         F.lit(None).cast("boolean").alias("movement")), id_cols=("path", "frame_id"))
+
+
 def publish(c: DataFrame, out: str, max_bytes: int = M.MAX_RECORD_BYTES) -> tuple[DataFrame, DataFrame]:
     """Publish clips as half-size raw frames; returns the sent records and the saved backgrounds.
 
@@ -88,11 +96,7 @@ def publish(c: DataFrame, out: str, max_bytes: int = M.MAX_RECORD_BYTES) -> tupl
     spark = c.sparkSession
     c.where(~C.usable_rate()).select("path", "camera_id", "frame_rate") \
         .write.parquet(f"{out}/unusable_clips")
-    half = halved_clip_frames(c.where(C.usable_rate()))
-    payload = FR.raw_payload(F.col("height"), F.col("width"), F.col("nChannels"), F.col("data"))
-    msgs = half.select("path", "camera_id", "frame_id", "event_time", "frame_rate",
-                       payload.alias("payload"), F.lit(None).cast("boolean").alias("movement"))
-    records = M.encode_messages(msgs, id_cols=("path", "frame_id")) \
+    records = clip_messages(c.where(C.usable_rate())) \
         .withColumn("status", F.when(F.octet_length("value") > max_bytes, "oversize").otherwise("sent"))
     records.write.partitionBy("status").parquet(f"{out}/records")
     save_backgrounds(C.captured_backgrounds(c), f"{out}/backgrounds")

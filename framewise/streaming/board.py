@@ -1,14 +1,12 @@
 """A live board of the cameras, kept by a flag consumer that runs on.
 
 The board has one row per camera. Each micro-batch of records is reduced to a
-row per camera and merged into the last board, which is written as a new folder
-named after the batch. A batch that is repeated after a crash finds its board
-there and changes nothing.
+row per camera and merged into the last board, which is written as a new table.
+A batch that is repeated after a crash finds its board there and changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 from framewise.operators import messages as M
 from framewise.operators.reports import format_sessions
 from framewise.streaming import jobs as J
+from framewise.streaming.batches import BatchTable
 from framewise.streaming.runs import metrics_report
 from framewise.streaming.sessionizer import SESSION_SCHEMA
 
@@ -26,16 +25,6 @@ STATUS = ("camera_id string, records long, rejected long, "
           "latest struct<event_time: timestamp, frame_id: long, partition: int, offset: long, moving: boolean>")
 
 
-def _boards(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """Batch id and folder of every complete board below `path`, in order."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath() for s in fs.listStatus(root)] if fs.exists(root) else []
-    return sorted((int(p.getName().split("-")[1]), p.toString()) for p in names
-                  if p.getName().startswith("batch-") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
-
-
 def _status(parsed: DataFrame) -> DataFrame:
     """Parsed records as one row per camera."""
     good = F.col("reason").isNull() & F.col("event_time").isNotNull()
@@ -44,28 +33,15 @@ def _status(parsed: DataFrame) -> DataFrame:
                                            F.max(F.when(good, frame)).alias("latest"))
 
 
-class BoardSink:
-    """Merges micro-batches of parsed records into the board below `path`."""
+def board_table(spark: SparkSession, out: str) -> BatchTable:
+    return BatchTable(spark, f"{out}/board", STATUS, KEPT)
 
-    def __init__(self, path: str):
-        self.path, self.own = path, []
 
-    def __call__(self, parsed: DataFrame, batch_id: int) -> None:
-        spark = parsed.sparkSession
-        boards = _boards(spark, self.path)
-        if boards and boards[-1][0] >= batch_id:
-            return
-        status = _status(parsed)
-        if boards:
-            status = spark.read.schema(STATUS).parquet(boards[-1][1]).unionByName(status).groupBy("camera_id").agg(
-                F.sum("records").alias("records"), F.sum("rejected").alias("rejected"), F.max("latest").alias("latest"))
-        folder = f"{self.path}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        status.write.parquet(folder)
-        self.own.append(folder)
-        for old in self.own[:-KEPT]:  # made by this run
-            old_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
-            old_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old_path, True)
-        self.own = self.own[-KEPT:]
+def update_board(table: BatchTable, parsed: DataFrame, batch: int) -> None:
+    """Merge a micro-batch of parsed records into the last board."""
+    merged = table.latest(before=batch).unionByName(_status(parsed)).groupBy("camera_id").agg(
+        F.sum("records").alias("records"), F.sum("rejected").alias("rejected"), F.max("latest").alias("latest"))
+    table.write(merged, batch)
 
 
 def read_board(spark: SparkSession, out: str) -> DataFrame:
@@ -74,8 +50,7 @@ def read_board(spark: SparkSession, out: str) -> DataFrame:
     One row per camera: records, rejected, last_time and moving of its latest
     frame, and sessions, the number of its closed sessions so far.
     """
-    boards = _boards(spark, f"{out}/board")
-    status = spark.read.schema(STATUS).parquet(boards[-1][1]) if boards else spark.createDataFrame([], STATUS)
+    status = board_table(spark, out).latest()
     closed = spark.read.schema(SESSION_SCHEMA).parquet(f"{out}/sessions").groupBy("camera_id").agg(F.count("*").alias("sessions"))
     return status.join(closed, "camera_id", "left").select(
         "camera_id", "records", "rejected", F.col("latest.event_time").alias("last_time"),
@@ -123,7 +98,8 @@ def run_live_board(spark: SparkSession, feed: str | None, out: str, delay: str =
     rejected = J.start_append(M.quarantine_records(records), f"{out}/quarantine", f"{out}/_checkpoints/quarantine", available_now)
     parsed = M.parse_records(records, with_payload=False).select(
         "camera_id", "reason", "event_time", "frame_id", "partition", "offset", "movement")
-    board = parsed.writeStream.foreachBatch(BoardSink(f"{out}/board")).option("checkpointLocation", f"{out}/_checkpoints/board")
+    table = board_table(spark, out)
+    board = parsed.writeStream.foreachBatch(lambda rows, batch: update_board(table, rows, batch)).option("checkpointLocation", f"{out}/_checkpoints/board")
     board = (board.trigger(availableNow=True) if available_now else board.trigger(processingTime="1 second")).start()
     J.follow([(sessions, report), (rejected, None), (board, None)], seconds)
     return read_board(spark, out)

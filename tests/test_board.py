@@ -30,25 +30,23 @@ def test_board_goes_on_after_a_restart(spark, scratch):
 
 
 def test_a_repeated_batch_changes_nothing(spark, scratch):
-    sink = B.BoardSink(f"{scratch}/board")
     batches = [M.parse_records(spark.createDataFrame([record(i, i), record(10 + i, i, b"no")], J.RECORD_SCHEMA), with_payload=False)
                for i in range(3)]
     for i, batch in enumerate(batches):
-        sink(batch, i)
+        B.update_board(B.board_table(spark, scratch), batch, i)
     # A run that was killed in the middle of writing leaves a folder that isn't complete.
     os.makedirs(f"{scratch}/board/batch-3-dead")
-    again = B.BoardSink(f"{scratch}/board")
-    again(batches[2], 2)
-    last = B._boards(spark, f"{scratch}/board")[-1]
-    assert last[0] == 2
-    (row,) = spark.read.schema(B.STATUS).parquet(last[1]).collect()
+    B.update_board(B.board_table(spark, scratch), batches[2], 2)
+    assert [b for b, _ in B.board_table(spark, scratch).batches()] == [0, 1, 2]
+    (row,) = B.board_table(spark, scratch).latest().collect()
     assert (row.records, row.rejected, row.latest.offset) == (6, 3, 2)
 
 
 def test_old_boards_of_a_run_are_removed(spark, scratch, monkeypatch):
     monkeypatch.setattr(B, "KEPT", 2)
-    sink = B.BoardSink(f"{scratch}/board")
+    table = B.board_table(spark, scratch)
     one = M.parse_records(spark.createDataFrame([record(0, 0)], J.RECORD_SCHEMA), with_payload=False)
     for i in range(4):
-        sink(one, i)
-    assert [b for b, _ in B._boards(spark, f"{scratch}/board")] == [2, 3]
+        B.update_board(table, one, i)
+    assert [b for b, _ in table.batches()] == [2, 3]
+    assert table.latest().first().records == 4
