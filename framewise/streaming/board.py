@@ -16,7 +16,7 @@ from framewise.operators import messages as M
 from framewise.operators.reports import format_sessions
 from framewise.streaming import jobs as J
 from framewise.streaming.batches import BatchTable
-from framewise.streaming.runs import metrics_report
+from framewise.streaming.runs import metrics_report, start_late_count
 from framewise.streaming.sessionizer import SESSION_SCHEMA
 
 # Boards that stay readable after newer ones were written.
@@ -66,7 +66,7 @@ def run_live_board(spark: SparkSession, feed: str | None, out: str, delay: str =
     Sessions are appended to `out/sessions` as they close and each is announced
     once, by its sentence. Rejected records go to `out/quarantine` with a
     reason. `read_board` gives the board at any time, also from another program.
-    Records behind the watermark are counted per batch in `out/metrics/sessions`.
+    Records behind the watermark are counted in `out/totals/lateness`.
 
     Without `seconds` the run ends once everything there is has been read;
     otherwise it takes in new records for that time (`math.inf`: until its
@@ -101,5 +101,6 @@ def run_live_board(spark: SparkSession, feed: str | None, out: str, delay: str =
     table = board_table(spark, out)
     board = parsed.writeStream.foreachBatch(lambda rows, batch: update_board(table, rows, batch)).option("checkpointLocation", f"{out}/_checkpoints/board")
     board = (board.trigger(availableNow=True) if available_now else board.trigger(processingTime="1 second")).start()
-    J.follow([(sessions, report), (rejected, None), (board, None)], seconds)
+    late = start_late_count(parsed.where("reason is null"), delay, out, available_now)
+    J.follow([(sessions, report), (rejected, None), (board, None), (late, None)], seconds)
     return read_board(spark, out)

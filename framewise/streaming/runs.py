@@ -1,21 +1,23 @@
 """Runnable streaming jobs: source folder or topic in, tables and metrics out.
 
 Each run appends its output to Parquet tables under `out` with checkpoints
-under `out/_checkpoints`, records the per-batch progress (input rows and
-rows dropped behind the watermark) in `out/metrics`, and returns the output
-tables. Running again with the same `out` resumes from the checkpoints.
+under `out/_checkpoints`, records the per-batch progress that Spark reports in
+`out/metrics`, and returns the output tables. Frames that come behind the
+watermark are counted in `out/totals/lateness`, which a crash doesn't harm. Running again with the same `out` resumes from the checkpoints.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from framewise.operators import messages as M
 from framewise.streaming import jobs as J
+from framewise.streaming import totals as T
+from framewise.streaming.sessionizer import SESSION_SCHEMA
 
 
 def metrics_report(spark: SparkSession, path: str) -> Callable[[list], None]:
@@ -30,47 +32,42 @@ def metrics_report(spark: SparkSession, path: str) -> Callable[[list], None]:
     return report
 
 
-def _as_dict(row) -> dict:
-    if row is None:
-        return {}
-    return row.asDict() if hasattr(row, "asDict") else dict(row)
+COUNTERS = ["events_received", "events_processed", "sessions_processed"]
 
 
-COUNTERS = ["events_received", "events_processed", "sessions_processed"]
+def read_counters(spark: SparkSession, out: str) -> DataFrame:
+    """The consumer's counters so far, in one row: moving frames, frames in closed sessions, closed sessions."""
+    received = T.received(spark, out).latest().agg(F.coalesce(F.max("events_received"), F.lit(0)).alias("events_received"))
+    closed = spark.read.schema(SESSION_SCHEMA).parquet(f"{out}/sessions").agg(
+        F.coalesce(F.sum("events_processed"), F.lit(0)).alias("events_processed"), F.count("*").alias("sessions_processed"))
+    return received.join(closed)  # a row each
 
 
-def _counters(spark: SparkSession, path: str) -> Callable[[list], None]:
-    """Appends running totals to the table at `path`, going on from the totals it already holds."""
-    try:
-        last = spark.read.parquet(path).orderBy(F.desc("batch_id"), *map(F.desc, COUNTERS)).first()
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        last = None
-    totals = [last[c] if last else 0 for c in COUNTERS]
+def start_totals(rows: DataFrame, add: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start to add up a stream's rows, batch by batch."""
+    w = rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")).start()
 
-    def report(progress: list) -> None:
-        rows = []
-        for p in progress:
-            seen = p.get("observedMetrics") or {}
-            found = _as_dict(seen.get("received")) | _as_dict(seen.get("sessions"))
-            totals[:] = [t + int(found.get(c, 0) or 0) for t, c in zip(totals, COUNTERS)]
-            rows.append((int(p["batchId"]), *totals))
-        (spark.createDataFrame(rows, "batch_id long, " + ", ".join(f"{c} long" for c in COUNTERS))
-         .coalesce(1).write.mode("append").parquet(path))
 
-    return report
+def start_late_count(frames: DataFrame, delay: str, out: str, available_now: bool = True) -> StreamingQuery:
+    """Start to count the frames that come behind the watermark; `totals.lateness` gives the result."""
+    return start_totals(frames.select("event_time"), T.count_late(T.lateness(frames.sparkSession, out), delay),
+                        f"{out}/_checkpoints/lateness", available_now)
 
 
 def _run_all(spark: SparkSession, tables: dict[str, DataFrame], out: str, seconds: float | None = None,
-             partition_by: list[str] | None = None) -> list[DataFrame]:
+             partition_by: list[str] | None = None, timed: DataFrame | None = None, delay: str = "0 seconds") -> list[DataFrame]:
     """Append several streams to their tables at the same time.
 
     Without `seconds` they end once everything there is has been read;
-    otherwise they take in what arrives during that time.
+    otherwise they take in what arrives during that time. Rows of `timed` that
+    come behind the watermark are counted.
     """
-    J.follow([(J.start_append(df, f"{out}/{name}", f"{out}/_checkpoints/{name}", seconds is None, partition_by),
-               metrics_report(spark, f"{out}/metrics/{name}")) for name, df in tables.items()], seconds)
+    running = [(J.start_append(df, f"{out}/{name}", f"{out}/_checkpoints/{name}", seconds is None, partition_by),
+                metrics_report(spark, f"{out}/metrics/{name}")) for name, df in tables.items()]
+    if timed is not None:
+        running.append((start_late_count(timed, delay, out, seconds is None), None))
+    J.follow(running, seconds)
     return [spark.read.schema(df.schema).parquet(f"{out}/{name}") for name, df in tables.items()]
 
 
@@ -82,41 +79,38 @@ def run_stream_sample_latest(spark: SparkSession, feed: str, out: str,
                              delay: str = "0 seconds") -> DataFrame:
     """Sample an edge-device frame feed per camera and second."""
     frames = J.file_stream(spark, feed, J.CAMERA_FRAME_SCHEMA)
-    return _run(spark, J.stream_sample_latest(frames, delay), out, "samples")
+    return _run(spark, J.stream_sample_latest(frames, delay), out, "samples", timed=frames, delay=delay)
 
 
 def run_stream_sessions(spark: SparkSession, feed: str, out: str, policy: str,
                         delay: str = "0 seconds") -> DataFrame:
     """Sessions of an edge-device frame feed under one policy."""
     frames = J.file_stream(spark, feed, J.CAMERA_FRAME_SCHEMA)
-    return _run(spark, J.stream_sessions(frames, policy, delay), out, "sessions")
+    return _run(spark, J.stream_sessions(frames, policy, delay), out, "sessions", timed=frames, delay=delay)
 
 
 def run_stream_session_counters(spark: SparkSession, feed: str, out: str,
                                 delay: str = "0 seconds") -> DataFrame:
     """Capped sessions of a frame feed with the consumer's counters as running totals.
 
-    The counters are observed per micro-batch and appended to `out/counters`
-    while the stream runs, one row per batch; the last row holds the totals. A
-    restart goes on from them.
+    While the stream runs, the totals are appended to `out/counters`; the last
+    row holds those at the end. They are counted from the written rows, so a
+    restart goes on from them, also after a crash.
     """
     frames = J.file_stream(spark, feed, J.CAMERA_FRAME_SCHEMA)
-    sampled = J.stream_sample_latest(frames, delay, keep_window_time=True)
-    sampled = sampled.observe("received", F.count_if(F.col("movement") == F.lit(True))
-                              .alias("events_received"))
-    from framewise.streaming.sessionizer import sessionize_stream
-
-    sessions = sessionize_stream(sampled, "capped", 60, 120)
-    sessions = sessions.observe("sessions", F.count(F.lit(1)).alias("sessions_processed"),
-                                F.coalesce(F.sum("events_processed"), F.lit(0))
-                                .alias("events_processed"))
-    metrics, counters = metrics_report(spark, f"{out}/metrics/sessions"), _counters(spark, f"{out}/counters")
 
     def report(progress: list) -> None:
         metrics(progress)
-        counters(progress)
-
-    J.follow([(J.start_append(sessions, f"{out}/sessions", f"{out}/_checkpoints/sessions"), report)])
+        read_counters(spark, out).select(F.lit(int(progress[-1]["batchId"])).cast("long").alias("batch_id"), *COUNTERS) \
+            .coalesce(1).write.mode("append").parquet(f"{out}/counters")
+
+    metrics = metrics_report(spark, f"{out}/metrics/sessions")
+    received = start_totals(J.stream_sample_latest(frames, delay), T.count_received(T.received(spark, out)),
+                            f"{out}/_checkpoints/received")
+    sessions = J.start_append(J.stream_sessions(frames, "capped", delay), f"{out}/sessions", f"{out}/_checkpoints/sessions")
+    J.follow([(received, None), (start_late_count(frames, delay, out), None), (sessions, report)])
+    read_counters(spark, out).select(F.lit(None).cast("long").alias("batch_id"), *COUNTERS) \
+        .coalesce(1).write.mode("append").parquet(f"{out}/counters")
     return spark.read.parquet(f"{out}/counters")
 
 
@@ -134,7 +128,8 @@ def run_flag_sessions_stream(spark: SparkSession, feed: str | None, out: str,
     records = J.read_frame_stream(spark, topic, servers=servers, path=feed, files_per_trigger=files_per_trigger,
                                   offsets_per_trigger=offsets_per_trigger)
     return _run_all(spark, {"sessions": J.flag_sessions_stream(records, delay, gap, cap),
-                            "quarantine": M.quarantine_records(records)}, out, seconds)[0]
+                            "quarantine": M.quarantine_records(records)}, out, seconds,
+                    timed=M.decode_frame_records(records, with_payload=False), delay=delay)[0]
 
 
 def run_pixel_sessions_stream(spark: SparkSession, feed: str | None, backgrounds: DataFrame,
@@ -152,7 +147,8 @@ def run_pixel_sessions_stream(spark: SparkSession, feed: str | None, backgrounds
     records = J.read_frame_stream(spark, topic, servers=servers, path=feed, files_per_trigger=files_per_trigger,
                                   offsets_per_trigger=offsets_per_trigger)
     return _run_all(spark, {"sessions": J.pixel_sessions_stream(records, bgs, delay, gap),
-                            "quarantine": M.quarantine_records(records)}, out, seconds)[0]
+                            "quarantine": M.quarantine_records(records)}, out, seconds,
+                    timed=M.decode_frame_records(records, with_payload=False), delay=delay)[0]
 
 
 def run_land_decoded_frames(spark: SparkSession, feed: str | None, out: str,

@@ -41,6 +41,34 @@ def test_counters_go_on_after_a_restart(spark, scratch):
     put(spark, feed, 6, [("z", 0, at(10**6), 1.0, False)], J.CAMERA_FRAME_SCHEMA)
     counters = R.run_stream_session_counters(spark, feed, out)
     assert max(tuple(r)[1:] for r in counters.collect()) == (30, 30, 6)
+    assert tuple(R.read_counters(spark, out).first()) == (30, 30, 6)
+
+
+def test_totals_survive_a_kill(spark, scratch):
+    """A batch that was written but not committed is repeated, and one that was never reported is counted all the same."""
+    from framewise.streaming import totals as T
+
+    frames = [spark.createDataFrame([("a", i, at(t), 1.0, True) for i, t in enumerate(times)], J.CAMERA_FRAME_SCHEMA)
+              for times in ([0, 1, 10], [3, 8.5, 9.2, 12], [8.999, 9.0, 30])]
+    for batch in (0, 1, 1, 2, 2):
+        # Each repetition belongs to a new run.
+        T.count_late(T.lateness(spark, scratch), "1 second")(frames[batch], batch)
+        T.count_received(T.received(spark, scratch))(frames[batch], batch)
+    # Watermarks: none, 9 and 11 seconds; the second of 8.5 ends at 9.
+    assert tuple(T.lateness(spark, scratch).latest().first()) == (10, 4, START.timestamp() * 1e6 + 30e6)
+    assert T.received(spark, scratch).latest().first().events_received == 10
+
+
+def test_late_frames_of_a_run_are_counted(spark, scratch):
+    """Each file is a batch. Spark itself drops the later one of both late frames."""
+    from framewise.streaming import totals as T
+
+    feed, out = f"{scratch}/feed", f"{scratch}/out"
+    for k, times in enumerate(([0, 100], [50, 99, 100, 101, 300], [299, 298, 10, 400])):
+        put(spark, feed, k, [("a", i, at(t), 1.0, True) for i, t in enumerate(times)], J.CAMERA_FRAME_SCHEMA)
+    R.run_stream_sample_latest(spark, feed, out, "2 seconds")
+    dropped = spark.read.parquet(f"{out}/metrics/samples").agg({"dropped_by_watermark": "sum"}).first()[0]
+    assert (T.lateness(spark, out).latest().first().late, dropped) == (2, 1)
 
 
 def record(offset: int, second: float, value: bytes | None = None) -> tuple:
