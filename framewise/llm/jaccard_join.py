@@ -2,22 +2,24 @@
 
 Prefix filter: if two sets share at least three quarters of their union, then
 in any order of all shingles, common to all sets, they share one of their
-first ``n // 4 + 1`` shingles. Documents whose sets are equal have the same
-size and the same prefix, so they form one group that is compared once and
-expanded at the end.
+first ``n // 4 + 1`` shingles. Documents with the same size and the same prefix
+form one group: as far as this filter can tell they are alike, so groups are
+indexed and paired, and only then expanded to their members. Members with equal
+sets form a class and are compared as one.
 
 Steps:
 
-1. reduce each text to its set of shingles and collapse equal sets to a class;
-2. order shingles: rare ones by their hash, the most frequent ones last, by
+1. order shingles: rare ones by their hash, the most frequent ones last, by
    frequency. The order only saves work, results do not depend on it;
-3. bring classes together that share a prefix shingle, and compare each with
-   the smallest class there and, in a second turn, with a random one of another
-   component. A large family of near copies is linked by these comparisons,
-   without forming all its pairs;
-4. compare all remaining pairs that share a prefix shingle but aren't
-   connected yet. After this step no link between components is left out;
-5. follow links to the smallest document id.
+2. reduce each text to its set, and give it its class and its group;
+3. bring groups together that share a prefix shingle. Groups that have too few of
+   them in common for their sizes can't hold similar members;
+4. compare members with those of the smallest group there and, in a second turn,
+   with random ones of another component. A large family of near copies is
+   linked by these comparisons, without forming all its pairs;
+5. expand all remaining pairs of groups and compare their members, unless they
+   are connected already. After this step no link between components is left out;
+6. follow links to the smallest document id.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -31,6 +33,7 @@ from operator import add
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,12 +45,14 @@ WORDS = 5
 PERCENT = 75
 # At most so many frequent shingles are moved to the end of the order.
 FREQUENT = 1 << 19
-# Classes that a class is compared with before its remaining pairs.
-LEADERS = 6
+# Others that a class is compared with, in either turn, before its remaining pairs.
+LEADERS = 3
 # Cells of the bitmap that bounds what two sets can have in common.
 CELLS = 2048
-# Bits of the bitmap that tells which classes a pass over the texts is for.
+# Bits of the bitmap that tells which documents a pass over the texts is for.
 WANTED = 1 << 24
+# Marks the tokens that stand for a whole group; shingles are cut to 40 bits.
+OWN = 1 << 62
 # Members of a frequent shingle that are brought together in one group.
 GROUP = 4096
 
@@ -64,30 +69,67 @@ def _sets(data: np.ndarray, offsets: np.ndarray,
     new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
     hashes, text = hashes[new], text[new]
     begin = np.searchsorted(text, np.arange(len(offsets)))
-    total = np.concatenate([np.zeros(1, U64), np.cumsum(mix(hashes), dtype=np.uint64)])
     size = np.diff(begin)
-    return hashes, begin, size, mix(total[begin[1:]] - total[begin[:-1]] + size.astype(U64)).view(np.int64)
+    return hashes, begin, size, _range_hash(hashes, begin[:-1], size, size)
+
+
+def _range_hash(hashes: np.ndarray, begin: np.ndarray, length: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A hash of the set of `length` shingles from each position on, together with the size of the whole set."""
+    total = np.concatenate([np.zeros(1, U64), np.cumsum(mix(hashes), dtype=np.uint64)])
+    return mix(total[begin + length] - total[begin] + size.astype(U64)).view(np.int64)
+
+
+def _prefix_length(size: np.ndarray) -> np.ndarray:
+    return np.where(size > 0, size - -(-PERCENT * size // 100) + 1, 0)
+
+
+class Order:
+    """The order of all shingles: rare ones by hash, then the frequent ones `keys` by their `counts`."""
 
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.keys, self.counts = keys, counts
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[keys >> U64(44)] = True
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """Per document the size of its set of shingles, a hash of the set and the cells its shingles fall into.
+    def known(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of frequent shingles in `h`, and their counts."""
+        at = np.flatnonzero(self.maybe[h >> U64(44)])
+        if not len(self.keys):
+            return at[:0], self.counts
+        place = np.minimum(np.searchsorted(self.keys, h[at]), len(self.keys) - 1)
+        same = self.keys[place] == h[at]
+        return at[same], self.counts[place[same]]
 
-    A document without words has size 0 and no hash.
+    def __call__(self, h: np.ndarray) -> np.ndarray:
+        rank = h >> U64(1)
+        at, count = self.known(h)
+        rank[at] = (U64(1) << U64(63)) + (count.astype(U64) << U64(31)) + (h[at] >> U64(33))
+        return rank
+
+
+def shingle_sets(docs: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Per document the size of its set of shingles, its class and group, and the cells its shingles fall into.
+
+    The class is a hash of the set, the group one of its prefix and size. A
+    document without words has size 0 and neither.
     """
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = Order(*frequent.value)
         for batch in batches:
             data, offsets = utf8_column(batch.column(1))
             for i, j, part, at in pieces(data, offsets):
-                shingles, _, size, ident = _sets(part, at)
+                shingles, begin, size, ident = _sets(part, at, order)
+                group = _range_hash(shingles, begin[:-1], _prefix_length(size), size)
                 cells = np.zeros((len(size), CELLS), bool)
                 cells[np.repeat(np.arange(len(size)), size), (shingles % U64(CELLS)).astype(np.int64)] = True
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(i, j - i), pa.array(size.astype(np.int64)), pa.array(ident, mask=size == 0),
+                     pa.array(group, mask=size == 0),
                      pa.FixedSizeListArray.from_arrays(np.packbits(cells, axis=1).reshape(-1).view(np.int64), CELLS // 64)
                      .cast(pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "class", "cells"])
+                    ["doc_id", "n_shingles", "class", "group", "cells"])
 
-    return docs.mapInArrow(step, "doc_id long, n_shingles long, class long, cells array<long>")
+    return docs.mapInArrow(step, "doc_id long, n_shingles long, class long, group long, cells array<long>")
 
 
 def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -115,47 +157,36 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[by], top["n"].to_numpy(np.int64)[by]
 
 
-def _prefix_groups(docs: DataFrame, keys: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """Classes that share a prefix shingle: rows (token, class, lead), `lead` being the smallest class of a part.
+def _prefix_index(docs: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Groups that share a prefix shingle: rows (token, group, lead), `lead` being the smallest group of a part.
 
-    A frequent shingle is dealt over several parts, so no group outgrows a task.
-    Only such a shingle may come with a single class, as others can be in its
+    A frequent shingle is dealt over several parts, so none outgrows a task.
+    Only such a shingle may come with a single group, as others can be in its
     other parts.
     """
     n_buckets = buckets(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast((keys, counts))
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = shared.value
-        maybe = np.zeros(1 << 20, bool)
-        maybe[keys >> U64(44)] = True
-
-        def known(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            at = np.flatnonzero(maybe[h >> U64(44)])
-            place = np.minimum(np.searchsorted(keys, h[at]), max(len(keys) - 1, 0))
-            same = keys[place] == h[at] if len(keys) else np.zeros(0, bool)
-            return at[same], counts[place[same]] if len(keys) else counts[:0]
-
-        def order(h: np.ndarray) -> np.ndarray:
-            rank = h >> U64(1)
-            at, count = known(h)
-            rank[at] = (U64(1) << U64(63)) + (count.astype(U64) << U64(31)) + (h[at] >> U64(33))
-            return rank
-
+        order = Order(*frequent.value)
         for batch in batches:
             data, offsets = utf8_column(batch.column(1))
-            tokens, classes = [], []
+            tokens, groups = [], []
             for _, _, part, at in pieces(data, offsets):
-                h, begin, size, ident = _sets(part, at, order)
-                length = np.where(size > 0, size - -(-PERCENT * size // 100) + 1, 0)
+                h, begin, size, _ = _sets(part, at, order)
+                length = _prefix_length(size)
+                group = _range_hash(h, begin[:-1], length, size)
+                # Documents of one group have the same tokens.
+                first = np.zeros(len(size), bool)
+                first[np.unique(group, return_index=True)[1]] = True
+                length = np.where(first, length, 0)
                 text = np.repeat(np.arange(len(size)), length)
                 place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
                 tokens.append(h[begin[text] + place])
-                classes.append(ident[text])
+                groups.append(group[text])
             token = np.concatenate(tokens) if tokens else np.zeros(0, U64)
-            ident = np.concatenate(classes) if classes else np.zeros(0, np.int64)
+            ident = np.concatenate(groups) if groups else np.zeros(0, np.int64)
             share = np.zeros(len(token), np.int64)
-            at, count = known(token)
+            at, count = order.known(token)
             # Parts of a shingle that is dealt over several are numbered from 1; 0 stands for undivided ones.
             n_parts = np.minimum(count // GROUP + 1, (1 << 16) - 1)
             share[at] = np.where(n_parts > 1, mix(ident[at].view(np.uint64)) % n_parts.astype(U64) + U64(1), U64(0)).astype(np.int64)
@@ -169,7 +200,7 @@ def _prefix_groups(docs: DataFrame, keys: np.ndarray, counts: np.ndarray) -> Dat
                 [pa.array(full), pa.array([(token[c] >> U64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for c in cut], pa.binary()),
                  pa.array([share[c].astype("<u2").tobytes() for c in cut], pa.binary()),
                  pa.array([ident[c].tobytes() for c in cut], pa.binary())],
-                ["bucket", "token", "share", "class"])
+                ["bucket", "token", "share", "group"])
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
         raw = np.frombuffer(b"".join(rows["token"]), np.uint8).reshape(-1, 5)
@@ -177,7 +208,7 @@ def _prefix_groups(docs: DataFrame, keys: np.ndarray, counts: np.ndarray) -> Dat
         token[:, :5] = raw
         token = token.view("<u8")[:, 0].astype(np.int64)
         share = np.frombuffer(b"".join(rows["share"]), "<u2").astype(np.int64)
-        ident = np.frombuffer(b"".join(rows["class"]), np.int64)
+        ident = np.frombuffer(b"".join(rows["group"]), np.int64)
         token = token + (share << 40)
         by = np.argsort(token, kind="stable")
         token, ident = token[by], ident[by]
@@ -194,10 +225,20 @@ def _prefix_groups(docs: DataFrame, keys: np.ndarray, counts: np.ndarray) -> Dat
         group = np.diff(np.r_[cut, len(token)])
         lead, several = np.repeat(ident[cut], group), np.repeat(group, group) > 1
         several |= token > low  # a part may hold one member of a frequent shingle
-        return pd.DataFrame({"token": token & low, "class": ident, "lead": lead})[several]
+        return pd.DataFrame({"token": token & low, "group": ident, "lead": lead})[several]
 
-    return docs.mapInArrow(step, "bucket long, token binary, share binary, class binary") \
-        .groupBy("bucket").applyInPandas(gather, "token long, class long, lead long")
+    return docs.mapInArrow(step, "bucket long, token binary, share binary, group binary") \
+        .groupBy("bucket").applyInPandas(gather, "token long, group long, lead long")
+
+
+def _enough_in_common(shared: Column, n: Column, m: Column) -> Column:
+    """Whether sets of n and m shingles that share so many of their prefixes can be similar enough.
+
+    Of all that two sets have in common, only what lies behind the prefix of
+    the one whose prefix ends first can be missing from `shared`.
+    """
+    behind = F.ceil(F.greatest(n, m) * PERCENT / 100) - 1
+    return (shared + behind) * (100 + PERCENT) >= (n + m) * PERCENT
 
 
 def _filled(cells: Column, words: int) -> Column:
@@ -218,13 +259,13 @@ def _can_link(x: str, y: str, words: int) -> Column:
 
 
 def _sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The shingles of the given classes: rows (class, shingles).
+    """The shingles of the given classes (class, doc_id): rows (class, shingles).
 
-    A bitmap of fixed size tells each task which classes are asked for, so
+    A bitmap of fixed size tells each task which documents are asked for, so
     neither texts nor other sets are shuffled. It may let a few more through.
     """
-    place = F.pmod(F.col("class"), F.lit(WANTED))
-    words = classes.select((place / 64).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(class, 64) as int))")
+    place = F.pmod(F.col("doc_id"), F.lit(WANTED))
+    words = classes.select((place / 64).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(doc_id, 64) as int))")
                            .alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
     bitmap = np.zeros(WANTED // 64, np.int64)
     bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
@@ -233,11 +274,11 @@ def _sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {}
+            cell = batch.column(0).fill_null(0).to_numpy() % WANTED
+            batch = batch.filter(pa.array((shared.value[cell // 64] >> (cell % 64)) & 1 == 1))
             for _, _, part, at in pieces(*utf8_column(batch.column(1))):
                 h, begin, size, ident = _sets(part, at)
-                cell = ident % WANTED
-                asked = (shared.value[cell // 64] >> (cell % 64)) & 1
-                for k in np.flatnonzero((asked == 1) & (size > 0)).tolist():
+                for k in np.flatnonzero(size > 0).tolist():
                     found.setdefault(int(ident[k]), h[begin[k]:begin[k + 1]].tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
                                              ["class", "shingles"])
@@ -261,7 +302,8 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     pairs = table(pairs.join(classes.alias("x"), F.col("a") == F.col("x.class"))
                   .join(classes.alias("y"), F.col("b") == F.col("y.class"))
                   .filter(_can_link("x", "y", CELLS // 64)).select("a", "b"), "possible-pairs")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("class"))
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(
+        classes.select("class", F.coalesce("doc_id", F.lit(0)).alias("doc_id")), "class")
     sets = table(_sets_of(docs, asked), "class-sets")
     return table(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
                  .mapInArrow(step, "a long, b long"), "links")
@@ -300,20 +342,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     bounded_batches(docs.sparkSession)
     docs = documents(docs)
-    sized = table(shingle_sets(docs), "shingle-sets")
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs))
+    sized = table(shingle_sets(docs, frequent), "shingle-sets")
     classes = table(sized.filter("class is not null").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("cells").alias("cells"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("group").alias("group"),
+        F.first("cells").alias("cells"))
         .withColumn("spare", F.col("n") - _filled(F.col("cells"), CELLS // 64)), "classes")
-    groups = table(_prefix_groups(docs, *_frequent(docs)), "prefix-groups")
+    index = table(_prefix_index(docs, frequent), "prefix-index")
+    groups = table(classes.groupBy("group").agg(F.min("class").alias("class"), F.first("n").alias("n"),
+                                                F.count("*").alias("members")), "groups")
 
-    # A part's smallest class stands for the part; the parts of a token meet through theirs.
+    # A part's smallest group stands for the part; the parts of a token meet through theirs.
     token = Window.partitionBy("token")
-    heads = groups.select("token", "lead").distinct().withColumn("first", F.min("lead").over(token))
-    first = groups.select(F.col("class").alias("a"), F.col("lead").alias("b")) \
+    heads = index.select("token", "lead").distinct().withColumn("first", F.min("lead").over(token))
+    first = index.select(F.col("group").alias("a"), F.col("lead").alias("b")) \
         .unionByName(heads.select(F.col("lead").alias("a"), F.col("first").alias("b"))) \
         .filter("a <> b").groupBy("a", "b").count()
     turn = Window.partitionBy("a").orderBy(F.desc("count"), "b")
-    best = first.withColumn("n", F.row_number().over(turn)).filter(F.col("n") <= LEADERS).select("a", "b")
+    # Groups meet at some of their common tokens only, hence twice the count.
+    best = first.join(groups.select(F.col("group").alias("a"), F.col("class").alias("x"), "n"), "a") \
+        .join(groups.select(F.col("group").alias("b"), F.col("class").alias("y"), F.col("n").alias("m")), "b") \
+        .filter(_enough_in_common(F.col("count") * 2, F.col("n"), F.col("m"))) \
+        .withColumn("turn", F.row_number().over(turn)).filter(F.col("turn") <= LEADERS).select(F.col("x").alias("a"), F.col("y").alias("b"))
+    several = groups.filter("members > 1").select("group", F.col("class").alias("b"))
+    within = classes.join(several, "group").select(F.col("class").alias("a"), "b", "group")
+    best = best.unionByName(within.filter("a <> b").select("a", "b"))
+    # The members of groups, by token; a group of several members is a token of its own, which they share entirely.
+    groups = index.select("token", "group").join(classes.select("group", "class"), "group").select("token", "class") \
+        .unionByName(within.select(F.col("group").bitwiseOR(OWN).alias("token"), F.col("a").alias("class")))
     roots = _merged(classes.select("class", F.col("class").alias("root")), _verified(best, classes, docs))
     open_ = _open_groups(groups, roots)
     lead = open_.groupBy("token").agg(*[F.min_by(F.struct("class", "root"), F.xxhash64("class", F.lit(k))).alias(f"lead{k}")
@@ -329,9 +385,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     cells = F.array(*[F.col("cells")[k].bitwiseOR(F.col("cells")[k + half]) for k in range(half)])
     open_ = open_.join(classes.select("class", "n", cells.alias("cells")), "class") \
         .withColumn("spare", F.col("n") - _filled(F.col("cells"), half))
+    shared = F.when(F.col("x.token").bitwiseAND(OWN) == 0, 1).otherwise(F.col("x.n"))
     rest = open_.alias("x").join(open_.alias("y"), (F.col("x.token") == F.col("y.token"))
                                  & (F.col("x.root") < F.col("y.root")) & _can_link("x", "y", half)) \
-        .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
+        .groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b")) \
+        .agg(F.sum(shared).alias("shared"), F.first("x.n").alias("n"), F.first("y.n").alias("m")) \
+        .filter(_enough_in_common(F.col("shared"), F.col("n"), F.col("m"))).select("a", "b")
     members = classes.select("class", "doc_id").join(_merged(roots, _verified(rest, classes, docs)), "class")
     lowest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = members.join(lowest, "root").select("class", "component_id")
