@@ -70,7 +70,8 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         probes = open_.select("query", F.explode(_segments(F.col("query"))).alias("s")) \
             .select("query", "s.segment", F.explode(F.transform(F.lit(flips), lambda m: F.col("s.value").bitwiseXOR(m)))
                     .alias("value"))
-        met = probes.join(index, ["segment", "value"]).select(
+        # There are many more probes than their source lets Spark expect, so they must not be broadcast.
+        met = probes.hint("merge").join(index, ["segment", "value"]).select(
             "query", "code", "n", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
         met = met if found is None else met.unionByName(found.join(open_, "query", "left_semi"))
         # The k + 1 nearest distinct codes hold the k + 1 nearest ids, but for ties in distance.
