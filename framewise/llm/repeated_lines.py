@@ -65,12 +65,14 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
     latest = [F.desc("doc_id"), "version", "place"]
     before = F.lag("doc_id").over(Window.partitionBy(*group).orderBy(*latest))
     ordered = table(
-        lines.join(often, "low").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).drop("parts")
+        lines.join(often, "low").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
         .repartitionByRange(*group).sortWithinPartitions(*group, *latest)
         .withColumn("first", before.isNull() | (before != F.col("doc_id"))), "ordered-lines")
     last = ordered.filter("first").groupBy("low", "high") \
-        .agg(F.count("*").alias("docs"), F.max("doc_id").alias("last")).filter(F.col("docs") >= min_docs).drop("docs")
-    words = ordered.join(last, ["low", "high"]).filter("doc_id < last") \
+        .agg(F.count("*").alias("docs"), F.max("doc_id").alias("last"), F.first("parts").alias("parts")) \
+        .filter(F.col("docs") >= min_docs).select("low", "high", "last", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    # By part as well, so that the lines of a frequent hash stay apart.
+    words = ordered.join(last, group).filter("doc_id < last") \
         .groupBy("doc_id", "version", F.shiftright("place", 6).alias("word")) \
         .agg(F.bit_or(F.expr(f"shiftleft(1L, place % {BITS})")).alias("dropped"))
     return words.groupBy("doc_id", "version").agg(
