@@ -70,6 +70,50 @@ def shingles(own: list[str]) -> Counter:
     return Counter(tuple(own[i:i + 5]) for i in range(max(1, len(own) - 4))) if own else Counter()
 
 
+def test_members_of_one_group_are_compared_by_their_sets(spark):
+    """Pairs of texts with the same rare words and different, frequent endings: only the shorter endings leave enough in common."""
+    middle, texts = [f"m{i}" for i in range(20)], []
+    for k in range(160):
+        pair, length, side = k // 2, 6 + k % 4 // 2, k % 2
+        texts.append(" ".join([f"r{pair}.{i}" for i in range(20)] + middle + [f"e{length}.{side}.{i}" for i in range(length)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    frequent = spark.sparkContext.broadcast(jaccard_join._frequent(docs))
+    groups = jaccard_join.shingle_sets(docs, frequent).groupBy("group").agg(F.count_distinct("class").alias("n"))
+    assert groups.filter("n > 1").count() == 80
+    want = {i: i - i % 2 if i % 4 < 2 else i for i in range(160)}
+    assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()} == want
+
+
+def test_part_ids_stay_bounded(monkeypatch):
+    """However many distinct parts come, the encoder sees few at a time and little is remembered."""
+    from framewise.llm import parts
+
+    for name, value in (("REMEMBERED", 50), ("TOGETHER", 20), ("SLICE", 7)):
+        monkeypatch.setattr(parts, name, value)
+    seen = []
+
+    def encode(new: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        seen.append(len(new))
+        lengths = np.array([p % 3 for p in new])
+        return np.repeat(new, lengths), lengths
+
+    ids = parts.PartIds(encode)
+    rng = random.Random(1)
+    for _ in range(20):
+        texts = [[rng.randrange(10_000) for _ in range(rng.randrange(15))] for _ in range(30)]
+        flat, counts = ids(texts)
+        assert flat.tolist() == [p for t in texts for p in t for _ in range(p % 3)]
+        assert counts.tolist() == [sum(p % 3 for p in t) for t in texts]
+        assert len(ids.code) < 50 + 2 * 35
+    assert max(seen) == 7
+
+
+def test_no_codes_have_no_neighbours(spark):
+    codes = spark.createDataFrame([(1, 5), (2, 4)], "id long, code long")
+    assert hamming_search.nearest(codes.limit(0), codes, 3).isEmpty()
+    assert hamming_search.nearest(codes, codes.limit(0), 3).isEmpty()
+
+
 def test_near_duplicates_equal_brute_force(docs, nothing):
     sets = {i: set(shingles(words(t))) for i, t in texts_of(docs).items()}
     root = {i: i for i in sets}
