@@ -92,7 +92,7 @@ def test_format_sessions_sentences(spark, sf01):
 def test_motion_anomalies_scores(spark, sf01):
     import statistics
     rows = camera.motion_anomalies(spark, sf01).collect()
-    sess = camera.sessionize_capped(spark, sf01).count()
+    sess = camera.gap_sessions(spark, sf01).count()
     assert len(rows) == sess
     for r in rows:
         if r.duration_score is not None:
@@ -231,3 +231,17 @@ def test_site_overlaps_from_frames_match_sql(spark):
                  for r in con.execute(Q.SESSION_OVERLAP_BY_SITE_SQL).fetchall())
     assert len(exp) > 5 and {r[0] for r in exp} == {"dock"}
     assert_same_rows(got, exp)
+
+
+def test_an_event_of_many_minutes_is_unusual(spark):
+    """Made-up movement: ten events of ten seconds or so, and one of ten minutes."""
+    import datetime as dt
+
+    from framewise.operators.reports import motion_anomalies
+
+    start = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
+    seconds = [200 * k + s for k in range(10) for s in range(9 + k % 3)] + [2500 + s for s in range(600)]
+    frames = spark.createDataFrame([("a", i, start + dt.timedelta(seconds=s), 1.0, True) for i, s in enumerate(seconds)],
+                                   "camera_id string, frame_id long, event_time timestamp, frame_rate double, movement boolean")
+    found = {r.duration: "duration" in r.why for r in motion_anomalies(frames).collect()}
+    assert found.pop(599.0) and not any(found.values())
