@@ -38,6 +38,8 @@ IDENTITY_TERMS = [
     ["mujeres", "hombres"], ["musulmanes", "cristianos", "judíos"],
 ]
 NEXT_TERM = {a: b for row in IDENTITY_TERMS for a, b in zip(row, row[1:] + row[:1])}
+# Letters beyond ASCII that count as i and s when case is ignored.
+FOLDED = str.maketrans("İıſ", "iis")
 MENTION = re.compile(r"\b(" + "|".join(NEXT_TERM) + r")\b", re.IGNORECASE)
 
 # Features share this many weights, a power of two.
@@ -72,7 +74,7 @@ def _of_text(text: str) -> np.ndarray:
 
 def _swapped(text: str) -> str:
     """The text with each mentioned group replaced by another one."""
-    return MENTION.sub(lambda m: NEXT_TERM[m[0].lower()], text)
+    return MENTION.sub(lambda m: NEXT_TERM[m[0].translate(FOLDED).lower()], text)
 
 
 def training_rows(texts: DataFrame) -> DataFrame:
