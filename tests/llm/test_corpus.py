@@ -70,6 +70,20 @@ def shingles(own: list[str]) -> Counter:
     return Counter(tuple(own[i:i + 5]) for i in range(max(1, len(own) - 4))) if own else Counter()
 
 
+def test_groups_are_found_in_letters_that_only_differ_in_case():
+    assert toxicity._swapped("a chrıstian, two MUSLİMS and a muſlim") == "a jewish, two christians and a christian"
+
+
+def test_stray_quotes_in_tags_cost_no_text():
+    """Made-up markup with a quote too many, an apostrophe in a bare value, and `>` in a quoted one."""
+    page = """<body><p title="x"">First.</p><p data-x=don't>Second.</p><p title = 'a>b'>Third.</p><p title="open>Fourth.</p></body>"""
+
+    def texts(node) -> str:
+        return "".join(c if isinstance(c, str) else texts(c) for c in node.children)
+
+    assert texts(html_text.parse(page)) == "First.Second.Third.Fourth."
+
+
 def test_members_of_one_group_are_compared_by_their_sets(spark):
     """Pairs of texts with the same rare words and different, frequent endings: only the shorter endings leave enough in common."""
     middle, texts = [f"m{i}" for i in range(20)], []
