@@ -46,8 +46,8 @@ def parse_records(records: DataFrame, with_payload: bool = True) -> DataFrame:
     Adds camera_id, ts_value (the message's timestamp number), frame_id,
     event_time, frame_rate, payload, movement, movement_kind and reason
     (null for records that decode). Jobs that need no pixels ask for no payload,
-    which is then checked but not decoded. Its length, payload_bytes, and its
-    first six bytes, head, are there in any case.
+    which is then checked but not decoded; they get its length, payload_bytes,
+    and its first six bytes, head.
     """
     text = F.col("value").cast("string")
     r = records.select("*", camera_of(F.col("key")).alias("camera_id"),
@@ -71,10 +71,11 @@ def parse_records(records: DataFrame, with_payload: bool = True) -> DataFrame:
         _kind(F.col("_v"), "frame_bytes").alias("_fb_kind"),
         _kind(F.col("_v"), "frame_rate").alias("_fr_kind"),
         _kind(F.col("_v"), "movement").alias("_mv_kind"),
+        F.try_variant_get("_v", "$.frame_bytes", "string").alias("_fb"),
     )
     ts = F.try_variant_get("_v", "$.timestamp", "double")
     fid = F.try_variant_get("_v", "$.frame_id", "bigint")
-    fb = F.try_variant_get("_v", "$.frame_bytes", "string")
+    fb = F.col("_fb")
     fields_ok = (F.coalesce(F.col("_ts_kind").rlike(_NUMERIC), F.lit(False)) & ts.isNotNull()
                  & F.coalesce(F.col("_fid_kind").rlike(_INTEGER), F.lit(False)) & fid.isNotNull()
                  & F.coalesce(F.col("_fb_kind") == "STRING", F.lit(False)))
@@ -103,11 +104,11 @@ def parse_records(records: DataFrame, with_payload: bool = True) -> DataFrame:
         fid.alias("frame_id"),
         F.timestamp_micros(micros).alias("event_time"),
         frame_rate.alias("frame_rate"),
-        *([F.when(reason.isNull(), F.unbase64(fb)).alias("payload")] if with_payload else []),
-        # Four characters stand for three bytes; each `=` at the end for one less.
-        F.when(reason.isNull(), F.length(fb) / 4 * 3 - F.length(fb) + F.length(F.rtrim(fb, F.lit("="))))
-        .cast("bigint").alias("payload_bytes"),
-        F.when(reason.isNull(), F.unbase64(F.substring(fb, 1, 8))).alias("head"),
+        *([F.when(reason.isNull(), F.unbase64(fb)).alias("payload")] if with_payload else [
+            # Four characters stand for three bytes; each `=` at the end for one less.
+            F.when(reason.isNull(), F.length(fb) / 4 * 3 - F.length(fb) + F.length(F.rtrim(fb, F.lit("="))))
+            .cast("bigint").alias("payload_bytes"),
+            F.when(reason.isNull(), F.unbase64(F.substring(fb, 1, 8))).alias("head")]),
         movement.alias("movement"),
         F.when(F.col("_is_object"), movement_kind).alias("movement_kind"),
     )
