@@ -18,7 +18,9 @@ Steps:
    with random ones of another component. A large family of near copies is
    linked by these comparisons, without forming all its pairs;
 5. expand all remaining pairs of groups and compare their members, unless they
-   are connected already. After this step no link between components is left out;
+   are connected already. After this step no link between components is left out.
+   Pairs meet only at those shingles that are left once each of them has had its
+   chance to share the most common ones;
 6. follow links to the smallest document id.
 
 Shingles are compared by 64-bit hashes.
@@ -108,7 +110,7 @@ class Order:
 
 
 def shingle_sets(docs: DataFrame, frequent: Broadcast) -> DataFrame:
-    """Per document the size of its set of shingles, its class and group, and the cells its shingles fall into.
+    """Per row its text's hash, the size of its set of shingles, its class and group, and the cells its shingles fall into.
 
     The class is a hash of the set, the group one of its prefix and size. A
     document without words has size 0 and neither.
@@ -123,13 +125,15 @@ def shingle_sets(docs: DataFrame, frequent: Broadcast) -> DataFrame:
                 cells = np.zeros((len(size), CELLS), bool)
                 cells[np.repeat(np.arange(len(size)), size), (shingles % U64(CELLS)).astype(np.int64)] = True
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, j - i), pa.array(size.astype(np.int64)), pa.array(ident, mask=size == 0),
+                    [batch.column(0).slice(i, j - i), batch.column(2).slice(i, j - i), pa.array(size.astype(np.int64)),
+                     pa.array(ident, mask=size == 0),
                      pa.array(group, mask=size == 0),
                      pa.FixedSizeListArray.from_arrays(np.packbits(cells, axis=1).reshape(-1).view(np.int64), CELLS // 64)
                      .cast(pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "class", "group", "cells"])
+                    ["doc_id", "text_hash", "n_shingles", "class", "group", "cells"])
 
-    return docs.mapInArrow(step, "doc_id long, n_shingles long, class long, group long, cells array<long>")
+    return docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        step, "doc_id long, text_hash long, n_shingles long, class long, group long, cells array<long>")
 
 
 def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -231,14 +235,14 @@ def _prefix_index(docs: DataFrame, frequent: Broadcast) -> DataFrame:
         .groupBy("bucket").applyInPandas(gather, "token long, group long, lead long")
 
 
-def _enough_in_common(shared: Column, n: Column, m: Column) -> Column:
-    """Whether sets of n and m shingles that share so many of their prefixes can be similar enough.
+def _least_in_common(n: Column, m: Column) -> Column:
+    """How many shingles the prefixes of sets of n and m shingles share at least if the sets are similar enough.
 
     Of all that two sets have in common, only what lies behind the prefix of
-    the one whose prefix ends first can be missing from `shared`.
+    the one whose prefix ends first can be missing from their prefixes.
     """
     behind = F.ceil(F.greatest(n, m) * PERCENT / 100) - 1
-    return (shared + behind) * (100 + PERCENT) >= (n + m) * PERCENT
+    return F.ceil((n + m) * PERCENT / (100 + PERCENT)) - behind
 
 
 def _filled(cells: Column, words: int) -> Column:
@@ -322,23 +326,17 @@ def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _open_groups(groups: DataFrame, roots: DataFrame) -> DataFrame:
-    """Groups whose classes lie in several components so far: rows (token, class, root)."""
+    """Groups whose classes lie in several components so far: rows (token, class, root, members)."""
     labelled = groups.select("token", "class").join(roots, "class")
-    mixed = labelled.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
-        .filter("low < high").select("token")
+    mixed = labelled.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                              F.count("*").alias("members")).filter("low < high").select("token", "members")
     return table(labelled.join(mixed, "token"), "open-groups")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Component of each document under exact shingle similarity.
+def _labelled(docs: DataFrame) -> DataFrame:
+    """Each row with its component, and whether it is the one that stands for it.
 
-    Returns doc_id, n_shingles (distinct shingles; 0 without words) and
-    component_id, the smallest doc_id that links reach, the document's own
-    included. Two documents link when their sets share at least 75% of their
-    union. Null and empty texts have no shingles and link with nothing; a text
-    of one to four words has its whole sequence as one shingle. Repeated rows
-    give equal rows; an empty table gives an empty result. Other columns are
-    not read.
+    Rows (doc_id, text_hash, n_shingles, component_id, first).
     """
     bounded_batches(docs.sparkSession)
     docs = documents(docs)
@@ -362,7 +360,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Groups meet at some of their common tokens only, hence twice the count.
     best = first.join(groups.select(F.col("group").alias("a"), F.col("class").alias("x"), "n"), "a") \
         .join(groups.select(F.col("group").alias("b"), F.col("class").alias("y"), F.col("n").alias("m")), "b") \
-        .filter(_enough_in_common(F.col("count") * 2, F.col("n"), F.col("m"))) \
+        .filter(F.col("count") * 2 >= _least_in_common(F.col("n"), F.col("m"))) \
         .withColumn("turn", F.row_number().over(turn)).filter(F.col("turn") <= LEADERS).select(F.col("x").alias("a"), F.col("y").alias("b"))
     several = groups.filter("members > 1").select("group", F.col("class").alias("b"))
     within = classes.join(several, "group").select(F.col("class").alias("a"), "b", "group")
@@ -385,14 +383,49 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     cells = F.array(*[F.col("cells")[k].bitwiseOR(F.col("cells")[k + half]) for k in range(half)])
     open_ = open_.join(classes.select("class", "n", cells.alias("cells")), "class") \
         .withColumn("spare", F.col("n") - _filled(F.col("cells"), half))
-    shared = F.when(F.col("x.token").bitwiseAND(OWN) == 0, 1).otherwise(F.col("x.n"))
+    # Of k shingles that two prefixes share, the last one has at least k - 1 others before it in both, in any common
+    # order. With the most common shingles first, texts that share nothing but those don't meet at all.
+    common_first = Window.partitionBy("class").orderBy(F.desc("members"), "token")
+    open_ = open_.withColumn("place", F.when(F.col("token").bitwiseAND(OWN) != 0, F.col("n"))
+                             .otherwise(F.row_number().over(common_first)))
     rest = open_.alias("x").join(open_.alias("y"), (F.col("x.token") == F.col("y.token"))
-                                 & (F.col("x.root") < F.col("y.root")) & _can_link("x", "y", half)) \
-        .groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b")) \
-        .agg(F.sum(shared).alias("shared"), F.first("x.n").alias("n"), F.first("y.n").alias("m")) \
-        .filter(_enough_in_common(F.col("shared"), F.col("n"), F.col("m"))).select("a", "b")
+                                 & (F.col("x.root") < F.col("y.root"))
+                                 & (F.least("x.place", "y.place") >= _least_in_common(F.col("x.n"), F.col("y.n")))
+                                 & _can_link("x", "y", half)) \
+        .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
     members = classes.select("class", "doc_id").join(_merged(roots, _verified(rest, classes, docs)), "class")
-    lowest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = members.join(lowest, "root").select("class", "component_id")
+    lowest = members.filter("doc_id is not null").groupBy("root").agg(F.min(F.struct("doc_id", "class")).alias("lowest"))
+    named = members.join(lowest, "root").select("class", F.col("lowest.doc_id").alias("component_id"),
+                                                (F.col("class") == F.col("lowest.class")).alias("lowest"))
+    component = F.coalesce("component_id", "doc_id")
     return sized.join(named, "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_hash", "n_shingles", component.alias("component_id"),
+        (F.coalesce("lowest", F.lit(True)) & (component == F.col("doc_id"))).alias("first"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Component of each document under exact shingle similarity.
+
+    Returns doc_id, n_shingles (distinct shingles; 0 without words) and
+    component_id, the smallest doc_id that links reach, the document's own
+    included. Two documents link when their sets share at least 75% of their
+    union. Null and empty texts have no shingles and link with nothing; a text
+    of one to four words has its whole sequence as one shingle. Repeated rows
+    give equal rows; an empty table gives an empty result. Other columns are
+    not read.
+    """
+    return _labelled(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of `docs`, all columns unchanged, less all but one document of each component of near duplicates.
+
+    The document with the smallest id stays. Rows are told apart by id and
+    text, so of two texts under one id only the near duplicate goes. Rows
+    without an id or without words stay, and so do repeated rows of a document
+    that stays. An empty table gives an empty result.
+    """
+    others = _labelled(docs).filter("not first").select("doc_id", "text_hash").distinct().alias("other")
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+    return docs.alias("row").join(others, (F.col("row.doc_id").cast("long") == F.col("other.doc_id"))
+                                  & (F.xxhash64(text) == F.col("other.text_hash")), "left_anti")

@@ -143,6 +143,18 @@ def test_near_duplicates_equal_brute_force(docs, nothing):
     assert jaccard_join.near_duplicates(nothing).count() == 0
 
 
+def test_one_document_of_each_family_stays(spark, nothing):
+    rng = random.Random(11)
+    first, other, alone = sentence(rng, 60), sentence(rng, 60), sentence(rng, 60)
+    rows = [(1, first), (5, first + " more"), (5, other), (5, other), (7, alone), (8, other.upper()), (None, first), (9, None), (9, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, text_hash string")
+    kept = jaccard_join.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted(
+        [(1, first), (5, other), (5, other), (7, alone), (None, first), (9, None), (9, "")], key=repr)
+    assert jaccard_join.without_near_duplicates(nothing).isEmpty()
+
+
 def test_near_copy_of_a_heavily_copied_text(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "GROUP", 8)
     rng = random.Random(11)
