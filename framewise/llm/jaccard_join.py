@@ -14,7 +14,7 @@ Steps:
 2. reduce each text to its set, and give it its class and its group;
 3. bring groups together that share a prefix shingle. Groups that have too few of
    them in common for their sizes can't hold similar members;
-4. compare members with those of the smallest group there and, in a second turn,
+4. compare members with those of the smallest group there and, in further turns,
    with random ones of another component. A large family of near copies is
    linked by these comparisons, without forming all its pairs;
 5. expand all remaining pairs of groups and compare their members, unless they
@@ -47,8 +47,10 @@ WORDS = 5
 PERCENT = 75
 # At most so many frequent shingles are moved to the end of the order.
 FREQUENT = 1 << 19
-# Others that a class is compared with, in either turn, before its remaining pairs.
+# Others that a class is compared with, in each turn, before its remaining pairs.
 LEADERS = 3
+# Turns in which members of different components are compared with random others.
+TURNS = 3
 # Cells of the bitmap that bounds what two sets can have in common.
 CELLS = 2048
 # Bits of the bitmap that tells which documents a pass over the texts is for.
@@ -369,14 +371,16 @@ def _labelled(docs: DataFrame) -> DataFrame:
     groups = index.select("token", "group").join(classes.select("group", "class"), "group").select("token", "class") \
         .unionByName(within.select(F.col("group").bitwiseOR(OWN).alias("token"), F.col("a").alias("class")))
     roots = _merged(classes.select("class", F.col("class").alias("root")), _verified(best, classes, docs))
-    open_ = _open_groups(groups, roots)
-    lead = open_.groupBy("token").agg(*[F.min_by(F.struct("class", "root"), F.xxhash64("class", F.lit(k))).alias(f"lead{k}")
-                                        for k in range(LEADERS)])
-    others = open_.join(lead, "token").select(
-        F.col("class").alias("a"), "root", F.explode(F.array(*[f"lead{k}" for k in range(LEADERS)])).alias("lead")) \
-        .filter("root <> lead.root").select("a", F.col("lead.class").alias("b")).groupBy("a", "b").count() \
-        .withColumn("n", F.row_number().over(turn)).filter(F.col("n") <= LEADERS).select("a", "b")
-    roots = _merged(roots, _verified(others, classes, docs))
+    for again in range(TURNS):
+        open_ = _open_groups(groups, roots)
+        lead = open_.groupBy("token").agg(*[
+            F.min_by(F.struct("class", "root"), F.xxhash64("class", F.lit(LEADERS * again + k))).alias(f"lead{k}")
+            for k in range(LEADERS)])
+        others = open_.join(lead, "token").select(
+            F.col("class").alias("a"), "root", F.explode(F.array(*[f"lead{k}" for k in range(LEADERS)])).alias("lead")) \
+            .filter("root <> lead.root").select("a", F.col("lead.class").alias("b")).groupBy("a", "b").count() \
+            .withColumn("n", F.row_number().over(turn)).filter(F.col("n") <= LEADERS).select("a", "b")
+        roots = _merged(roots, _verified(others, classes, docs))
     open_ = _open_groups(groups, roots)
     # Half as many cells travel with the groups, so that hardly any pair that can't link leaves the join.
     half = CELLS // 128
