@@ -156,6 +156,20 @@ BROADCAST_BYTES = 32 << 20
 PARTS = 32
 
 
+def join_by_camera(images: DataFrame, saved: DataFrame, size: int, broadcast_bytes: int | None = None) -> DataFrame:
+    """Left join of frames with what is saved for their camera, `size` bytes in all.
+
+    Up to `broadcast_bytes`, `saved` is broadcast. Beyond, each camera's frames
+    are dealt over parts and its saved row is repeated for each part.
+    """
+    if size <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
+        return images.join(F.broadcast(saved), "camera_id", "left")
+    narrow = [c for c, kind in images.dtypes if kind != "binary"]
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))
+    return (images.withColumn("_part", F.pmod(F.xxhash64(*narrow), F.lit(PARTS)))
+            .join(saved.withColumn("_part", parts), ["camera_id", "_part"], "left").drop("_part"))
+
+
 def attach_background(images: DataFrame, backgrounds: DataFrame,
                       broadcast_bytes: int | None = None) -> DataFrame:
     """Pair each frame with its camera's background and tell whether it fits.
@@ -167,13 +181,7 @@ def attach_background(images: DataFrame, backgrounds: DataFrame,
     """
     saved = background_columns(backgrounds)
     size = saved.select(F.sum(F.coalesce(F.octet_length("bg_data"), F.lit(0)) + 100)).first()[0] or 0
-    if size <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
-        j = images.join(F.broadcast(saved), "camera_id", "left")
-    else:
-        narrow = [c for c, kind in images.dtypes if kind != "binary"]
-        parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))
-        j = (images.withColumn("_part", F.pmod(F.xxhash64(*narrow), F.lit(PARTS)))
-             .join(saved.withColumn("_part", parts), ["camera_id", "_part"], "left").drop("_part"))
+    j = join_by_camera(images, saved, size, broadcast_bytes)
     fits = (F.col("error").isNull() & F.col("bg_present").isNotNull()
             & (F.col("bg_channels") == 1) & (F.col("bg_height") == F.col("height"))
             & (F.col("bg_width") == F.col("width"))

@@ -18,19 +18,13 @@ from framewise.operators.thresholds import best_thresholds, largest_difference
 from framewise.plans.consumers import flag_sessions, sample_records, sampled_images
 from framewise.session import new_output_dir
 from framewise.sources.background_store import save_backgrounds
-from framewise.sources.tables import backgrounds, frame_records
-
-
-def _saved(df: DataFrame, name: str) -> DataFrame:
-    path = f"{new_output_dir(df.sparkSession, name)}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from framewise.sources.tables import backgrounds, frame_records, saved
 
 
 def session_footage(spark: SparkSession, folder: str) -> DataFrame:
     """The footage of every capped motion session in one piece, for someone to look at."""
     records = frame_records(spark, folder)
-    return _saved(O.session_footage(records, _saved(flag_sessions(records)[0], "sessions")), "footage")
+    return saved(O.session_footage(records, saved(flag_sessions(records)[0], "sessions")), "footage")
 
 
 def thin_frame_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,9 +32,9 @@ def thin_frame_archive(spark: SparkSession, folder: str) -> DataFrame:
     records = frame_records(spark, folder)
     good, _ = M.split_records(records)
     sampled = sample_records(good, ["movement"])
-    sessions = _saved(S.sessionize_capped(sampled, policy="capped"), "sessions")
+    sessions = saved(S.sessionize_capped(sampled, policy="capped"), "sessions")
     kept = good.join(O.kept_frames(good, sampled, sessions), ["partition", "offset"])
-    return _saved(M.with_payloads(kept, records).select(*M.DECODED_COLUMNS, "session_id"), "archive")
+    return saved(M.with_payloads(kept, records).select(*M.DECODED_COLUMNS, "session_id"), "archive")
 
 
 def refresh_backgrounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +48,7 @@ def refresh_backgrounds(spark: SparkSession, folder: str) -> DataFrame:
     pixels = F.substring(F.col("payload"), F.lit(7), F.octet_length("payload"))
     gray = images.select("camera_id", "event_time", "height", "width",
                          FR.gray_blur(pixels, F.col("height"), F.col("width")).alias("gray"))
-    made = _saved(B.median_backgrounds(_saved(gray, "gray-frames")), "medians")
+    made = saved(B.median_backgrounds(saved(gray, "gray-frames")), "medians")
     path = f"{new_output_dir(spark, 'refresh_backgrounds')}/backgrounds"
     save_backgrounds(made, path)
     return made.select("camera_id", "frames", "background.*")
@@ -68,4 +62,4 @@ def calibrate_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     frames = FR.attach_background(flagged, backgrounds(spark, folder)).where("fits")
     gray = FR.gray_blur(F.col("data"), F.col("height"), F.col("width"))
     changes = frames.select("camera_id", "movement", largest_difference(gray, F.col("bg_data")).alias("largest"))
-    return _saved(best_thresholds(_saved(changes, "changes")), "thresholds")
+    return saved(best_thresholds(saved(changes, "changes")), "thresholds")
