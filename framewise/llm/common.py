@@ -1,12 +1,10 @@
-"""Tables in the shared folder, typed Python steps and linked components."""
+"""What the text operators share: the columns they read and the size of their batches and groups."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.session import new_output_dir
-
 # A batch that Python receives holds at most this many bytes of rows.
 BATCH_BYTES = 8 << 20
 
@@ -16,16 +14,6 @@ def bounded_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
-def table(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` once to a new folder of the shared checkpoint storage and read it from there.
-
-    Later steps read these files, so a lost executor costs only its own tasks.
-    """
-    path = new_output_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def documents(docs: DataFrame, *more: Column) -> DataFrame:
     """Only the two columns the operators read, and `more`, whatever else the table holds; null text is empty."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
@@ -35,27 +23,3 @@ def documents(docs: DataFrame, *more: Column) -> DataFrame:
 def buckets(spark: SparkSession) -> int:
     """Groups to spread packed rows over: as many as the session's shuffles have partitions."""
     return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def components(links: DataFrame, name: str = "components") -> DataFrame:
-    """Smallest id reachable from each id over `links` (a, b): rows (id, root).
-
-    Every id takes the smallest root among its neighbours, then the root of
-    that root, until nothing changes; the number of passes grows with the
-    logarithm of a component's diameter. Only ids that occur in links return.
-    """
-    both = table(links.select("a", "b").unionByName(
-        links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), name)
-    roots = table(both.groupBy(F.col("a").alias("id")).agg(
-        F.least(F.min("b"), F.col("id")).alias("root")), name)
-    while True:
-        near = both.join(roots.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")) \
-            .agg(F.min("root").alias("near"))
-        met = roots.join(near, "id").select("id", "root", F.least("root", "near").alias("low"))
-        jump = roots.select(F.col("id").alias("low"), F.col("root").alias("lower"))
-        after = table(met.join(jump, "low").select(
-            "id", F.least("low", "lower").alias("root"),
-            (F.least("low", "lower") < F.col("root")).alias("moved")), name)
-        roots = after.select("id", "root")
-        if after.filter("moved").isEmpty():
-            return roots

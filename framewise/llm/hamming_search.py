@@ -18,7 +18,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from framewise.llm.common import table
+from framewise.sources.tables import saved as table
 
 BITS = 64
 SEGMENTS = 4

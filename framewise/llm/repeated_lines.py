@@ -14,7 +14,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from framewise.llm.common import documents, table
+from framewise.llm.common import documents
+from framewise.sources.tables import saved as table
 
 # White space that doesn't count at the ends of a line.
 SPACE = " \t\n\x0b\x0c\r"
