@@ -329,9 +329,21 @@ def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
     return table(roots.join(lower, "root", "left").select("class", F.coalesce("lower", "root").alias("root")), "roots")
 
 
+def _merged_tokens(members: DataFrame) -> DataFrame:
+    """The rows (token, class) with one token for all that have the same classes; `weight` is their number.
+
+    All shingles of a passage mostly occur in the same documents, which thus meet once, not at each shingle.
+    """
+    tokens = members.groupBy("token").agg(F.count("*").alias("members"), *[
+        F.bit_xor(F.xxhash64("class", F.lit(k))).alias(f"same{k}") for k in (0, 1)]).filter("members > 1")
+    kept = tokens.groupBy("members", "same0", "same1", F.col("token").bitwiseAND(OWN).alias("own")) \
+        .agg(F.min("token").alias("token"), F.count("*").alias("weight"))
+    return table(members.join(kept.select("token", "weight"), "token"), "token-members")
+
+
 def _open_groups(groups: DataFrame, roots: DataFrame) -> DataFrame:
-    """Groups whose classes lie in several components so far: rows (token, class, root, members)."""
-    labelled = groups.select("token", "class").join(roots, "class")
+    """Groups whose classes lie in several components so far: rows (token, class, weight, root, members)."""
+    labelled = groups.join(roots, "class")
     mixed = labelled.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                               F.count("*").alias("members")).filter("low < high").select("token", "members")
     return table(labelled.join(mixed, "token"), "open-groups")
@@ -370,8 +382,9 @@ def _labelled(docs: DataFrame) -> DataFrame:
     within = classes.join(several, "group").select(F.col("class").alias("a"), "b", "group")
     best = best.unionByName(within.filter("a <> b").select("a", "b"))
     # The members of groups, by token; a group of several members is a token of its own, which they share entirely.
-    groups = index.select("token", "group").join(classes.select("group", "class"), "group").select("token", "class") \
-        .unionByName(within.select(F.col("group").bitwiseOR(OWN).alias("token"), F.col("a").alias("class")))
+    groups = _merged_tokens(
+        index.select("token", "group").join(classes.select("group", "class"), "group").select("token", "class")
+        .unionByName(within.select(F.col("group").bitwiseOR(OWN).alias("token"), F.col("a").alias("class"))))
     roots = _merged(classes.select("class", F.col("class").alias("root")), _verified(best, classes, docs))
     for again in range(TURNS):
         open_ = _open_groups(groups, roots)
@@ -379,8 +392,8 @@ def _labelled(docs: DataFrame) -> DataFrame:
             F.min_by(F.struct("class", "root"), F.xxhash64("class", F.lit(LEADERS * again + k))).alias(f"lead{k}")
             for k in range(LEADERS)])
         others = open_.join(lead, "token").select(
-            F.col("class").alias("a"), "root", F.explode(F.array(*[f"lead{k}" for k in range(LEADERS)])).alias("lead")) \
-            .filter("root <> lead.root").select("a", F.col("lead.class").alias("b")).groupBy("a", "b").count() \
+            F.col("class").alias("a"), "root", "weight", F.explode(F.array(*[f"lead{k}" for k in range(LEADERS)])).alias("lead")) \
+            .filter("root <> lead.root").groupBy("a", F.col("lead.class").alias("b")).agg(F.sum("weight").alias("count")) \
             .withColumn("n", F.row_number().over(turn)).filter(F.col("n") <= LEADERS).select("a", "b")
         roots = _merged(roots, _verified(others, classes, docs))
     open_ = _open_groups(groups, roots)
@@ -393,7 +406,7 @@ def _labelled(docs: DataFrame) -> DataFrame:
     # order. With the most common shingles first, texts that share nothing but those don't meet at all.
     common_first = Window.partitionBy("class").orderBy(F.desc("members"), "token")
     open_ = open_.withColumn("place", F.when(F.col("token").bitwiseAND(OWN) != 0, F.col("n"))
-                             .otherwise(F.row_number().over(common_first)))
+                             .otherwise(F.sum("weight").over(common_first)))
     rest = open_.alias("x").join(open_.alias("y"), (F.col("x.token") == F.col("y.token"))
                                  & (F.col("x.root") < F.col("y.root"))
                                  & (F.least("x.place", "y.place") >= _least_in_common(F.col("x.n"), F.col("y.n")))
