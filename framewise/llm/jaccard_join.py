@@ -406,10 +406,14 @@ def _labelled(docs: DataFrame) -> DataFrame:
     # order. With the most common shingles first, texts that share nothing but those don't meet at all.
     common_first = Window.partitionBy("class").orderBy(F.desc("members"), "token")
     open_ = open_.withColumn("place", F.when(F.col("token").bitwiseAND(OWN) != 0, F.col("n"))
-                             .otherwise(F.sum("weight").over(common_first)))
+                             .otherwise(F.sum("weight").over(common_first))) \
+        .withColumn("before", F.lag(F.struct("token", "place")).over(common_first))
+    least = _least_in_common(F.col("x.n"), F.col("y.n"))
+    # Texts that also share the token before, and may meet there, needn't meet again.
+    met = (F.col("x.before.token") == F.col("y.before.token")) & (F.least("x.before.place", "y.before.place") >= least)
     rest = open_.alias("x").join(open_.alias("y"), (F.col("x.token") == F.col("y.token"))
                                  & (F.col("x.root") < F.col("y.root"))
-                                 & (F.least("x.place", "y.place") >= _least_in_common(F.col("x.n"), F.col("y.n")))
+                                 & (F.least("x.place", "y.place") >= least) & ~F.coalesce(met, F.lit(False))
                                  & _can_link("x", "y", half)) \
         .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
     members = classes.select("class", "doc_id").join(_merged(roots, _verified(rest, classes, docs)), "class")
