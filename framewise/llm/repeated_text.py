@@ -18,11 +18,13 @@ shuffle many times its size, so strings are grouped by content first:
 4. each block marks the bytes of its removed windows.
 
 What a task holds is a block or a bucket, never all documents of a passage:
-within a block, a repeated segment is sent once.
+within a block, a repeated segment is sent once. A larger corpus gets more
+buckets, not larger ones, and a bucket compares its windows slice by slice.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,13 +43,17 @@ from framewise.sources.tables import saved as table
 WINDOW = 50
 ANCHOR = 16
 BLOCK_BYTES = 8 << 20
+# Text whose segments share a bucket, and windows of a bucket that are compared at once.
+BUCKET_BYTES = 16 << 20
+SLICE = 1 << 20
 LAST = np.int64(2**63 - 1)
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Documents packed into blocks: rows (block, ids, offsets, text, others), the text compressed.
+    """Documents packed into blocks: rows (block, size, ids, offsets, text, others), the text compressed.
 
-    `others` holds any further columns of the documents as an Arrow stream.
+    `size` is the number of its bytes. `others` holds any further columns of
+    the documents as an Arrow stream.
     """
     def pack(n: int, ids: list, lengths: list, texts: list, others: list) -> pa.RecordBatch:
         text = b"".join(texts)
@@ -56,11 +62,11 @@ def _blocks(docs: DataFrame) -> DataFrame:
             for part in others:
                 writer.write_batch(part)
         return pa.RecordBatch.from_arrays([
-            pa.array([(TaskContext.get().partitionId() << 32) + n]),
+            pa.array([(TaskContext.get().partitionId() << 32) + n]), pa.array([len(text)]),
             pa.array([np.concatenate(ids).tobytes()], pa.binary()),
             pa.array([np.cumsum(np.concatenate([np.zeros(1, np.int64), *lengths])).tobytes()], pa.binary()),
             pa.array([pa.compress(text, "zstd", asbytes=True)], pa.binary()),
-            pa.array([stream.getvalue().to_pybytes()], pa.binary())], ["block", "ids", "offsets", "text", "others"])
+            pa.array([stream.getvalue().to_pybytes()], pa.binary())], ["block", "size", "ids", "offsets", "text", "others"])
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, ids, lengths, texts, others = 0, [], [], [], []
@@ -78,7 +84,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if ids:
             yield pack(n, ids, lengths, texts, others)
 
-    return docs.mapInArrow(step, "block long, ids binary, offsets binary, text binary, others binary")
+    return docs.mapInArrow(step, "block long, size long, ids binary, offsets binary, text binary, others binary")
 
 
 def _unpack(ids: bytes, offsets: bytes, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,16 +155,17 @@ def _bits(rows: list | None, length: int, edge: np.ndarray) -> np.ndarray:
     return out
 
 
-def sort_windows(data: np.ndarray, starts: np.ndarray, size: int = WINDOW) -> np.ndarray:
+def sort_windows(data: np.ndarray, starts: np.ndarray, size: int = WINDOW,
+                 prefix: np.ndarray | None = None) -> np.ndarray:
     """Order of the suffixes at `starts` by their first `size` bytes, as a stable mergesort.
 
     Suffixes with equal hashes move together, and are first grouped by their
     leading eight bytes. Within a group, sorted runs are merged pairwise: a
     suffix finds its place in the other run by binary search, and two suffixes
     are compared by the length of their common extension, itself found by
-    binary search over prefix hashes.
+    binary search over prefix hashes, which `prefix` may bring along.
     """
-    prefix, inverse = prefix_hashes(data), powers(len(data) + 1)[1]
+    prefix, inverse = prefix_hashes(data) if prefix is None else prefix, powers(len(data) + 1)[1]
     content = range_hashes(prefix, starts, starts + size)
     together = np.argsort(content, kind="stable")
     cut = np.flatnonzero(np.r_[True, content[together[1:]] != content[together[:-1]]]) if len(starts) else together
@@ -217,15 +224,27 @@ def sort_windows(data: np.ndarray, starts: np.ndarray, size: int = WINDOW) -> np
 
 
 def _earlier_windows(data: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """For each window, whether a document with a smaller id holds the same bytes."""
-    # A window whose hash occurs once equals no other.
-    content = range_hashes(prefix_hashes(data), starts, starts + WINDOW)
-    _, which, count = np.unique(content, return_inverse=True, return_counts=True)
-    again = np.flatnonzero(count[which] > 1)
-    out = np.zeros(len(starts), bool)
-    if not len(again):
-        return out
-    order = again[sort_windows(data, starts[again])]
+    """For each window, whether a document with a smaller id holds the same bytes.
+
+    Equal windows have equal hashes, so each slice of the hashes is compared by itself.
+    """
+    prefix, content = prefix_hashes(data), np.zeros(len(starts), U64)
+    for i in range(0, len(starts), SLICE):
+        content[i:i + SLICE] = range_hashes(prefix, starts[i:i + SLICE], starts[i:i + SLICE] + WINDOW)
+    out, slices = np.zeros(len(starts), bool), len(starts) // SLICE + 1
+    for k in range(slices):
+        some = np.flatnonzero(content % U64(slices) == k)
+        # A window whose hash occurs once equals no other.
+        _, which, count = np.unique(content[some], return_inverse=True, return_counts=True)
+        again = some[count[which] > 1]
+        if len(again):
+            out[again] = _after_equals(data, prefix, starts[again], docs[again])
+    return out
+
+
+def _after_equals(data: np.ndarray, prefix: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each window, whether one of the others has the same bytes and a smaller document."""
+    order = sort_windows(data, starts, prefix=prefix)
     at = starts[order]
     new = np.ones(len(at), bool)
     for i in range(1, len(at), 1 << 16):
@@ -234,6 +253,7 @@ def _earlier_windows(data: np.ndarray, starts: np.ndarray, docs: np.ndarray) ->
         new[i:j] = (data[at[i:j, None] + offset] != data[at[i - 1:j - 1, None] + offset]).any(axis=1)
     cut = np.flatnonzero(new)
     low = np.repeat(np.minimum.reduceat(docs[order], cut), np.diff(np.r_[cut, len(at)]))
+    out = np.zeros(len(at), bool)
     out[order] = low < docs[order]
     return out
 
@@ -263,7 +283,6 @@ def repeated_text(docs: DataFrame, whole_characters: bool = False, with_row: boo
     """
     spark = docs.sparkSession
     bounded_batches(spark)
-    n_buckets = buckets(spark)
     schema = StructType.fromDDL("doc_id long, n_bytes long, kept binary, starts array<long>, ends array<long>")
     if with_row:
         docs = documents(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
@@ -271,6 +290,7 @@ def repeated_text(docs: DataFrame, whole_characters: bool = False, with_row: boo
     else:
         docs = documents(docs)
     blocks = table(_blocks(docs), "text-blocks")
+    n_buckets = max(buckets(spark), math.ceil((blocks.agg(F.sum("size")).first()[0] or 0) / BUCKET_BYTES))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

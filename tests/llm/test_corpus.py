@@ -18,6 +18,7 @@ from framewise.llm import (
     byte_bpe, decontamination, hamming_search, html_text, jaccard_join, jump_hash, quality, repeated_text, token_files,
     toxicity,
 )
+from framewise.sources.tables import saved
 
 WORDS = [a + b for a in "ba ce di fo gu ha je ki lo mu".split() for b in "ra ne so ti pu".split()]
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, score double, shard int, class string"
@@ -214,6 +215,30 @@ def test_stage_keeps_rows_without_id_and_repeated_ids(spark):
     assert Counter(map(tuple, got.collect())) == Counter((i, t, s, len(t)) for i, t, s in want)
 
 
+def test_more_text_gets_more_buckets(docs, monkeypatch):
+    """Each bucket has room for 4,000 bytes here."""
+    tables = {}
+    monkeypatch.setattr(repeated_text, "BUCKET_BYTES", 4000, raising=False)
+    monkeypatch.setattr(repeated_text, "table", lambda df, name: tables.setdefault(name, saved(df, name)))
+    got = repeated_text.repeated_text(docs).collect()
+    assert {r.doc_id: bytes(r.kept) for r in got} == kept_by_brute_force(texts_of(docs))
+    size = sum(len(t.encode()) for t in texts_of(docs).values())
+    used = tables["settled-segments"].select(F.explode("bits.bucket")).distinct().count()
+    assert used > size / 4000 / 2 > 8
+
+
+def test_windows_are_compared_in_slices(monkeypatch):
+    monkeypatch.setattr(repeated_text, "SLICE", 100)
+    rng = np.random.default_rng(5)
+    data = np.tile(rng.integers(97, 123, 700).astype(np.uint8), 3)
+    starts, low = np.arange(len(data) - 50), {}
+    docs = 9 - starts // 300
+    windows = [data[s:s + 50].tobytes() for s in starts]
+    for w, d in zip(windows, docs):
+        low[w] = min(low.get(w, d), d)
+    assert repeated_text._earlier_windows(data, starts, docs).tolist() == [low[w] < d for w, d in zip(windows, docs)]
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(3)
     data = rng.integers(97, 99, 3000).astype(np.uint8)
