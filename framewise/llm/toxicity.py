@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewise.llm.common import bounded_batches
 from framewise.llm.hashing import LOWER, U64, pieces, prefix_hashes, range_hashes, utf8_column, word_ranges
+from framewise.llm.common import bounded_batches
 
 # Terms for groups of people that a counterfactual copy exchanges within a row.
 IDENTITY_TERMS = [
@@ -102,9 +102,9 @@ def fit(rows: list[tuple[bytes, bytes | None, int]], penalty: float = 10.0,
     if not label.any() or label.all():
         return weights, -1.0
     sets = [np.frombuffer(r[0], np.int32) for r in rows]
-    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    toxic = np.bincount(flat[label[owner] == 1], minlength=WEIGHTS)
-    clean = np.bincount(flat[label[owner] == 0], minlength=WEIGHTS)
+    toxic, clean = np.zeros(WEIGHTS, np.int64), np.zeros(WEIGHTS, np.int64)
+    for s, kind in zip(sets, label):
+        (toxic if kind else clean)[s] += 1  # a text has each feature once
     n_toxic, n_clean = label.sum(), (1 - label).sum()
     rate = (toxic + clean) / len(rows)
     score = (toxic / n_toxic - clean / n_clean) / np.sqrt(
@@ -117,9 +117,8 @@ def fit(rows: list[tuple[bytes, bytes | None, int]], penalty: float = 10.0,
     column[chosen] = np.arange(len(chosen))
 
     def entries(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        ids = column[np.concatenate(sets)] if sets else np.zeros(0, np.int64)
-        row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        return row[ids >= 0], ids[ids >= 0]
+        ids = [x[x >= 0] for x in (column[s] for s in sets)]
+        return np.repeat(np.arange(len(sets)), [len(x) for x in ids]), np.concatenate([np.zeros(0, np.int64), *ids])
 
     row, col = entries(sets)
     pairs = [(s, np.frombuffer(r[1], np.int32)) for s, r in zip(sets, rows) if r[1] is not None]

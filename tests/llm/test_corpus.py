@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -239,6 +240,17 @@ def test_windows_are_compared_in_slices(monkeypatch):
     assert repeated_text._earlier_windows(data, starts, docs).tolist() == [low[w] < d for w, d in zip(windows, docs)]
 
 
+def test_training_needs_little_more_room_than_its_features():
+    rng = np.random.default_rng(6)
+    rows = [(np.unique(rng.integers(0, toxicity.WEIGHTS, 10_000)).astype(np.int32).tobytes(), None, i % 2) for i in range(1000)]
+    tracemalloc.start()
+    try:
+        toxicity.fit(rows, steps=1)
+        assert tracemalloc.get_traced_memory()[1] < 3 * sum(len(r[0]) for r in rows)
+    finally:
+        tracemalloc.stop()
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(3)
     data = rng.integers(97, 99, 3000).astype(np.uint8)
