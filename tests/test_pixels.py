@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +144,16 @@ def test_preprocess_blur_off_is_gray(spark, sf01):
         src = raw[(r.partition, r.offset)]
         img = np.frombuffer(bytes(src.data), np.uint8).reshape(src.height, src.width, 3)
         assert bytes(r.gray) == P.to_gray(img).tobytes()
+
+
+def test_many_frames_of_one_size_need_little_room():
+    """A thousand made-up frames in one batch."""
+    frames = np.random.default_rng(2).integers(0, 256, (1000, 64, 64, 3), np.uint8)
+    data, side = pd.Series([f.tobytes() for f in frames]), pd.Series([64] * len(frames))
+    tracemalloc.start()
+    try:
+        gray = FR._gray_blur_udf(21).func(data, side, side)
+        assert tracemalloc.get_traced_memory()[1] < 3 * frames.nbytes
+    finally:
+        tracemalloc.stop()
+    assert gray[999] == P.blur(P.to_gray(frames[999])).tobytes()
