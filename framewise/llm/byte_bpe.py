@@ -22,9 +22,10 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.llm.common import bounded_batches, documents
+from framewise.llm.common import documents
 from framewise.llm.hashing import pieces
 from framewise.llm.parts import PartIds, ranges
+from framewise.session import bounded_batches
 
 # Splits text into words that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewise.llm.common import bounded_batches, documents
+from framewise.llm.common import documents
 from framewise.llm.hashing import U64, pieces, shingle_hashes, utf8_column, word_hashes
+from framewise.session import bounded_batches
 
 WORDS = 5
 SIMILARITY = 0.75

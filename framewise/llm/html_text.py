@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewise.llm.common import bounded_batches
+from framewise.session import bounded_batches
 
 # A quote opens a value only behind `=`; elsewhere it is a character like others.
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)

@@ -39,8 +39,9 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from framewise.llm.common import bounded_batches, buckets, documents
+from framewise.llm.common import buckets, documents
 from framewise.llm.hashing import U64, mix, pieces, shingle_hashes, utf8_column, word_hashes
+from framewise.session import bounded_batches
 from framewise.operators.linking import components
 from framewise.sources.tables import saved as table
 

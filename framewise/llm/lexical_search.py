@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from framewise.llm.common import bounded_batches, documents
+from framewise.llm.common import documents
 from framewise.llm.hashing import LOWER, U64, pieces, prefix_hashes, range_hashes, utf8_column, word_ranges
 from framewise.llm.parts import ranges
+from framewise.session import bounded_batches
 from framewise.sources.tables import saved as table
 
 # Terms are runs of ASCII letters and digits and of all characters beyond ASCII.

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewise.llm.common import bounded_batches
 from framewise.llm.hashing import mix, pieces, shingle_hashes, utf8_column, word_hashes
+from framewise.session import bounded_batches
 
 # Documents used for training at most: with a label, and without.
 LABELLED = 12_000

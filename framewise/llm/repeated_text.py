@@ -35,9 +35,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from framewise.llm.common import bounded_batches, buckets, documents
+from framewise.llm.common import buckets, documents
 from framewise.llm.hashing import U64, mix, pieces, powers, prefix_hashes, range_hashes, utf8_column
 from framewise.llm.parts import ranges
+from framewise.session import bounded_batches
 from framewise.sources.tables import saved as table
 
 WINDOW = 50

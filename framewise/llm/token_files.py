@@ -27,8 +27,9 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from framewise.llm.common import bounded_batches, documents
+from framewise.llm.common import documents
 from framewise.llm.parts import PartIds
+from framewise.session import bounded_batches
 
 BLOCK_IDS = 4 << 20
 SCHEMA = ("file int, block int, n_ids long, doc_ids array<long>, lengths array<long>, "

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewise.llm.hashing import LOWER, U64, pieces, prefix_hashes, range_hashes, utf8_column, word_ranges
-from framewise.llm.common import bounded_batches
+from framewise.session import bounded_batches
 
 # Terms for groups of people that a counterfactual copy exchanges within a row.
 IDENTITY_TERMS = [
