@@ -76,28 +76,28 @@ def _run(spark: SparkSession, df: DataFrame, out: str, name: str, **kw) -> DataF
 
 
 def run_stream_sample_latest(spark: SparkSession, feed: str, out: str,
-                             delay: str = "0 seconds") -> DataFrame:
+                             delay: str = "0 seconds", files_per_trigger: int = 1) -> DataFrame:
     """Sample an edge-device frame feed per camera and second."""
-    frames = J.file_stream(spark, feed, J.CAMERA_FRAME_SCHEMA)
+    frames = J.file_stream(spark, feed, J.CAMERA_FRAME_SCHEMA, files_per_trigger)
     return _run(spark, J.stream_sample_latest(frames, delay), out, "samples", timed=frames, delay=delay)
 
 
 def run_stream_sessions(spark: SparkSession, feed: str, out: str, policy: str,
-                        delay: str = "0 seconds") -> DataFrame:
+                        delay: str = "0 seconds", files_per_trigger: int = 1) -> DataFrame:
     """Sessions of an edge-device frame feed under one policy."""
-    frames = J.file_stream(spark, feed, J.CAMERA_FRAME_SCHEMA)
+    frames = J.file_stream(spark, feed, J.CAMERA_FRAME_SCHEMA, files_per_trigger)
     return _run(spark, J.stream_sessions(frames, policy, delay), out, "sessions", timed=frames, delay=delay)
 
 
 def run_stream_session_counters(spark: SparkSession, feed: str, out: str,
-                                delay: str = "0 seconds") -> DataFrame:
+                                delay: str = "0 seconds", files_per_trigger: int = 1) -> DataFrame:
     """Capped sessions of a frame feed with the consumer's counters as running totals.
 
     While the stream runs, the totals are appended to `out/counters`; the last
     row holds those at the end. They are counted from the written rows, so a
     restart goes on from them, also after a crash.
     """
-    frames = J.file_stream(spark, feed, J.CAMERA_FRAME_SCHEMA)
+    frames = J.file_stream(spark, feed, J.CAMERA_FRAME_SCHEMA, files_per_trigger)
 
     def report(progress: list) -> None:
         metrics(progress)
@@ -152,28 +152,31 @@ def run_pixel_sessions_stream(spark: SparkSession, feed: str | None, backgrounds
 
 
 def run_land_decoded_frames(spark: SparkSession, feed: str | None, out: str,
-                            servers: str | None = None, topic: str = "camera-frames") -> DataFrame:
+                            servers: str | None = None, topic: str = "camera-frames",
+                            files_per_trigger: int = 1) -> DataFrame:
     """Decode the topic into a frames table (by UTC date) and a quarantine table."""
     from framewise.operators.reports import utc_day
 
-    records = J.read_frame_stream(spark, topic, servers=servers, path=feed)
+    records = J.read_frame_stream(spark, topic, servers=servers, path=feed, files_per_trigger=files_per_trigger)
     _run(spark, M.quarantine_records(records), out, "quarantine")
-    records = J.read_frame_stream(spark, topic, servers=servers, path=feed)
+    records = J.read_frame_stream(spark, topic, servers=servers, path=feed, files_per_trigger=files_per_trigger)
     frames = M.decode_frame_records(records).withColumn("event_date", utc_day(F.col("event_time")))
     _run(spark, frames, out, "frames", partition_by=["event_date"])
     return spark.read.parquet(f"{out}/frames").select(*M.DECODED_COLUMNS)
 
 
 def run_read_frame_stream(spark: SparkSession, feed: str | None, out: str,
-                          servers: str | None = None, topic: str = "camera-frames") -> DataFrame:
+                          servers: str | None = None, topic: str = "camera-frames",
+                          files_per_trigger: int = 1) -> DataFrame:
     """Copy every record of the topic, unparsed, into a table."""
-    records = J.read_frame_stream(spark, topic, servers=servers, path=feed)
+    records = J.read_frame_stream(spark, topic, servers=servers, path=feed, files_per_trigger=files_per_trigger)
     return _run(spark, records, out, "records")
 
 
 def run_stream_motion_detection(spark: SparkSession, feed: str | None, backgrounds: DataFrame,
                                 out: str, servers: str | None = None,
-                                topic: str = "camera-frames") -> DataFrame:
+                                topic: str = "camera-frames",
+                                files_per_trigger: int = 1) -> DataFrame:
     """Detections of every record appended to `detections`, and their regions to `regions`.
 
     The regions table is fed by a second stream over the detections table, so
@@ -181,7 +184,7 @@ def run_stream_motion_detection(spark: SparkSession, feed: str | None, backgroun
     """
     bgs = backgrounds.cache()
     bgs.count()
-    records = J.read_frame_stream(spark, topic, servers=servers, path=feed)
+    records = J.read_frame_stream(spark, topic, servers=servers, path=feed, files_per_trigger=files_per_trigger)
     det = _run(spark, J.stream_motion_detection(records, bgs), out, "detections")
     det_stream = J.file_stream(spark, f"{out}/detections", det.schema, files_per_trigger=1000)
     regions = (det_stream.where(F.col("error").isNull())
@@ -192,14 +195,16 @@ def run_stream_motion_detection(spark: SparkSession, feed: str | None, backgroun
 
 
 def run_stream_ingest_lag(spark: SparkSession, feed: str | None, out: str,
-                          servers: str | None = None, topic: str = "camera-frames") -> DataFrame:
+                          servers: str | None = None, topic: str = "camera-frames",
+                          files_per_trigger: int = 1) -> DataFrame:
     """Per camera and broker-time minute delivery delay, appended as windows close."""
-    records = J.read_frame_stream(spark, topic, servers=servers, path=feed)
+    records = J.read_frame_stream(spark, topic, servers=servers, path=feed, files_per_trigger=files_per_trigger)
     return _run(spark, J.stream_ingest_lag(records), out, "ingest_lag")
 
 
 def run_replay_bounded(spark: SparkSession, feed: str | None, out: str, seconds: float = 30.0,
-                       servers: str | None = None, topic: str = "camera-frames") -> DataFrame:
+                       servers: str | None = None, topic: str = "camera-frames",
+                       files_per_trigger: int = 1) -> DataFrame:
     """Capped sessions of whatever arrives within `seconds` of wall-clock time.
 
     Records are landed while time runs and then analysed as a batch, so
@@ -207,7 +212,7 @@ def run_replay_bounded(spark: SparkSession, feed: str | None, out: str, seconds:
     """
     from framewise.plans.consumers import flag_sessions
 
-    records = J.read_frame_stream(spark, topic, servers=servers, path=feed)
+    records = J.read_frame_stream(spark, topic, servers=servers, path=feed, files_per_trigger=files_per_trigger)
     landed = _run(spark, records, out, "records", seconds=seconds)
     sessions, rejected = flag_sessions(landed)
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
