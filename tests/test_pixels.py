@@ -157,3 +157,18 @@ def test_many_frames_of_one_size_need_little_room():
     finally:
         tracemalloc.stop()
     assert gray[999] == P.blur(P.to_gray(frames[999])).tobytes()
+
+
+def test_regions_of_many_frames_need_little_room():
+    """A thousand made-up frames in one batch; a square moves in the last one."""
+    frames = np.full((1000, 64, 64, 3), 90, np.uint8)
+    frames[999, 10:50, 10:50] = 250
+    data, side = pd.Series([f.tobytes() for f in frames]), pd.Series([64] * len(frames))
+    still = pd.Series([bytes([90]) * 64 * 64] * len(frames))
+    tracemalloc.start()
+    try:
+        found = FR._motion_udf(25, 21, 500.0, True).func(data, side, side, still, pd.Series([True] * len(frames)))
+        assert tracemalloc.get_traced_memory()[1] < 3 * frames.nbytes
+    finally:
+        tracemalloc.stop()
+    assert [len(r) for r in found["regions"]] == [0] * 999 + [1]
