@@ -22,13 +22,13 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framewise.llm.common import documents
-from framewise.llm.parts import PartIds
+from framewise.llm.parts import SLICE, ranges
 from framewise.session import bounded_batches
 
 BLOCK_IDS = 4 << 20
@@ -61,48 +61,87 @@ def unpack(by_rank: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
     return np.frombuffer(by_rank, "<u4")[values.view("<u4")[:n]] if n else np.zeros(0, "<u4")
 
 
-# Python also splits at these control characters, which the tokenizer does not treat as white space.
-CONTROL = regex.compile("[\x1c-\x1f]")
-# Words that the tokenizer encodes independently of each other.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Punctuation after a word is encoded by itself, so it can be parted from the word beforehand. Not so where it may
+# belong to a contraction or to a special token.
+ENDING = r"([a-zß-öø-ÿа-яё])([!-&(-;=-@\[-`{}~]+)([ \n]|$)"
+# Distinct parts of texts that a worker remembers before it starts over.
+REMEMBERED = 1 << 19
+# Words that the tokenizer gets as one text.
+TOGETHER = 100
 
 
-def _parts(text: str) -> list[str]:
-    """Parts between white space, in lower case where that commutes with the tokenizer's own normalisation."""
+def _lower(text: str) -> str:
+    """The text in lower case, where that commutes with the tokenizer's own normalisation and can't make a special token."""
     lower = text.lower()
-    if "\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower):
-        text = lower
-    return text.split() if not CONTROL.search(text) else [text]
-
-
-def _words(part: str) -> list[str]:
-    """Words of a part; one that may hold a special token or isn't in normal form stays whole."""
-    if part.isalpha() or "<|" in part or not is_normalized("NFC", part):
-        return [part]
-    return WORDS.findall(part)
+    known = "\u03a3" not in text and "<|" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower)
+    return lower if known else text
+
+
+class _Encoder:
+    """Encodes texts by their parts between white space. A worker encodes each distinct part once."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        self.full, self.plain = (Tokenizer.from_file(path) for _ in range(2))
+        # Words of lower-case letters are in normal form and need no split but at white space.
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        # The last id of a word is told by its suffix. Unless every letter has one with it, words can't be encoded together.
+        suffix, vocabulary = self.plain.model.end_of_word_suffix, self.plain.get_vocab()
+        marked = bool(suffix) and all(c + suffix in vocabulary for c in pre_tokenizers.ByteLevel.alphabet())
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if marked and token.endswith(suffix)]] = True
+        self.together = TOGETHER if marked else 1
+        self.forget()
+
+    def forget(self) -> None:
+        self.parts, self.ids = pa.array([], pa.large_string()), np.zeros(0, np.int32)
+        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _encode(self, parts: np.ndarray, simple: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts in a row, and the number of ids of each."""
+        size = self.together if simple else 1
+        texts = [" ".join(parts[k:k + size]) for k in range(0, len(parts), size)]
+        found = [e.ids for e in (self.plain if simple else self.full).encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        if size > 1:
+            return ids, np.diff(np.flatnonzero(self.last[ids]), prepend=-1)
+        return ids, np.fromiter(map(len, found), np.int64, len(found))
+
+    def _learn(self, new: pa.Array) -> None:
+        parts = new.to_numpy(zero_copy_only=False)
+        simple = np.fromiter((p.isalpha() and p.islower() and is_normalized("NFC", p) for p in parts), bool, len(parts))
+        order = np.argsort(simple, kind="stable")
+        ids, lengths = [self.ids], [self.lengths]
+        for kind in (False, True):
+            chosen = parts[simple == kind]
+            for k in range(0, len(chosen), SLICE):
+                some = self._encode(chosen[k:k + SLICE], kind)
+                ids.append(some[0])
+                lengths.append(some[1])
+        self.parts = pa.concat_arrays([self.parts, new.take(pa.array(order))])
+        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and the number of ids of each text."""
+        lower = pa.array([_lower(t) for t in texts.to_pylist()], pa.large_string())
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(lower, ENDING, r"\1 \2\3"))
+        parts = split.flatten().dictionary_encode()
+        if len(self.parts) > REMEMBERED:
+            self.forget()
+        self._learn(parts.dictionary.filter(pc.invert(pc.is_in(parts.dictionary, self.parts))))
+        part = pc.index_in(parts.dictionary, self.parts).to_numpy()[parts.indices.to_numpy()]
+        lengths = self.lengths[part]
+        ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(split.value_lengths().to_numpy())]]
+        return self.ids[ranges(self.starts[part], lengths)], np.diff(ends)
 
 
 @cache
-def _encoder(name: str) -> PartIds:
-    from tokenizers import Tokenizer, normalizers, pre_tokenizers
-
-    full, plain = (Tokenizer.from_file(SparkFiles.get(name)) for _ in range(2))
-    # Words of lower-case letters are in normal form and need no further split.
-    plain.normalizer = normalizers.Sequence([])
-    plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        simple = [w.isalpha() and w.islower() and is_normalized("NFC", w) for w in words]
-        ids = [[], []]
-        for k, tokenizer in enumerate((full, plain)):
-            chosen = [w for w, s in zip(words, simple) if s == k]
-            ids[k] = iter([e.ids for e in tokenizer.encode_batch_fast(chosen, add_special_tokens=False)])
-        ids = [next(ids[s]) for s in simple]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum()), lengths
-
-    words = PartIds(encode)
-    return PartIds(lambda parts: words(list(map(_words, parts))))
+def _encoder(name: str) -> _Encoder:
+    return _Encoder(SparkFiles.get(name))
 
 
 def write(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
@@ -120,7 +159,7 @@ def write(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        part_ids, file = _encoder(name), TaskContext.get().partitionId()
+        encode, file = _encoder(name), TaskContext.get().partitionId()
         block, keys, lengths, ids = 0, [], [], []
 
         def row() -> pa.RecordBatch:
@@ -133,7 +172,7 @@ def write(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
                 ["file", "block", "n_ids", "doc_ids", "lengths", "by_rank", "control", "data"])
 
         for batch in batches:
-            flat, count = part_ids([_parts(t) for t in batch.column(1).to_pylist()])
+            flat, count = encode(batch.column(1))
             keys.append(batch.column(0))
             lengths.append(count + 1)
             ids.append(np.insert(flat, np.cumsum(count), end_id))

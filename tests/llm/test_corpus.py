@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -326,6 +327,24 @@ def test_token_files_give_back_all_ids(spark, docs, nothing, scratch):
     assert token_files.read(spark, f"{scratch}/none").count() == 0
 
 
+def test_tokenizer_gets_each_part_once():
+    """Texts made up for the test: special tokens in two cases, punctuation at word ends, odd white space."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), token_files._Encoder(path)
+    texts = ["One two, three.", "one <|EndOfText|> <|endoftext|>. x<|b.", "don't. it's, 's. x'. (a) b) c*** d&&&\n\te!?", "", " ",
+             "ß. ẞ. ñ,\r\nN; ªb. Привет, мир. a,\u0338 b.\u0301c", "f</w> g--h- 3.14. a\x1c. b\x85c. d,\xa0e,"]
+    for _ in range(2):
+        ids, counts = encoder(pa.array(texts))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [
+            e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    parts = encoder.parts.to_pylist()
+    assert len(parts) == len(set(parts))
+    assert {"one", "two", "three"} < set(parts)
+    assert "three." not in parts
+
+
 def test_packed_ids_round_trip():
     rng = np.random.default_rng(1)
     for ids in ([], [5], rng.integers(0, 300, 1001), rng.integers(0, 70_000, 200_003), np.arange(70_000)):
