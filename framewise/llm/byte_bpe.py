@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewise.llm.common import documents
-from framewise.llm.hashing import pieces
+from framewise.llm.hashing import pieces, utf8_column
 from framewise.llm.parts import PartIds, ranges
 from framewise.session import bounded_batches
 
@@ -157,18 +157,22 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part_ids, pattern = _encoder(name)
         for batch in batches:
-            texts = []
-            for text in batch.column(1).to_pylist():
-                if RUNS.search(text):
-                    texts.append([(w,) for w in pattern.findall(text)])
-                else:
-                    texts.append(text.split(" "))
-                    texts[-1][0] = (texts[-1][0],)
-            ids, counts = part_ids(texts)
-            offsets = np.r_[0, np.cumsum(counts)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(ids))],
-                ["doc_id", "ids"])
+            # A word is a Python object here, far larger than its text, so only a piece of the batch is split at once.
+            for i, j, _, _ in pieces(*utf8_column(batch.column(1))):
+                texts = []
+                for text in batch.column(1).slice(i, j - i).to_pylist():
+                    if RUNS.search(text):
+                        texts.append([(w,) for w in pattern.findall(text)])
+                    else:
+                        texts.append(text.split(" "))
+                        texts[-1][0] = (texts[-1][0],)
+                ids, counts = part_ids(texts)
+                offsets = np.r_[0, np.cumsum(counts)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(i, j - i), pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(ids))],
+                    ["doc_id", "ids"])
+        # The worker goes on with other jobs, which need the room.
+        part_ids.forget()
 
     return documents(docs).mapInArrow(step, "doc_id long, ids array<int>")
 

@@ -308,6 +308,19 @@ def test_byte_bpe_equals_the_library(spark, docs, nothing):
     assert byte_bpe.encode(nothing, path).count() == 0
 
 
+def test_workers_forget_words_after_a_task(spark, docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    byte_bpe.encode(docs.repartition(8), path).write.format("noop").mode("overwrite").save()
+
+    def remembered(batches):
+        from framewise.llm import byte_bpe
+
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(byte_bpe._encoder(os.path.basename(path))[0].code)])], ["n"])
+
+    assert {r.n for r in spark.range(8).repartition(8).mapInArrow(remembered, "n long").collect()} == {0}
+
+
 def test_token_files_give_back_all_ids(spark, docs, nothing, scratch):
     from tokenizers import Tokenizer
 
