@@ -24,8 +24,6 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-_powers: list[np.ndarray] = []
-
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (the splitmix64 finaliser)."""
@@ -38,29 +36,39 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * U64(BASE))
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE**i and BASE**-i modulo 2**64 for i < n."""
-    if not _powers or len(_powers[0]) < n:
-        size = max(n, 1 << 20)
-        _powers[:] = []
-        for base in (BASE, BASE_INVERSE):
-            row = np.full(size, base, U64)
-            row[0] = 1
-            _powers.append(np.cumprod(row, dtype=np.uint64))
-    return _powers[0], _powers[1]
+# A power is the product of one entry of each table: BASE**i for i < STEP, and BASE**(i * STEP).
+STEP = 1 << 16
+
+
+def _power_tables(base: int) -> tuple[np.ndarray, np.ndarray]:
+    rows = [np.full(STEP, pow(base, by, 1 << 64), U64) for by in (1, STEP)]
+    for row in rows:
+        row[0] = 1
+    return np.cumprod(rows[0]), np.cumprod(rows[1])
+
+
+POWERS, INVERSE_POWERS = _power_tables(BASE), _power_tables(BASE_INVERSE)
+
+
+def inverse_powers(at: np.ndarray) -> np.ndarray:
+    """BASE**-i modulo 2**64 for each i of `at`."""
+    low, high = INVERSE_POWERS
+    return low[at & (STEP - 1)] * high[at >> 16]
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Polynomial hash of every prefix of `data`; one entry more than bytes."""
     out = np.zeros(len(data) + 1, U64)
-    np.cumsum(BYTE_VALUES[data] * powers(len(data) + 1)[0][:len(data)], out=out[1:])
-    return out
+    low, high = POWERS
+    for i in range(0, len(data), STEP):
+        part = data[i:i + STEP]
+        out[i + 1:i + 1 + len(part)] = BYTE_VALUES[part] * (low[:len(part)] * high[i >> 16])
+    return np.cumsum(out, out=out)
 
 
 def range_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of the byte ranges [start, end), equal for equal bytes at any place."""
-    return mix((prefix[end] - prefix[start]) * powers(len(prefix))[1][start]
-               + (end - start).astype(U64))
+    return mix((prefix[end] - prefix[start]) * inverse_powers(start) + (end - start).astype(U64))
 
 
 def utf8_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

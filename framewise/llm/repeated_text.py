@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from framewise.llm.common import buckets, documents
-from framewise.llm.hashing import U64, mix, pieces, powers, prefix_hashes, range_hashes, utf8_column
+from framewise.llm.hashing import U64, inverse_powers, mix, pieces, prefix_hashes, range_hashes, utf8_column
 from framewise.llm.parts import ranges
 from framewise.session import bounded_batches
 from framewise.sources.tables import saved as table
@@ -102,7 +102,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         if n < WINDOW:
             continue
         prefix = prefix_hashes(part)
-        least = mix((prefix[ANCHOR:] - prefix[:-ANCHOR]) * powers(n + 1)[1][:n + 1 - ANCHOR])
+        least = mix((prefix[ANCHOR:] - prefix[:-ANCHOR]) * inverse_powers(np.arange(n + 1 - ANCHOR)))
         width, target = 1, WINDOW - ANCHOR + 1
         while width < target:
             by = min(width, target - width)
@@ -166,7 +166,7 @@ def sort_windows(data: np.ndarray, starts: np.ndarray, size: int = WINDOW,
     are compared by the length of their common extension, itself found by
     binary search over prefix hashes, which `prefix` may bring along.
     """
-    prefix, inverse = prefix_hashes(data) if prefix is None else prefix, powers(len(data) + 1)[1]
+    prefix = prefix_hashes(data) if prefix is None else prefix
     content = range_hashes(prefix, starts, starts + size)
     together = np.argsort(content, kind="stable")
     cut = np.flatnonzero(np.r_[True, content[together[1:]] != content[together[:-1]]]) if len(starts) else together
@@ -186,10 +186,11 @@ def sort_windows(data: np.ndarray, starts: np.ndarray, size: int = WINDOW,
 
     def less(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether suffix x comes before suffix y, and whether both are equal."""
+        from_x, from_y = inverse_powers(x), inverse_powers(y)
         low, high = np.full(len(x), 8), np.full(len(x), size)
         while (low < high).any():
             mid = (low + high + 1) >> 1
-            same = (prefix[x + mid] - prefix[x]) * inverse[x] == (prefix[y + mid] - prefix[y]) * inverse[y]
+            same = (prefix[x + mid] - prefix[x]) * from_x == (prefix[y + mid] - prefix[y]) * from_y
             low, high = np.where(same, mid, low), np.where(same, high, mid - 1)
         equal = low == size
         low = np.where(equal, 0, low)

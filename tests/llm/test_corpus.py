@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from framewise.llm import (
-    byte_bpe, decontamination, hamming_search, html_text, jaccard_join, jump_hash, quality, repeated_text, token_files,
+    byte_bpe, decontamination, hamming_search, hashing, html_text, jaccard_join, jump_hash, quality, repeated_text, token_files,
     toxicity,
 )
 from framewise.sources.tables import saved
@@ -290,6 +290,20 @@ def test_short_benchmark_items_are_found(spark):
     assert found == {(0, 0, 10, 1), (0, 2, 9, 3), (1, 0, 2, 1), (1, 3, 0, 4), (2, 0, 1, 1), (2, 1, 0, 2), (4, 0, 1, 1)}
 
 
+def test_hashing_long_text_leaves_no_memory_behind():
+    data = np.full(4_000_000, 97, np.uint8)
+    tracemalloc.start()
+    try:
+        prefix = hashing.prefix_hashes(data)
+        same = hashing.range_hashes(prefix, np.array([0, 70_000, 3_999_000]), np.array([99, 70_099, 3_999_099]))
+        assert len(set(same.tolist())) == 1
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * prefix.nbytes
+        del prefix
+        assert tracemalloc.get_traced_memory()[0] < 1 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_byte_bpe_equals_the_library(spark, docs, nothing):
     import tiktoken
 
