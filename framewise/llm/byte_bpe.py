@@ -1,9 +1,11 @@
-"""Byte-level BPE: texts to token ids and back, by replaying merges over all words at once.
-
-The distinct words of a batch are laid out as one row of bytes. An index from
-merge rank to the positions where its pair stands lets every merge be applied
-in rank order to all words together; a merge only looks at the neighbours it
-touched. The ids equal those of encoding each word by itself.
+"""Byte-level BPE: texts to token ids and back, by replaying merges over many words at once.
+
+Distinct words of similar length stand below each other in a table of tokens.
+Each turn applies the next merge of every word, so a table takes as many turns
+as its words have bytes. Long words would take too many: they are laid out as
+one row of bytes, and an index from merge rank to the positions where its pair
+stands lets every merge be applied in rank order to all of them together. Both
+ways give the ids of encoding each word by itself.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from framewise.session import bounded_batches
 # Splits text into words that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int32(2**31 - 1)
+# Most bytes of the words that share a table; longer words are merged in rank order.
+WIDTHS = (8, 16, 32)
 
 
 def load_ranks(content: bytes) -> dict[bytes, int]:
@@ -46,6 +50,8 @@ class MergeReplay:
                  for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
         self.keys = np.array(sorted(pairs), np.int64)
         self.ranks = np.array([pairs[k] for k in self.keys.tolist()] + [NONE], np.int32)
+        every = np.arange(256)
+        self.byte_ranks = self.rank_of(np.repeat(self.byte_ids[every], 256), np.tile(self.byte_ids[every], 256))
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge of each pair, NONE where there is none."""
@@ -54,6 +60,52 @@ class MergeReplay:
         return np.where(self.keys[np.minimum(at, len(self.keys) - 1)] == key, self.ranks[at], NONE)
 
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and the number of ids of each word."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(lengths) - lengths
+        data = np.frombuffer(b"".join(words), np.uint8)
+        # The ids of a word stand where its first bytes were.
+        ids, counts = np.zeros(len(data), np.int32), np.zeros(len(words), np.int64)
+        for low, high in zip((0, *WIDTHS), WIDTHS):
+            some = np.flatnonzero((lengths > low) & (lengths <= high))
+            if len(some):
+                counts[some] = self._side_by_side(data, starts[some], lengths[some], ids)
+        long = np.flatnonzero(lengths > WIDTHS[-1])
+        if len(long):
+            found, counts[long] = self._in_rank_order([words[i] for i in long.tolist()])
+            ids[ranges(starts[long], counts[long])] = found
+        return ids[ranges(starts, counts)], counts
+
+    def _side_by_side(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Write the ids of the words at `starts` to the same places of `ids`; returns how many each word has."""
+        # Column 0 and those behind a word hold -1, which merges with nothing.
+        column = np.arange(int(lengths.max()) + 2)
+        inside = (column > 0) & (column <= lengths[:, None])
+        byte = np.zeros(inside.shape, np.int64)
+        byte[inside] = data[ranges(starts, lengths)]
+        token = np.where(inside, self.byte_ids[byte], np.int32(-1))
+        rank = np.full(inside.shape, NONE)
+        rank[:, :-1] = np.where(inside[:, :-1] & inside[:, 1:], self.byte_ranks[byte[:, :-1] * 256 + byte[:, 1:]], NONE)
+        counts, word = lengths.copy(), np.arange(len(lengths))
+        while len(word):
+            place = rank.argmin(axis=1)
+            least = rank[np.arange(len(word)), place]
+            done = least == NONE
+            if done.any():
+                own = word[done]
+                ids[ranges(starts[own], counts[own])] = token[done][token[done] >= 0]
+                token, rank, place, least, word = (x[~done] for x in (token, rank, place, least, word))
+            # Every word loses the token right of its merge, and so the table a column.
+            before = np.arange(token.shape[1] - 1) <= place[:, None]
+            token, rank = (np.where(before, x[:, :-1], x[:, 1:]) for x in (token, rank))
+            row = np.arange(len(word))
+            token[row, place] = least
+            rank[row, place - 1] = self.rank_of(token[row, place - 1], least)
+            rank[row, place] = self.rank_of(least, token[row, place + 1])
+            counts[word] -= 1
+        return counts
+
+    def _in_rank_order(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and the number of ids of each word."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         token = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]

@@ -322,6 +322,32 @@ def test_byte_bpe_equals_the_library(spark, docs, nothing):
     assert byte_bpe.encode(nothing, path).count() == 0
 
 
+def byte_bpe_replay() -> tuple[byte_bpe.MergeReplay, dict[bytes, int]]:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = byte_bpe.load_ranks(file.read())
+    return byte_bpe.MergeReplay(ranks), ranks
+
+
+def test_words_of_all_lengths_are_merged_as_by_the_library():
+    import tiktoken
+
+    replay, ranks = byte_bpe_replay()
+    library = tiktoken.Encoding("made-up", pat_str=r"\S+", special_tokens={}, mergeable_ranks=ranks)
+    rng = random.Random(3)
+    words = [rng.choice(("a", "=", "é", "")) * n + "".join(rng.choice("aeinrst") for _ in range(n)) for n in range(1, 70) for _ in range(5)]
+    ids, counts = replay([w.encode() for w in words])
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [library.encode_ordinary(w) for w in words]
+    assert [len(x) for x in replay([])] == [0, 0]
+
+
+def test_many_words_take_few_steps():
+    replay, _ = byte_bpe_replay()
+    rng, looked_up, rank_of = random.Random(4), [], replay.rank_of
+    replay.rank_of = lambda left, right: looked_up.append(len(left)) or rank_of(left, right)
+    replay([sentence(rng, 3).replace(" ", "")[:rng.randint(2, 12)].encode() for _ in range(5000)])
+    assert len(looked_up) < 50
+
+
 def test_workers_forget_words_after_a_task(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     byte_bpe.encode(docs.repartition(8), path).write.format("noop").mode("overwrite").save()
