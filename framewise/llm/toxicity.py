@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewise.llm.hashing import LOWER, U64, pieces, prefix_hashes, range_hashes, utf8_column, word_ranges
-from framewise.session import bounded_batches
+from framewise.session import bounded_batches, cut_lineage
 
 # Terms for groups of people that a counterfactual copy exchanges within a row.
 IDENTITY_TERMS = [
@@ -90,6 +90,56 @@ def training_rows(texts: DataFrame) -> DataFrame:
     return texts.select("text", "label").mapInArrow(step, "features binary, swapped binary, label int")
 
 
+def telling(toxic: np.ndarray, clean: np.ndarray, n_toxic: float, n_clean: float) -> np.ndarray:
+    """Whether features in so many texts of each kind are clearly more frequent in toxic ones, at least ten times."""
+    rate = (toxic + clean) / (n_toxic + n_clean)
+    score = (toxic / n_toxic - clean / n_clean) / np.sqrt(
+        np.maximum(rate * (1 - rate), 1e-9) * (1 / n_toxic + 1 / n_clean))
+    return (score > 4) & (toxic / n_toxic > 10 * clean / n_clean)
+
+
+def telling_rows(rows: DataFrame) -> DataFrame:
+    """Training rows with only the features that `fit` uses, a small part of all.
+
+    Executors count in how many texts each feature occurs, so the features of
+    the texts never come together in one place.
+    """
+    rows = cut_lineage(rows)
+    texts = {r["label"]: float(r["count"]) for r in rows.groupBy("label").count().collect()}
+    if len(texts) < 2:
+        return rows.limit(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((2, WEIGHTS), np.int64)
+        for batch in batches:
+            for features, label in zip(batch.column(0), batch.column(1).to_pylist()):
+                found[label][np.frombuffer(features.as_buffer(), np.int32)] += 1  # a text has each feature once
+        there = np.flatnonzero(found.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (there, *found[:, there])], ["feature", "clean", "toxic"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean, toxic = (batch.column(i).to_numpy() for i in (1, 2))
+            yield batch.select(["feature"]).filter(pa.array(telling(toxic, clean, texts[1], texts[0])))
+
+    counts = rows.select("features", "label").mapInArrow(count, "feature long, clean long, toxic long") \
+        .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    chosen = np.zeros(WEIGHTS, bool)
+    chosen[[r[0] for r in counts.mapInArrow(choose, "feature long").collect()]] = True
+    shared = rows.sparkSession.sparkContext.broadcast(chosen)
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def kept(features: bytes | None) -> bytes | None:
+            ids = np.frombuffer(features or b"", np.int32)
+            return None if features is None else ids[shared.value[ids]].tobytes()
+
+        for batch in batches:
+            parts = [pa.array([kept(x) for x in batch.column(i).to_pylist()], pa.binary()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*parts, batch.column(2)], ["features", "swapped", "label"])
+
+    return rows.mapInArrow(narrow, rows.schema)
+
+
 def fit(rows: list[tuple[bytes, bytes | None, int]], penalty: float = 10.0,
         steps: int = 400) -> tuple[np.ndarray, float]:
     """Weights and bias by projected gradient descent on the regularised logistic loss.
@@ -106,11 +156,7 @@ def fit(rows: list[tuple[bytes, bytes | None, int]], penalty: float = 10.0,
     for s, kind in zip(sets, label):
         (toxic if kind else clean)[s] += 1  # a text has each feature once
     n_toxic, n_clean = label.sum(), (1 - label).sum()
-    rate = (toxic + clean) / len(rows)
-    score = (toxic / n_toxic - clean / n_clean) / np.sqrt(
-        np.maximum(rate * (1 - rate), 1e-9) * (1 / n_toxic + 1 / n_clean))
-    # A telling feature is also at least ten times as frequent in toxic texts.
-    chosen = np.flatnonzero((score > 4) & (toxic / n_toxic > 10 * clean / n_clean))
+    chosen = np.flatnonzero(telling(toxic, clean, n_toxic, n_clean))
     if not len(chosen):
         return weights, -1.0
     column = np.full(WEIGHTS, -1)
@@ -132,7 +178,7 @@ def fit(rows: list[tuple[bytes, bytes | None, int]], penalty: float = 10.0,
         g = np.bincount(col, slope[row], len(w)) + 1e-5 * w
         if pairs:
             change = np.bincount(row_a, w[col_a], len(pairs)) - np.bincount(row_b, w[col_b], len(pairs))
-            change *= 2 * penalty / len(pairs)
+            change = change * (2 * penalty / len(pairs))  # whole numbers if no pair has a telling feature
             g += np.bincount(col_a, change[row_a], len(w)) - np.bincount(col_b, change[row_b], len(w))
         square_w += g * g
         square_b += slope.sum() ** 2
@@ -158,7 +204,7 @@ def train(docs: DataFrame, labels: DataFrame, use: Column | None = None) -> tupl
     chosen = F.broadcast(sample[0].unionByName(sample[1]))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .filter("text is not null").join(chosen, "doc_id").select("text", "label")
-    return fit([tuple(r) for r in training_rows(texts).collect()])
+    return fit([tuple(r) for r in telling_rows(training_rows(texts)).collect()])
 
 
 def scored(docs: DataFrame, model: tuple[np.ndarray, float], column: str = "score") -> DataFrame:

@@ -252,6 +252,17 @@ def test_training_needs_little_more_room_than_its_features():
         tracemalloc.stop()
 
 
+def test_training_gathers_only_telling_features(spark):
+    """Made-up texts, a third of them with an insult: what is gathered is small and gives the same weights as all features."""
+    rng = random.Random(8)
+    texts = [(f"{'zorkface' if i % 3 == 0 else 'women'} {sentence(rng, 40)} only{i}", int(i % 3 == 0)) for i in range(300)]
+    rows = toxicity.training_rows(spark.createDataFrame(texts, "text string, label int"))
+    every, few = ([tuple(r) for r in x.collect()] for x in (rows, toxicity.telling_rows(rows)))
+    assert len(few) == len(every) and 10 * sum(len(r[0]) for r in few) < sum(len(r[0]) for r in every)
+    (all_weights, all_bias), (weights, bias) = toxicity.fit(every), toxicity.fit(few)
+    assert weights.any() and np.array_equal(weights, all_weights) and bias == all_bias
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(3)
     data = rng.integers(97, 99, 3000).astype(np.uint8)
