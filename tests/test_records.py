@@ -206,3 +206,12 @@ def test_late_records_in_bursts_match_brute_force(spark):
     got = {(r.partition, r.offset, r.w)
            for r in M.late_frame_records(df).withColumn("w", F.unix_micros("watermark")).collect()}
     assert exp and got == exp
+
+
+def test_payloads_are_checked_once(spark):
+    """The check of all characters of a payload stands once in the plan, whatever uses its result."""
+    from framewise.streaming.jobs import RECORD_SCHEMA
+
+    for with_payload in (True, False):
+        parsed = M.parse_records(spark.createDataFrame([], RECORD_SCHEMA), with_payload)
+        assert parsed._jdf.queryExecution().optimizedPlan().toString().count("[A-Za-z0-9+/]") == 1
